@@ -47,27 +47,27 @@ def ranked(df: DataFrame, order: Sequence[Column | str], groups: Sequence[str] =
     keys = [F.col(g).asc_nulls_first() for g in groups] + [_as_col(c) for c in order]
     staged = (df.repartitionByRange(parts, *keys)
                 .sortWithinPartitions(*keys)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
+                .withColumn("__rk_pid", F.spark_partition_id())
+                .withColumn("__rk_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
                 .checkpoint(eager=True))
 
-    gkeys = [f"_g{i}" for i in range(len(groups))]
-    counts = (staged.groupBy(*[F.col(g).alias(k) for g, k in zip(groups, gkeys)], "_pid")
-                    .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")))
+    gkeys = [f"__rk_g{i}" for i in range(len(groups))]
+    counts = (staged.groupBy(*[F.col(g).alias(k) for g, k in zip(groups, gkeys)], "__rk_pid")
+                    .agg(F.count(F.lit(1)).alias("__rk_cnt"), F.min("__rk_pos").alias("__rk_first")))
     by_group = Window.partitionBy(*gkeys) if gkeys else Window.partitionBy()
     offsets = counts.select(
-        *gkeys, "_pid", "_first",
-        F.coalesce(F.sum("_cnt").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_before"),
-        F.sum("_cnt").over(by_group).alias(size_col))
+        *gkeys, "__rk_pid", "__rk_first",
+        F.coalesce(F.sum("__rk_cnt").over(by_group.orderBy("__rk_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("__rk_before"),
+        F.sum("__rk_cnt").over(by_group).alias(size_col))
     if offsets.count() <= OFFSETS_BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
-    cond = F.col("_pid") == F.col("_opid")
+    cond = F.col("__rk_pid") == F.col("__rk_opid")
     for g, k in zip(groups, gkeys):
         cond = cond & staged[g].eqNullSafe(F.col(k))
-    joined = staged.join(offsets.withColumnRenamed("_pid", "_opid"), cond)
-    return (joined.withColumn(rank_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1))
-                  .drop("_pid", "_opid", "_pos", "_first", "_before", *gkeys))
+    joined = staged.join(offsets.withColumnRenamed("__rk_pid", "__rk_opid"), cond)
+    return (joined.withColumn(rank_col, (F.col("__rk_before") + F.col("__rk_pos") - F.col("__rk_first") + 1))
+                  .drop("__rk_pid", "__rk_opid", "__rk_pos", "__rk_first", "__rk_before", *gkeys))
 
 
 def tile(rank: Column, rows: Column, tiles: int) -> Column:

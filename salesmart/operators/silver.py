@@ -170,23 +170,29 @@ def pass_rate(bronze: DataFrame, entity: Entity) -> DataFrame:
 CHANGE_ORDER = ("updated_at", "batch_id")
 
 
-def latest_changes(changes: DataFrame, key: str, order: tuple[str, ...] = CHANGE_ORDER
-                   ) -> tuple[DataFrame, DataFrame]:
-    """The change with the greatest ``order`` per key, and keys tied there.
+def top_changes(changes: DataFrame, key: str, order: tuple[str, ...] = CHANGE_ORDER) -> DataFrame:
+    """Rows holding the greatest ``order`` of their key (ties all kept).
 
-    First the greatest ``order`` per key is found with a map-side-combined
-    aggregate; the rows holding it are then matched on (key, order), which
-    spreads a key with very many changes over many tasks. Identical rows
-    count once; distinct rows sharing the greatest pair make the key
-    ambiguous, and it gets no row.
+    The greatest ``order`` per key comes from a map-side-combined aggregate;
+    the rows holding it are then matched on (key, order), which spreads a key
+    with very many changes over many tasks.
     """
     changes = changes.where(F.col(key).isNotNull())
     top = changes.groupBy(F.col(key).alias("_k")).agg(F.max(F.struct(*order)).alias("_top"))
     cond = F.col(key) == F.col("_k")
     for c in order:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_top.{c}"))
-    at_top = changes.join(top, cond).select(*changes.columns)
-    return resolve_keys(at_top, key)
+    return changes.join(top, cond).select(*changes.columns)
+
+
+def latest_changes(changes: DataFrame, key: str, order: tuple[str, ...] = CHANGE_ORDER
+                   ) -> tuple[DataFrame, DataFrame]:
+    """The change with the greatest ``order`` per key, and keys tied there.
+
+    Identical rows count once; distinct rows sharing the greatest pair make
+    the key ambiguous, and it gets no row.
+    """
+    return resolve_keys(top_changes(changes, key, order), key)
 
 
 def apply_changes(current: DataFrame, changes: DataFrame, entity: Entity,

@@ -145,3 +145,15 @@ CUSTOMER_ORDER_SUMMARY = _with("SELECT * EXCLUDE (mon_c) FROM m4")
 RFM_REFERENCE_DATE = _with("SELECT reference_date FROM ref")
 RFM_SCORES = _with("SELECT * EXCLUDE (mon_c) FROM scores")
 CUSTOMER_RFM = _with("SELECT * EXCLUDE (mon_c) FROM m5")
+
+# Query name -> reference SQL, for the jobs whose result the SQL states exactly.
+BY_QUERY = {
+    "enriched_items": ENRICHED_ITEMS,
+    "revenue_by_category_month": REVENUE_BY_CATEGORY_MONTH,
+    "store_kpis": STORE_KPIS,
+    "product_performance": PRODUCT_PERFORMANCE,
+    "customer_order_summary": CUSTOMER_ORDER_SUMMARY,
+    "rfm_reference_date": RFM_REFERENCE_DATE,
+    "rfm_scores": RFM_SCORES,
+    "customer_rfm": CUSTOMER_RFM,
+}

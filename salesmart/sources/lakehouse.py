@@ -60,7 +60,7 @@ class Lakehouse:
         return f"`{self.namespace}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -131,5 +131,18 @@ class Lakehouse:
             merged, props = source, None
         return self.replace(merged, name, cluster_cols, properties=props)
 
+    def append_new(self, df: DataFrame, name: str, keys: Sequence[str]) -> None:
+        """Append rows whose ``keys`` are not yet in ``name`` (created on first use).
+
+        Appending adds files to the current version, so a replay of the same
+        rows after a failure adds only what is still missing.
+        """
+        if not self.exists(name):
+            self.replace(df, name)
+            return
+        fresh = df.join(self.read(name).select(*keys), list(keys), "left_anti")
+        fresh.write.mode("append").parquet(self.location(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def analyze(self, name: str) -> None:
         self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
