@@ -51,10 +51,12 @@ def ranked(df: DataFrame, order: Sequence[Column | str], groups: Sequence[str] =
                 .withColumn("__rk_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
                 .checkpoint(eager=True))
 
+    if not groups:
+        return _rank_ungrouped(staged, rank_col, size_col)
     gkeys = [f"__rk_g{i}" for i in range(len(groups))]
     counts = (staged.groupBy(*[F.col(g).alias(k) for g, k in zip(groups, gkeys)], "__rk_pid")
                     .agg(F.count(F.lit(1)).alias("__rk_cnt"), F.min("__rk_pos").alias("__rk_first")))
-    by_group = Window.partitionBy(*gkeys) if gkeys else Window.partitionBy()
+    by_group = Window.partitionBy(*gkeys)
     offsets = counts.select(
         *gkeys, "__rk_pid", "__rk_first",
         F.coalesce(F.sum("__rk_cnt").over(by_group.orderBy("__rk_pid").rowsBetween(Window.unboundedPreceding, -1)),
@@ -70,6 +72,23 @@ def ranked(df: DataFrame, order: Sequence[Column | str], groups: Sequence[str] =
                   .drop("__rk_pid", "__rk_opid", "__rk_pos", "__rk_first", "__rk_before", *gkeys))
 
 
+def _rank_ungrouped(staged: DataFrame, rank_col: str, size_col: str) -> DataFrame:
+    """Global ranks from the row count of each range partition.
+
+    Only one number per partition reaches the driver; the offsets go back
+    as a literal array indexed by partition id, so no join is needed.
+    """
+    counts = {r[0]: r[1] for r in staged.groupBy("__rk_pid").count().collect()}
+    offsets, total = [], 0
+    for pid in range(max(counts, default=-1) + 1):
+        offsets.append(total)
+        total += counts.get(pid, 0)
+    before = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col("__rk_pid") + 1)
+    return (staged.withColumn(rank_col, before + F.col("__rk_pos") + 1)
+                  .withColumn(size_col, F.lit(total).cast("long"))
+                  .drop("__rk_pid", "__rk_pos"))
+
+
 def tile(rank: Column, rows: Column, tiles: int) -> Column:
     """NTILE(tiles) from a 1-based rank over ``rows`` rows.
 

@@ -1,8 +1,8 @@
 """Validation of raw rows and the silver loads built on it.
 
-Each entity has an ordered list of rules. A rule is a condition under which
-the row is rejected; a NULL in a tested field fails that rule, so a rule
-never lets a NULL through. The first failing rule names the reject reason.
+Each entity has an ordered list of rules. A rule is a test the row must
+pass; a NULL in a tested field fails it, so a rule never lets a NULL
+through. The first failing rule names the reject reason.
 
 Loading an entity into silver then:
 
@@ -31,13 +31,9 @@ from salesmart.functions import money
 VALID_STATUSES = ("completed", "returned", "cancelled")
 
 
-def _fails(test: Column) -> Column:
-    """A rule fails when its test is false or NULL."""
-    return ~F.coalesce(test, F.lit(False))
-
-
-def _bad_number(c: str, test: Column) -> Column:
-    return _fails(test & ~F.isnan(F.col(c)))
+def _number(c: str, test: Column) -> Column:
+    """A numeric test that NaN never passes."""
+    return test & ~F.isnan(F.col(c))
 
 
 @dataclass(frozen=True)
@@ -54,23 +50,32 @@ class Entity:
     def reject_reason(self) -> Column:
         """The first failing rule's name, NULL for a valid row."""
         expr = F.when(F.col(self.key).isNull(), F.lit("null_key"))
-        for reason, failing in self.rules:
-            expr = expr.when(failing(), F.lit(reason))
+        for reason, test in self.rules:
+            expr = expr.when(~F.coalesce(test(), F.lit(False)), F.lit(reason))
         return expr
 
+    def valid_filter(self) -> Column:
+        """The rules as one conjunction for a filter, where NULL drops the
+        row; plain comparisons, so the scan can take them as pushed filters."""
+        cond = F.col(self.key).isNotNull()
+        for _, test in self.rules:
+            cond = cond & test()
+        return cond
+
     def is_valid(self) -> Column:
-        return self.reject_reason().isNull()
+        """True or false for every row (NULL counts as invalid)."""
+        return F.coalesce(self.valid_filter(), F.lit(False))
 
 
 CUSTOMERS = Entity(
     "silver_customers", "bronze_customers", "customer_id", tuple(schemas.CUSTOMERS.fieldNames()),
-    rules=(("bad_email", lambda: _fails(F.col("email").contains("@"))),
-           ("bad_age", lambda: _fails(F.col("age").between(18, 100)))))
+    rules=(("bad_email", lambda: F.col("email").contains("@")),
+           ("bad_age", lambda: F.col("age").between(18, 100))))
 
 PRODUCTS = Entity(
     "silver_products", "bronze_products", "product_id", tuple(schemas.PRODUCTS.fieldNames()),
-    rules=(("bad_cost", lambda: _bad_number("cost", F.col("cost") > 0)),
-           ("price_not_above_cost", lambda: _bad_number("price", F.col("price") > F.col("cost")))),
+    rules=(("bad_cost", lambda: _number("cost", F.col("cost") > 0)),
+           ("price_not_above_cost", lambda: _number("price", F.col("price") > F.col("cost")))),
     derived=(("margin_pct", lambda: money.to_double(money.ratio(
         money.price("price") - money.price("cost"), money.price("price"), 2, factor=100))),))
 
@@ -78,14 +83,14 @@ STORES = Entity("silver_stores", "bronze_stores", "store_id", tuple(schemas.STOR
 
 ORDERS = Entity(
     "silver_orders", "bronze_orders", "order_id", tuple(schemas.ORDERS.fieldNames()),
-    rules=(("null_date", lambda: F.col("order_date").isNull()),
-           ("bad_status", lambda: _fails(F.col("status").isin(*VALID_STATUSES)))))
+    rules=(("null_date", lambda: F.col("order_date").isNotNull()),
+           ("bad_status", lambda: F.col("status").isin(*VALID_STATUSES))))
 
 ORDER_ITEMS = Entity(
     "silver_order_items", "bronze_order_items", "order_item_id", tuple(schemas.ORDER_ITEMS.fieldNames()),
-    rules=(("bad_quantity", lambda: _fails(F.col("quantity") > 0)),
-           ("bad_price", lambda: _bad_number("unit_price", F.col("unit_price") > 0)),
-           ("bad_discount", lambda: _bad_number("discount", F.col("discount").between(0, 1)))),
+    rules=(("bad_quantity", lambda: F.col("quantity") > 0),
+           ("bad_price", lambda: _number("unit_price", F.col("unit_price") > 0)),
+           ("bad_discount", lambda: _number("discount", F.col("discount").between(0, 1)))),
     derived=(("line_total", lambda: money.to_double(money.line_total("unit_price", "quantity", "discount"))),))
 
 ENTITIES = {e.silver_table: e for e in (CUSTOMERS, PRODUCTS, STORES, ORDERS, ORDER_ITEMS)}
@@ -114,7 +119,7 @@ def resolve_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 
 def valid_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
-    return bronze.select(*entity.columns).where(entity.is_valid())
+    return bronze.select(*entity.columns).where(entity.valid_filter())
 
 
 def add_derived(df: DataFrame, entity: Entity) -> DataFrame:
@@ -211,6 +216,6 @@ def apply_changes(current: DataFrame, changes: DataFrame, entity: Entity,
     for c in (entity.key, *required):
         kept = kept.where(F.col(c).isNotNull())
     latest, ambiguous = latest_changes(kept.select(*cols, *CHANGE_ORDER), entity.key)
-    accepted = add_derived(latest.where(entity.is_valid()).select(*cols), entity)
+    accepted = add_derived(latest.where(entity.valid_filter()).select(*cols), entity)
     accepted = with_audit(accepted, source, load_ts)
     return merge_by_key(current, accepted, entity.key), ambiguous

@@ -55,3 +55,15 @@ class Bronze:
 
     def landed_lines(self) -> DataFrame:
         return self.table("landed_order_files")
+
+
+class CatalogBronze(Bronze):
+    """Raw tables held as catalog tables of a namespace (for example, tables
+    written by the generators) instead of Parquet files in a folder."""
+
+    def __init__(self, lake):
+        super().__init__(lake.spark, "")
+        self.lake = lake
+
+    def table(self, name: str) -> DataFrame:
+        return self.lake.read(name)
