@@ -102,20 +102,41 @@ def with_audit(df: DataFrame, source: str = "bronze", load_ts: _dt.datetime | No
     return df.withColumn("_load_ts", ts).withColumn("_source", F.lit(source))
 
 
+def key_versions(rows: DataFrame, key: str) -> DataFrame:
+    """Per non-NULL key, its least and greatest row (``_lo``, ``_hi``).
+
+    One aggregate that combines map-side; a key is resolved when both are
+    equal (all its rows identical) and ambiguous otherwise.
+    """
+    others = [c for c in rows.columns if c != key]
+    return (rows.where(F.col(key).isNotNull())
+                .groupBy(key)
+                .agg(F.min(F.struct(*others)).alias("_lo"), F.max(F.struct(*others)).alias("_hi")))
+
+
+def _same() -> Column:
+    return F.col("_lo").eqNullSafe(F.col("_hi"))
+
+
+def resolved_rows(versions: DataFrame, entity_or_cols) -> DataFrame:
+    """One row per key whose rows are all identical, in the original column order."""
+    cols = entity_or_cols.columns if isinstance(entity_or_cols, Entity) else entity_or_cols
+    key = versions.columns[0]
+    return versions.where(_same()).select(key, "_lo.*").select(*cols)
+
+
+def ambiguous_keys(versions: DataFrame, key: str) -> DataFrame:
+    return versions.where(~_same()).select(key)
+
+
 def resolve_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Collapse identical rows and split keys into resolved and ambiguous.
 
     Returns (one row per key whose rows are all identical, keys with two or
     more differing rows). NULL keys are dropped.
     """
-    others = [c for c in rows.columns if c != key]
-    per_key = (rows.where(F.col(key).isNotNull())
-                   .groupBy(key)
-                   .agg(F.min(F.struct(*others)).alias("_lo"), F.max(F.struct(*others)).alias("_hi")))
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    resolved = per_key.where(same).select(key, "_lo.*").select(*rows.columns)
-    ambiguous = per_key.where(~same).select(key)
-    return resolved, ambiguous
+    versions = key_versions(rows, key)
+    return resolved_rows(versions, list(rows.columns)), ambiguous_keys(versions, key)
 
 
 def valid_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
@@ -147,17 +168,19 @@ def merge_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(source.select(*target.columns))
 
 
-def rejects(bronze: DataFrame, entity: Entity) -> DataFrame:
+def rejects(bronze: DataFrame, entity: Entity, ambiguous: DataFrame | None = None) -> DataFrame:
     """Every bronze row that does not enter silver, with its reason.
 
     Failing rows give their first failing rule; valid rows of an ambiguous
-    key give ``ambiguous_key``. Repeated rows each give a row.
+    key give ``ambiguous_key``. Repeated rows each give a row. The ambiguous
+    keys are recomputed unless given.
     """
     scored = bronze.select(*entity.columns).withColumn("_reason", entity.reject_reason())
-    _, ambiguous = resolve_keys(scored.where(F.col("_reason").isNull()).drop("_reason"), entity.key)
+    if ambiguous is None:
+        _, ambiguous = resolve_keys(scored.where(F.col("_reason").isNull()).drop("_reason"), entity.key)
     failing = scored.where(F.col("_reason").isNotNull()).select(
         F.col(entity.key).alias("record_key"), F.col("_reason").alias("reason"))
-    amb = (scored.where(F.col("_reason").isNull()).join(ambiguous, entity.key, "left_semi")
+    amb = (scored.where(F.col("_reason").isNull()).join(ambiguous.select(entity.key), entity.key, "left_semi")
                  .select(F.col(entity.key).alias("record_key"), F.lit("ambiguous_key").alias("reason")))
     return failing.unionByName(amb).select(F.lit(entity.silver_table).alias("entity"), "record_key", "reason")
 

@@ -12,6 +12,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,6 @@ SILVER_CLUSTERING = {
     "silver_order_items": ("order_id", "product_id"),
 }
 REJECTS_TABLE = "silver_rejects"
-AMBIGUOUS_TABLE = "silver_ambiguous_keys"
 GATE_REPORT_TABLE = "quality_gate_report"
 
 GOLD_COMMENTS = {
@@ -64,26 +64,32 @@ class SilverResult:
     ambiguous: DataFrame
 
 
+def ambiguous_table(entity: silver.Entity) -> str:
+    return f"{entity.silver_table}_ambiguous_keys"
+
+
 def load_silver(lake: Lakehouse, bronze: DataFrame, entity: silver.Entity,
                 load_ts: _dt.datetime | None = None) -> SilverResult:
     """Validate one bronze batch and upsert it into its silver table.
 
     Creates the table on first use; matched keys are replaced whole, others
-    kept, nothing deleted. Ambiguous keys are appended to a quarantine table.
+    kept, nothing deleted. Keys with differing valid rows are written to a
+    quarantine table of their own. The per-key versions are computed once
+    and kept (memory, spilling to disk) for both writes.
     """
-    batch, ambiguous = silver.silver_batch(bronze, entity)
-    batch = silver.with_audit(batch, "bronze", load_ts)
-    if entity is silver.CUSTOMERS:
-        batch = governance.tag_personal(batch)
-    table = lake.upsert(batch, entity.silver_table, entity.key, SILVER_CLUSTERING[entity.silver_table])
-    amb = ambiguous.select(F.lit(entity.silver_table).alias("entity"),
-                           F.col(entity.key).cast("long").alias("record_key"))
-    amb_path = lake.write_version(
-        lake.read(AMBIGUOUS_TABLE).where(F.col("entity") != entity.silver_table).unionByName(amb)
-        if lake.exists(AMBIGUOUS_TABLE) else amb, AMBIGUOUS_TABLE)
-    lake.point(AMBIGUOUS_TABLE, amb_path)
-    return SilverResult(table, batch.count(), lake.read(AMBIGUOUS_TABLE).where(
-        F.col("entity") == entity.silver_table))
+    versions = silver.key_versions(silver.valid_rows(bronze, entity), entity.key).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch = silver.add_derived(silver.resolved_rows(versions, entity), entity)
+        batch = silver.with_audit(batch, "bronze", load_ts)
+        if entity is silver.CUSTOMERS:
+            batch = governance.tag_personal(batch)
+        table = lake.upsert(batch, entity.silver_table, entity.key, SILVER_CLUSTERING[entity.silver_table])
+        ambiguous = lake.replace(silver.ambiguous_keys(versions, entity.key), ambiguous_table(entity))
+        batch_rows = silver.resolved_rows(versions, entity).count()
+    finally:
+        versions.unpersist()
+    return SilverResult(table, batch_rows, ambiguous)
 
 
 def silver_refresh(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None = None) -> DataFrame:
@@ -93,9 +99,9 @@ def silver_refresh(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None
     rates, rejects = [], []
     for entity in silver.ENTITIES.values():
         raw = bronze.table(entity.bronze_table)
-        load_silver(lake, raw, entity, load_ts)
+        result = load_silver(lake, raw, entity, load_ts)
         rates.append(silver.pass_rate(raw, entity))
-        rejects.append(silver.rejects(raw, entity))
+        rejects.append(silver.rejects(raw, entity, result.ambiguous))
     lake.replace(quality.union_all(rejects), REJECTS_TABLE)
     return lake.replace(quality.union_all(rates), "silver_pass_rates")
 

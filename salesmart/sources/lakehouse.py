@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,9 +85,21 @@ class Lakehouse:
         return f"{self.root}/{self.namespace}/{name}/v-{uuid.uuid4().hex}"
 
     def write_version(self, df: DataFrame, name: str, cluster_cols: Sequence[str] = ()) -> str:
-        """Write ``df`` to a new version folder of ``name`` and return its path."""
+        """Write ``df`` to a new version folder of ``name`` and return its path.
+
+        A clustered write samples its input for the range bounds before
+        writing it, so the input is persisted (memory, spilling to disk) for
+        the two passes instead of being computed twice.
+        """
         path = self._new_version(name)
-        clustered(df, cluster_cols).write.mode("errorifexists").parquet(path)
+        if not cluster_cols:
+            df.write.mode("errorifexists").parquet(path)
+            return path
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            clustered(kept, cluster_cols).write.mode("errorifexists").parquet(path)
+        finally:
+            kept.unpersist()
         return path
 
     def point(self, name: str, path: str, comment: str | None = None,
@@ -122,13 +135,14 @@ class Lakehouse:
         whole, new keys inserted, nothing deleted. The table is created on
         first use. ``source`` must hold at most one row per non-NULL key.
         """
+        incoming = source
         if self.exists(name):
             target = self.read(name)
             kept = target.join(source.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-            merged = kept.unionByName(source.select(*target.columns))
+            merged = kept.unionByName(incoming.select(*target.columns))
             props = self.properties(name)
         else:
-            merged, props = source, None
+            merged, props = incoming, None
         return self.replace(merged, name, cluster_cols, properties=props)
 
     def append_new(self, df: DataFrame, name: str, keys: Sequence[str]) -> None:
