@@ -21,7 +21,7 @@ from salesmart.functions import money
 
 # Dimensions up to this many rows are broadcast; larger ones are joined by a
 # shuffle, where adaptive execution splits skewed keys.
-BROADCAST_DIM_ROWS = 5_000_000
+BROADCAST_DIM_ROWS = 1_000_000
 
 ENRICHED_COLUMNS = ("order_item_id", "order_id", "customer_id", "store_id", "order_date", "product_id",
                     "quantity", "unit_price", "discount", "line_total")
