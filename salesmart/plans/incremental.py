@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import marts, silver
 from salesmart.plans import pipeline
 from salesmart.plans.layers import Layers
+from salesmart.session import run_concurrently
 from salesmart.sources.bronze import Bronze
 from salesmart.sources.lakehouse import Lakehouse
 
@@ -63,14 +64,17 @@ def refresh_gold(lake: Lakehouse, changes: DataFrame) -> None:
 
     in_months = lay.enriched.join(months, [F.year("order_date").cast("long") == months["year"],
                                            F.month("order_date").cast("long") == months["month"]], "left_semi")
-    _swap_rows(lake, "gold_revenue_by_category_month", marts.revenue_by_category_month(in_months, lay.products),
-               months, ["year", "month"])
     in_stores = lay.enriched.join(stores, "store_id", "left_semi")
-    _swap_rows(lake, "gold_store_kpis", marts.store_kpis(in_stores, lay.stores), stores, ["store_id"])
     in_products = lay.enriched.join(products, "product_id", "left_semi")
-    _swap_rows(lake, "gold_product_performance", marts.product_performance(in_products, lay.products),
-               products, ["product_id"])
-    pipeline.write_mart(lake, "gold_customer_rfm", lay.customer_rfm)
+    m1 = marts.revenue_by_category_month(in_months, lay.products)
+    m2 = marts.store_kpis(in_stores, lay.stores)
+    m3 = marts.product_performance(in_products, lay.products)
+    m5 = lay.customer_rfm
+    run_concurrently({
+        "m1": lambda: _swap_rows(lake, "gold_revenue_by_category_month", m1, months, ["year", "month"]),
+        "m2": lambda: _swap_rows(lake, "gold_store_kpis", m2, stores, ["store_id"]),
+        "m3": lambda: _swap_rows(lake, "gold_product_performance", m3, products, ["product_id"]),
+        "m5": lambda: pipeline.write_mart(lake, "gold_customer_rfm", m5)})
 
 
 def incremental_refresh(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from salesmart import schemas
 from salesmart.operators import governance, quality, silver
 from salesmart.plans.layers import Layers
+from salesmart.session import run_concurrently
 from salesmart.sources.bronze import Bronze
 from salesmart.sources.lakehouse import CHANGE_TRACKING, Lakehouse, clustered
 
@@ -96,14 +97,14 @@ def silver_refresh(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None
     """All five silver loads in one run, the reject quarantine, and the
     batch pass rate of each entity (written as ``silver_pass_rates``)."""
     load_ts = load_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    rates, rejects = [], []
-    for entity in silver.ENTITIES.values():
-        raw = bronze.table(entity.bronze_table)
-        result = load_silver(lake, raw, entity, load_ts)
-        rates.append(silver.pass_rate(raw, entity))
-        rejects.append(silver.rejects(raw, entity, result.ambiguous))
-    lake.replace(quality.union_all(rejects), REJECTS_TABLE)
-    return lake.replace(quality.union_all(rates), "silver_pass_rates")
+    entities = list(silver.ENTITIES.values())
+    results = run_concurrently({e.silver_table: (lambda e=e: load_silver(lake, bronze.table(e.bronze_table), e, load_ts))
+                                for e in entities})
+    rates = [silver.pass_rate(bronze.table(e.bronze_table), e) for e in entities]
+    rejects = [silver.rejects(bronze.table(e.bronze_table), e, results[e.silver_table].ambiguous) for e in entities]
+    run_concurrently({"rejects": lambda: lake.replace(quality.union_all(rejects), REJECTS_TABLE),
+                      "rates": lambda: lake.replace(quality.union_all(rates), "silver_pass_rates")})
+    return lake.read("silver_pass_rates")
 
 
 def silver_layers(lake: Lakehouse) -> Layers:
@@ -130,10 +131,9 @@ def gold_marts(lake: Lakehouse, layers: Layers | None = None) -> DataFrame:
              "gold_store_kpis": layers.store_kpis,
              "gold_product_performance": layers.product_performance,
              "gold_customer_rfm": layers.customer_rfm}
-    counts = []
-    for name, df in marts.items():
-        written = write_mart(lake, name, df)
-        counts.append((name, written.count()))
+    written = run_concurrently({name: (lambda name=name, df=df: write_mart(lake, name, df).count())
+                                for name, df in marts.items()})
+    counts = [(name, written[name]) for name in marts]
     return lake.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -263,7 +263,8 @@ def end_to_end_run(spark: SparkSession, bronze: Bronze, lake: Lakehouse, target:
     gold_marts(lake)
     _, passed = run_quality_gate(lake, bronze, raise_on_failure=False)
     names = [e.silver_table for e in silver.ENTITIES.values()] + list(schemas.GOLD_CLUSTERING)
-    rows = [(n, lake.read(n).count(), passed) for n in names]
+    counts = run_concurrently({n: (lambda n=n: lake.read(n).count()) for n in names})
+    rows = [(n, counts[n], passed) for n in names]
     summary = spark.createDataFrame(rows, "table_name string, row_count bigint, gate_passed boolean")
     if not passed and fail_on_gate:
         raise quality.QualityGateFailed("quality gate failed; nothing was published")

@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.scheduler.mode": "FAIR",
 }
 
 
@@ -56,6 +58,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from a small thread pool.
+
+    Each task is a no-argument callable that triggers its own jobs; Spark
+    schedules jobs from different threads side by side, so several small
+    tables are written at once instead of one after another. Returns the
+    results by task name and re-raises the first failure.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(max_workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def default_partitions(spark: SparkSession) -> int:
     """Partition count for explicit range repartitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

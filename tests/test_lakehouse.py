@@ -51,7 +51,7 @@ def test_silver_load_collapses_repeats_and_drops_ambiguous_keys(spark, lake):
                                  (None, "C", "z", "TX", "South", None), (3, "D", "w", "OR", None, None)], schema)
     result = pipeline.load_silver(lake, raw, silver.STORES)
     assert sorted(r["store_id"] for r in result.table.collect()) == [1, 3]
-    assert [r["record_key"] for r in result.ambiguous.collect()] == [2]
+    assert [r["store_id"] for r in result.ambiguous.collect()] == [2]
     assert result.batch_rows == 2
     rejects = sorted(((r["record_key"] or -1), r["reason"]) for r in silver.rejects(raw, silver.STORES).collect())
     assert rejects == [(-1, "null_key"), (2, "ambiguous_key"), (2, "ambiguous_key")]
