@@ -242,3 +242,29 @@ def apply_changes(current: DataFrame, changes: DataFrame, entity: Entity,
     accepted = add_derived(latest.where(entity.valid_filter()).select(*cols), entity)
     accepted = with_audit(accepted, source, load_ts)
     return merge_by_key(current, accepted, entity.key), ambiguous
+
+
+def dedup_latest(df: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
+    """The row with the greatest ``order`` per key (NULL keys dropped).
+
+    One map-side-combined aggregate of the greatest (order, row) struct, so
+    a key with very many rows costs only its partial aggregates; rows tied
+    on ``order`` are settled by the rest of the row, deterministically.
+    """
+    rest = [c for c in df.columns if c != key and c not in order]
+    top = (df.where(F.col(key).isNotNull()).groupBy(key)
+             .agg(F.max(F.struct(*order, *rest)).alias("_top")))
+    return top.select(key, "_top.*").select(*df.columns)
+
+
+def clean_entity(df: DataFrame, key: str, required: tuple[str, ...], order: tuple[str, ...],
+                 rules: tuple[Column, ...] = (), source: str = "bronze",
+                 load_ts: _dt.datetime | None = None) -> DataFrame:
+    """Generic cleaning recipe, in this order: drop rows with a NULL key or
+    NULL required field, keep the latest row per key, apply the rules, stamp
+    the audit columns. An invalid latest row therefore removes its key."""
+    kept = df.dropna(subset=[key, *required])
+    latest = dedup_latest(kept, key, order)
+    for rule in rules:
+        latest = latest.where(rule)
+    return with_audit(latest, source, load_ts)

@@ -158,5 +158,12 @@ class Lakehouse:
         fresh.write.mode("append").parquet(self.location(name))
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def write_bronze(self, df: DataFrame, name: str, date_cols: Sequence[str] = ()) -> DataFrame:
+        """Land a raw table: parse ``date_cols`` from ``yyyy-MM-dd`` text
+        (unparseable text becomes NULL), then replace data and schema."""
+        for c in date_cols:
+            df = df.withColumn(c, F.try_to_date(F.col(c).cast("string"), "yyyy-MM-dd"))
+        return self.replace(df, name)
+
     def analyze(self, name: str) -> None:
         self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS FOR ALL COLUMNS")

@@ -88,3 +88,26 @@ def test_clustered_rewrite_gives_disjoint_date_ranges(spark, lake, mid_dir):
                   .agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).orderBy("lo").collect())
     for a, b in zip(ranges, ranges[1:]):
         assert a["hi"] is None or b["lo"] is None or a["hi"] < b["lo"]
+
+
+def test_write_bronze_parses_dates_and_replaces_schema(spark, lake):
+    import datetime as dt
+    df = spark.createDataFrame([(1, "2024-02-29"), (2, "2024-13-01"), (3, None)], "id bigint, d string")
+    out = lake.write_bronze(df, "bronze_x", ["d"])
+    assert dict(out.dtypes)["d"] == "date"
+    assert sorted((r["id"], r["d"]) for r in out.collect()) == [(1, dt.date(2024, 2, 29)), (2, None), (3, None)]
+    again = lake.write_bronze(spark.createDataFrame([(9,)], "other bigint"), "bronze_x")
+    assert again.columns == ["other"]
+
+
+def test_dedup_latest_and_clean_entity(spark):
+    import datetime as dt
+    schema = "id bigint, ts timestamp, email string"
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    df = spark.createDataFrame([(1, t1, "a@x"), (1, t2, "b@x"), (2, t1, "c@x"), (2, t2, "bad"), (None, t2, "z@x"),
+                                (3, None, "d@x"), (3, t1, "e@x")], schema)
+    latest = {r["id"]: r["email"] for r in silver.dedup_latest(df, "id", ("ts",)).collect()}
+    assert latest == {1: "b@x", 2: "bad", 3: "e@x"}
+    cleaned = silver.clean_entity(df, "id", ("ts",), ("ts",), (F.col("email").contains("@"),))
+    assert sorted((r["id"], r["email"]) for r in cleaned.collect()) == [(1, "b@x"), (3, "e@x")]
+    assert cleaned.columns[-2:] == ["_load_ts", "_source"]
