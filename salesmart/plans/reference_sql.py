@@ -68,7 +68,8 @@ SILVER = ",\n".join([
 
 
 
-def gold_ctes(p: str = "", orders: str = "s_orders", customers: str = "s_customers", as_of: str | None = None) -> str:
+def gold_ctes(p: str = "", orders: str = "s_orders", customers: str = "s_customers", as_of: str | None = None,
+              items: str = "s_items") -> str:
     """CTEs enriched{p}, m1{p} .. m5{p} over the given silver order and customer CTEs.
 
     Integer helper columns: rev_c (revenue cents), aov_c, basket_c, profit_c,
@@ -79,7 +80,7 @@ def gold_ctes(p: str = "", orders: str = "s_orders", customers: str = "s_custome
 enriched{p} AS (
   SELECT i.order_item_id, i.order_id, o.customer_id, o.store_id, o.order_date, i.product_id, i.quantity,
          i.unit_price, i.discount, i.line_total, i.lt_c
-  FROM s_items i JOIN orders{p} o ON i.order_id = o.order_id WHERE o.status = 'completed'),
+  FROM {items} i JOIN orders{p} o ON i.order_id = o.order_id WHERE o.status = 'completed'),
 m1{p} AS (
   SELECT CAST(year(e.order_date) AS BIGINT) AS year, CAST(month(e.order_date) AS BIGINT) AS month,
          strftime(min(e.order_date), '%B') AS month_name, p.category,
@@ -156,7 +157,33 @@ s_customers_upd AS (
   SELECT * FROM s_customers WHERE customer_id NOT IN (SELECT customer_id FROM c_latest WHERE {CUSTOMER_VALID})
   UNION ALL SELECT {CUSTOMER_COLS} FROM c_latest WHERE {CUSTOMER_VALID})"""
 
-GOLD = ",\n".join([SILVER, CHANGES, gold_ctes(),
+_LONG_OK = "coalesce(json_type(j, '$.{f}'), 'NULL') IN ('UBIGINT', 'BIGINT', 'NULL')"
+_NUMBER_OK = "coalesce(json_type(j, '$.{f}'), 'NULL') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'NULL')"
+
+# Landed JSON lines: one row per (file_name, line_no), parsed when the body is
+# one JSON object whose fields have the declared JSON types.
+LANDED = f"""landed_lines AS (
+  SELECT file_name, line_no, CASE WHEN json_valid(body) THEN body END AS j
+  FROM (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, body FROM landed_order_files)),
+landed_good AS (
+  SELECT file_name, line_no,
+    CAST(json_extract_string(j, '$.order_item_id') AS BIGINT) AS order_item_id,
+    CAST(json_extract_string(j, '$.order_id') AS BIGINT) AS order_id,
+    CAST(json_extract_string(j, '$.product_id') AS BIGINT) AS product_id,
+    CAST(json_extract_string(j, '$.quantity') AS BIGINT) AS quantity,
+    CAST(json_extract_string(j, '$.unit_price') AS DOUBLE) AS unit_price,
+    CAST(json_extract_string(j, '$.discount') AS DOUBLE) AS discount
+  FROM landed_lines
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND {' AND '.join(_LONG_OK.format(f=f) for f in ('order_item_id', 'order_id', 'product_id', 'quantity'))}
+    AND {' AND '.join(_NUMBER_OK.format(f=f) for f in ('unit_price', 'discount'))}),
+{_dedup_keyed("l_items_raw", "order_item_id", ITEM_COLS, "landed_good", ITEM_VALID, "EXCLUDE (_n)")},
+l_items AS (SELECT *, {_LINE_CENTS} AS lt_c, CAST({_LINE_CENTS} AS DOUBLE) / 100 AS line_total FROM l_items_raw),
+all_items AS (
+  SELECT * FROM s_items WHERE order_item_id NOT IN (SELECT order_item_id FROM l_items)
+  UNION ALL SELECT * FROM l_items)"""
+
+GOLD = ",\n".join([SILVER, CHANGES, LANDED, gold_ctes(), gold_ctes("_l", items="all_items"),
                    gold_ctes("_u", "s_orders_upd", "s_customers"),
                    gold_ctes("_a", "s_orders", "s_customers", as_of="2023-12-31"),
                    gold_ctes("_i", "s_orders_upd", "s_customers_upd")])
@@ -212,6 +239,16 @@ SILVER_REFRESH = "\nUNION ALL\n".join([
     _pass_rate("silver_order_items", "bronze_order_items", "order_item_id", ITEM_VALID),
 ])
 
+LOAD_ORDER_FILES = _with("SELECT * FROM landed_good")
+STREAMING_CATEGORY_REVENUE = _with("SELECT * EXCLUDE (rev_c, aov_c) FROM m1_l")
+LATE_LINE_RESTATEMENT = _with("""SELECT coalesce(n.year, o.year) AS year, coalesce(n.month, o.month) AS month,
+  coalesce(n.category, o.category) AS category, coalesce(o.gross_revenue, 0.0) AS old_revenue,
+  coalesce(n.gross_revenue, 0.0) AS new_revenue,
+  CAST(coalesce(n.rev_c, 0) - coalesce(o.rev_c, 0) AS DOUBLE) / 100 AS delta,
+  coalesce(o.num_orders, 0) AS old_orders, coalesce(n.num_orders, 0) AS new_orders
+FROM m1 o FULL OUTER JOIN m1_l n ON o.year = n.year AND o.month = n.month AND o.category = n.category
+WHERE coalesce(o.rev_c, 0) <> coalesce(n.rev_c, 0) OR coalesce(o.num_orders, 0) <> coalesce(n.num_orders, 0)""")
+
 LATEST_ORDER_CHANGES = f"""WITH t AS (
   SELECT DISTINCT * FROM bronze_order_updates WHERE order_id IS NOT NULL
   QUALIFY rank() OVER (PARTITION BY order_id ORDER BY updated_at DESC, batch_id DESC) = 1)
@@ -479,6 +516,10 @@ WHERE profit_c < 0""")
 
 # Query name -> reference SQL, for the jobs whose result the SQL states exactly.
 BY_QUERY = {
+    "load_order_files": LOAD_ORDER_FILES,
+    "ingest_order_files": LOAD_ORDER_FILES,
+    "streaming_category_revenue": STREAMING_CATEGORY_REVENUE,
+    "late_line_restatement": LATE_LINE_RESTATEMENT,
     "silver_refresh": SILVER_REFRESH,
     "silver_rejects": SILVER_REJECTS,
     "latest_order_changes": LATEST_ORDER_CHANGES,
