@@ -514,8 +514,61 @@ ORDER BY gross_revenue DESC, category LIMIT 1""")
 LOSS_MAKING_PRODUCTS = _with("""SELECT product_id, product_name, category, gross_revenue, gross_profit FROM m3
 WHERE profit_c < 0""")
 
+def _plain(x: str) -> str:
+    text = f"CAST(CAST({x} AS DECIMAL(38, 10)) AS VARCHAR)"
+    return f"regexp_replace(regexp_replace({text}, '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')"
+
+
+_NUMERIC_RFM = ("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score", "rfm_score")
+_TEXT_RFM = ("full_name", "email", "bronze_segment", "rfm_segment")
+
+
+def _profile_row(col: str) -> str:
+    counts = (f"CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) - count({col}) AS BIGINT) AS null_count, "
+              f"CAST(count(DISTINCT {col}) AS BIGINT) AS distinct_count")
+    if col in _NUMERIC_RFM:
+        stats = (f"{_plain(f'min({col})')} AS min_value, {_plain(f'max({col})')} AS max_value, "
+                 f"avg({col}) AS mean, stddev_samp({col}) AS stddev, quantile_cont({col}, 0.25) AS q1, "
+                 f"quantile_cont({col}, 0.5) AS median, quantile_cont({col}, 0.75) AS q3")
+    else:
+        stats = (f"min({col}) AS min_value, max({col}) AS max_value, CAST(NULL AS DOUBLE) AS mean, "
+                 "CAST(NULL AS DOUBLE) AS stddev, CAST(NULL AS DOUBLE) AS q1, CAST(NULL AS DOUBLE) AS median, "
+                 "CAST(NULL AS DOUBLE) AS q3")
+    return f"SELECT '{col}' AS column_name, {counts}, {stats} FROM m5"
+
+
+RFM_PROFILE = _with("\nUNION ALL ".join(_profile_row(c) for c in (*_NUMERIC_RFM, *_TEXT_RFM)))
+
+_MART_COUNTS = """SELECT 'gold_revenue_by_category_month' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM m1
+UNION ALL SELECT 'gold_store_kpis', count(*) FROM m2
+UNION ALL SELECT 'gold_product_performance', count(*) FROM m3
+UNION ALL SELECT 'gold_customer_rfm', count(*) FROM m5"""
+_SILVER_COUNTS = """SELECT 'silver_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM s_customers
+UNION ALL SELECT 'silver_products', count(*) FROM s_products
+UNION ALL SELECT 'silver_stores', count(*) FROM s_stores
+UNION ALL SELECT 'silver_orders', count(*) FROM s_orders
+UNION ALL SELECT 'silver_order_items', count(*) FROM s_items"""
+_GATE_PASSED = f"""(SELECT bool_and(coalesce(passed, false)) FROM (
+  {_SILVER_CHECK_ROWS}
+  UNION ALL SELECT "check", CAST(observed AS DOUBLE), CAST(threshold AS DOUBLE), passed FROM ({_LINE_TOTAL_ROW})
+  UNION ALL SELECT "check", CAST(observed AS DOUBLE), CAST(threshold AS DOUBLE), passed FROM ({_PRICE_BAND_ROW})
+  UNION ALL {_GOLD_CHECK_ROWS}
+  UNION ALL SELECT 'revenue_reconciliation', difference, 1.0, passed FROM ({_RECON})
+  UNION ALL SELECT 'rfm_coverage', CAST(missing AS DOUBLE), 0.0, passed FROM ({_COVERAGE})))"""
+GOLD_MARTS = _with(_MART_COUNTS)
+MAINTAIN_GOLD_TABLES = _with(f"""SELECT table_name, row_count AS rows_before, row_count AS rows_after FROM ({_MART_COUNTS})
+UNION ALL SELECT 'gold_customer_rfm_profile_metrics', 12, 12""")
+END_TO_END_RUN = _with(f"""SELECT table_name, row_count, {_GATE_PASSED} AS gate_passed
+FROM ({_SILVER_COUNTS} UNION ALL {_MART_COUNTS})""")
+PUBLISH_GOLD = _with(f"SELECT table_name, row_count FROM ({_MART_COUNTS}) WHERE {_GATE_PASSED}")
+
 # Query name -> reference SQL, for the jobs whose result the SQL states exactly.
 BY_QUERY = {
+    "rfm_profile": RFM_PROFILE,
+    "gold_marts": GOLD_MARTS,
+    "maintain_gold_tables": MAINTAIN_GOLD_TABLES,
+    "end_to_end_run": END_TO_END_RUN,
+    "publish_gold": PUBLISH_GOLD,
     "load_order_files": LOAD_ORDER_FILES,
     "ingest_order_files": LOAD_ORDER_FILES,
     "streaming_category_revenue": STREAMING_CATEGORY_REVENUE,
