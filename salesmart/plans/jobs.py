@@ -492,8 +492,9 @@ def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, "streaming_order_upserts")
     order_upserts.start_from(lake, _layers(spark, data_dir).orders)
-    return order_upserts.stream_order_updates(spark, data_dir, lake, _checkpoint(lake, "order_updates"),
-                                              glob="bronze_order_updates.parquet")
+    order_upserts.stream_order_updates(spark, data_dir, lake, _checkpoint(lake, "order_updates"),
+                                       glob="bronze_order_updates.parquet")
+    return order_upserts.compact(lake)
 
 
 def streaming_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

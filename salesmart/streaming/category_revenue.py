@@ -1,27 +1,30 @@
 """The category-month revenue mart kept current as landed lines stream in.
 
-Silver lines start from the bronze order lines. Each micro-batch of landed
-lines is parsed, validated by the silver line rules and upserted into silver
-lines (a landed line replaces a stored line with the same id). Only the
-calendar months touched by the batch (the months of the orders of the new
-lines and of the lines they replace) are then recomputed from silver and
-swapped into the mart, so the mart after the last file equals a full
-rebuild over the final lines.
+Silver lines are kept merge-on-read: ``silver_order_items_base`` holds the
+lines loaded from bronze and is written once; landed lines are appended to
+the bronze landed-lines table by the ingest, and silver lines are the base
+overlaid with the valid landed lines (a landed line replaces a stored line
+with the same id). A micro-batch therefore writes no silver table at all.
+Only the calendar months it touches (the months of the orders of its lines
+and of the lines they replace) are recomputed and swapped into the mart, so
+the mart after the last file equals a full rebuild over the final lines.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import marts, silver
 from salesmart.sources import landed
 from salesmart.sources.lakehouse import Lakehouse
-from salesmart.streaming.ingest import ingest_files
+from salesmart.streaming.ingest import LINES_TABLE, ingest_files
 
 MART = "gold_revenue_by_category_month"
+BASE_LINES = "silver_order_items_base"
 LINES = "silver_order_items"
 
 
@@ -30,40 +33,52 @@ def month_key(date_col: str = "order_date") -> list:
 
 
 def start_from(lake: Lakehouse, lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Seed silver lines and the mart with a full batch build."""
-    lake.replace(lines, LINES)
-    return lake.replace(marts.revenue_by_category_month(marts.enriched_items(orders, lake.read(LINES)), products),
-                        MART)
+    """Seed the base lines and the mart with a full batch build."""
+    base = lake.replace(lines, BASE_LINES)
+    return lake.replace(marts.revenue_by_category_month(marts.enriched_items(orders, base), products), MART)
+
+
+def landed_silver(lake: Lakehouse, load_ts: _dt.datetime | None = None) -> DataFrame:
+    """Valid landed lines so far, as silver lines (identical once, ambiguous ids out)."""
+    if not lake.exists(LINES_TABLE):
+        return lake.read(BASE_LINES).where(F.lit(False))
+    rows, _ = silver.silver_batch(landed.as_order_items(lake.read(LINES_TABLE)), silver.ORDER_ITEMS)
+    return silver.with_audit(rows, "landed_order_files", load_ts)
+
+
+def silver_lines(lake: Lakehouse) -> DataFrame:
+    """Base lines overlaid with the valid landed lines."""
+    return silver.merge_by_key(lake.read(BASE_LINES), landed_silver(lake), "order_item_id")
 
 
 def refresh_months(lake: Lakehouse, months: DataFrame, orders: DataFrame, products: DataFrame) -> None:
     """Recompute the mart cells of the given (year, month) pairs from silver."""
-    enriched = marts.enriched_items(orders, lake.read(LINES))
-    scoped = enriched.join(F.broadcast(months), [F.year("order_date").cast("long") == months["year"],
-                                                 F.month("order_date").cast("long") == months["month"]], "left_semi")
-    fresh = marts.revenue_by_category_month(scoped, products)
+    scoped_orders = orders.join(F.broadcast(months), [F.year("order_date").cast("long") == months["year"],
+                                                      F.month("order_date").cast("long") == months["month"]],
+                                "left_semi")
+    fresh = marts.revenue_by_category_month(marts.enriched_items(scoped_orders, silver_lines(lake)), products)
     mart = lake.read(MART)
     kept = mart.join(months, ["year", "month"], "left_anti")
-    lake.replace(kept.unionByName(fresh), MART)
-
-
-def apply_lines(lake: Lakehouse, good: DataFrame, orders: DataFrame, products: DataFrame,
-                load_ts: _dt.datetime | None = None) -> None:
-    """Upsert one batch of parsed landed lines and refresh the touched months."""
-    items = landed.as_order_items(good)
-    batch, _ = silver.silver_batch(items, silver.ORDER_ITEMS)
-    batch = silver.with_audit(batch, "landed_order_files", load_ts).persist()
-    current = lake.read(LINES)
-    replaced = current.join(batch.select("order_item_id"), "order_item_id", "left_semi").select("order_id")
-    touched_orders = batch.select("order_id").unionByName(replaced).distinct()
+    lake.replace(kept.unionByName(fresh.select(*mart.columns)), MART)
+
+
+def apply_lines(lake: Lakehouse, good: DataFrame, orders: DataFrame, products: DataFrame) -> None:
+    """Refresh the months touched by one batch of landed lines (already appended)."""
+    ids = good.select("order_item_id").where(F.col("order_item_id").isNotNull())
+    replaced = lake.read(BASE_LINES).join(ids, "order_item_id", "left_semi").select("order_id")
+    touched_orders = good.select("order_id").unionByName(replaced).where(F.col("order_id").isNotNull()).distinct()
     months = (orders.join(touched_orders, "order_id", "left_semi")
-                    .select(*month_key()).where(F.col("year").isNotNull()).distinct())
-    months = months.persist()
-    months.count()
-    lake.replace(silver.merge_by_key(current, batch, "order_item_id"), LINES)
-    refresh_months(lake, months, orders, products)
-    months.unpersist()
-    batch.unpersist()
+                    .select(*month_key()).distinct().persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        if months.count() > 0:
+            refresh_months(lake, months, orders, products)
+    finally:
+        months.unpersist()
+
+
+def compact(lake: Lakehouse) -> DataFrame:
+    """Write the overlaid silver lines out as a plain table."""
+    return lake.replace(silver_lines(lake), LINES)
 
 
 def stream_category_revenue(spark: SparkSession, folder: str, lake: Lakehouse, checkpoint: str,

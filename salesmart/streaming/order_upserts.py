@@ -1,17 +1,22 @@
 """Order change batches applied to silver orders as they arrive.
 
-Each micro-batch updates two tables:
-
-* ``order_change_state`` keeps, per order, the rows holding the greatest
-  (updated_at, batch_id) seen so far (several when tied). A change arriving
-  late therefore never beats a later one that came first.
-* ``silver_orders`` gets, for every order the batch touched, the latest
-  change if it is unambiguous and valid, else the order's row as first loaded
-  from bronze (``silver_orders_base``), exactly as applying all batches at
-  once would.
-
-Both writes are keyed upserts, so replaying a micro-batch after a failure
-changes nothing, and the stream's checkpoint resumes after the last
+Silver orders are kept merge-on-read, so a micro-batch never rewrites the
+whole table:
+
+* ``silver_orders_base`` holds the orders as first loaded from bronze; it is
+  written once.
+* ``order_change_state`` keeps, per changed order, the rows holding the
+  greatest (updated_at, batch_id) seen so far (several when tied). A change
+  arriving late therefore never beats a later one that came first. Each
+  micro-batch rewrites only this table, whose size is the number of changed
+  orders, not the number of orders.
+* :func:`silver_orders` reads the base overlaid with the state: an order
+  whose latest change is unambiguous and valid takes that change, every
+  other order keeps its base row, exactly as applying all batches at once
+  would. :func:`compact` writes that view out as a plain table.
+
+The state update is a keyed upsert, so replaying a micro-batch after a
+failure changes nothing, and the stream's checkpoint resumes after the last
 committed batch.
 """
 
@@ -29,40 +34,42 @@ from salesmart.sources.lakehouse import Lakehouse
 STATE_TABLE = "order_change_state"
 BASE_TABLE = "silver_orders_base"
 SILVER_TABLE = "silver_orders"
+STATE_COLUMNS = (*silver.ORDERS.columns, *silver.CHANGE_ORDER)
 
 
 def start_from(lake: Lakehouse, base_orders: DataFrame) -> None:
-    """Seed the silver and base tables with silver orders loaded from bronze."""
+    """Seed the base table with silver orders loaded from bronze and an
+    empty change state."""
     lake.replace(base_orders, BASE_TABLE)
-    lake.replace(base_orders, SILVER_TABLE)
+    empty = lake.spark.createDataFrame([], schemas.ORDER_UPDATES).select(*STATE_COLUMNS)
+    lake.replace(empty, STATE_TABLE)
 
 
-def apply_batch(lake: Lakehouse, batch: DataFrame, load_ts: _dt.datetime | None = None) -> None:
-    """Fold one batch of order changes into the state and silver tables."""
-    entity = silver.ORDERS
-    key = entity.key
-    cols = [*entity.columns, *silver.CHANGE_ORDER]
-    changes = batch.where(F.col(key).isNotNull() & F.col("order_date").isNotNull()).select(*cols)
+def apply_batch(lake: Lakehouse, batch: DataFrame) -> None:
+    """Fold one batch of order changes into the change state."""
+    key = silver.ORDERS.key
+    changes = (batch.where(F.col(key).isNotNull() & F.col("order_date").isNotNull())
+                    .select(*STATE_COLUMNS))
+    state = lake.read(STATE_TABLE)
     touched = changes.select(key).distinct()
-    prior = lake.read(STATE_TABLE).join(touched, key, "left_semi") if lake.exists(STATE_TABLE) else None
-    combined = changes if prior is None else prior.select(*cols).unionByName(changes)
-    top = silver.top_changes(combined, key).distinct().persist()
-
-    if lake.exists(STATE_TABLE):
-        state = lake.read(STATE_TABLE)
-        lake.replace(state.join(touched, key, "left_anti").unionByName(top), STATE_TABLE)
-    else:
-        lake.replace(top, STATE_TABLE)
-
-    latest, _ = silver.resolve_keys(top, key)
-    accepted = silver.with_audit(latest.where(entity.is_valid()).select(*entity.columns), "order_updates", load_ts)
-    base = lake.read(BASE_TABLE)
-    fallback = base.join(touched, key, "left_semi").join(accepted.select(key), key, "left_anti")
-    current = lake.read(SILVER_TABLE)
-    rows = accepted.unionByName(fallback.select(*current.columns))
-    merged = current.join(touched, key, "left_anti").unionByName(rows.select(*current.columns))
-    lake.replace(merged, SILVER_TABLE)
-    top.unpersist()
+    prior = state.join(touched, key, "left_semi")
+    top = silver.top_changes(prior.unionByName(changes), key).distinct()
+    lake.replace(state.join(touched, key, "left_anti").unionByName(top), STATE_TABLE)
+
+
+def silver_orders(lake: Lakehouse, load_ts: _dt.datetime | None = None) -> DataFrame:
+    """Silver orders as of the state: base rows overlaid with each order's
+    latest change when that change is unambiguous and valid."""
+    entity = silver.ORDERS
+    latest, _ = silver.resolve_keys(lake.read(STATE_TABLE), entity.key)
+    accepted = silver.with_audit(latest.where(entity.valid_filter()).select(*entity.columns), "order_updates",
+                                 load_ts)
+    return silver.merge_by_key(lake.read(BASE_TABLE), accepted, entity.key)
+
+
+def compact(lake: Lakehouse, load_ts: _dt.datetime | None = None) -> DataFrame:
+    """Write the overlaid silver orders out as a plain table."""
+    return lake.replace(silver_orders(lake, load_ts), SILVER_TABLE)
 
 
 def stream_order_updates(spark: SparkSession, folder: str, lake: Lakehouse, checkpoint: str,
@@ -79,4 +86,4 @@ def stream_order_updates(spark: SparkSession, folder: str, lake: Lakehouse, chec
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return lake.read(SILVER_TABLE)
+    return silver_orders(lake)

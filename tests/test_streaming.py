@@ -53,6 +53,11 @@ def test_order_updates_stream_equals_batch_even_out_of_order(spark, mid_dir, scr
     order_upserts.stream_order_updates(spark, landing, lake, ckpt)
     _land(updates, landing, [F.col("batch_id") == b for b in range(6, 0, -1)])
     streamed = order_upserts.stream_order_updates(spark, landing, lake, ckpt)
+    state_rows = lake.read(order_upserts.STATE_TABLE).count()
+    assert 0 < state_rows <= updates.count()
+    order_upserts.stream_order_updates(spark, landing, lake, ckpt)
+    assert lake.read(order_upserts.STATE_TABLE).count() == state_rows
+    streamed = order_upserts.compact(lake)
     batch = jobs.apply_order_updates(spark, mid_dir)
     cols = list(silver.ORDERS.columns)
     assert _rows(streamed.select(*cols)) == _rows(batch.select(*cols))
@@ -70,11 +75,14 @@ def test_category_revenue_stream_equals_batch(spark, mid_dir, scratch):
     _land(rows, landing, [F.col("file_name").isin(files[:3]), ~F.col("file_name").isin(files[:3])])
     streamed = category_revenue.stream_category_revenue(spark, landing, lake, ckpt, orders, products,
                                                         max_files_per_trigger=1)
+    assert lake.read(category_revenue.MART).count() == streamed.count()
+    compacted = category_revenue.compact(lake)
     parsed = landed.good_lines(landed.parse_lines(landed.distinct_lines(rows)))
     landed_silver, _ = silver.silver_batch(landed.as_order_items(parsed), silver.ORDER_ITEMS)
     all_lines = silver.merge_by_key(lay.order_items.drop("_load_ts", "_source"), landed_silver, "order_item_id")
     want = marts.revenue_by_category_month(marts.enriched_items(lay.orders, all_lines), lay.products)
     assert _rows(streamed) == _rows(want)
+    assert _rows(compacted.drop("_load_ts", "_source")) == _rows(all_lines.drop("_load_ts", "_source"))
     old = lay.revenue_by_category_month
     changed = category_revenue.restatement(old, streamed)
     assert changed.count() > 0
