@@ -290,7 +290,7 @@ def masked_customer_rfm(spark: SparkSession, data_dir: str, viewer_groups: Itera
 
 def end_to_end_run(spark: SparkSession, data_dir: str, namespace: str | None = None,
                    publish_to: str | None = None, fail_on_gate: bool = False) -> DataFrame:
-    lake = Lakehouse(spark, _lake(spark, "root").root, namespace) if namespace else _lake(spark, "end_to_end")
+    lake = Lakehouse(spark, Lakehouse.default_root(spark), namespace) if namespace else _lake(spark, "end_to_end")
     target = Lakehouse(spark, lake.root, publish_to) if publish_to else None
     return pipeline.end_to_end_run(spark, Bronze(spark, data_dir), lake, target, fail_on_gate)
 

@@ -50,11 +50,15 @@ class Lakehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` "
                   f"LOCATION {_sql_str(self.root + '/' + namespace)}")
 
+    @staticmethod
+    def default_root(spark: SparkSession) -> str:
+        """Table storage under the session's shared checkpoint folder."""
+        return checkpoint_root(spark).rstrip("/") + "/salesmart-tables"
+
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Lakehouse:
-        """A new namespace under the session's shared checkpoint folder."""
-        root = checkpoint_root(spark).rstrip("/") + "/salesmart-tables"
-        return cls(spark, root, f"{label}_{uuid.uuid4().hex[:10]}")
+        """A new namespace under the default table storage."""
+        return cls(spark, cls.default_root(spark), f"{label}_{uuid.uuid4().hex[:10]}")
 
     # --- names and scans -------------------------------------------------
     def qualified(self, name: str) -> str:
