@@ -41,11 +41,10 @@ def segment(r: Column, f: Column, m: Column) -> Column:
 
 
 def with_recency(summary: DataFrame, ref_date: DataFrame) -> DataFrame:
-    """Attach ``recency_days`` from the one-row reference date frame."""
-    return (summary.crossJoin(F.broadcast(ref_date))
-                   .withColumn("recency_days",
-                               F.datediff("reference_date", "last_order_date").cast("int"))
-                   .drop("reference_date"))
+    """Attach ``recency_days`` from the one-row reference date frame (a
+    scalar subquery, evaluated once)."""
+    ref = ref_date.select("reference_date").scalar()
+    return summary.withColumn("recency_days", F.datediff(ref, F.col("last_order_date")).cast("int"))
 
 
 def _score(df: DataFrame, value: Column, name: str, tiles: int) -> DataFrame:
@@ -88,19 +87,20 @@ def approx_rfm_scores(summary: DataFrame, ref_date: DataFrame, tiles: int = TILE
     """
     base = with_recency(summary, ref_date).select("customer_id", "recency_days", "frequency", "monetary")
     probs = [k / tiles for k in range(1, tiles)]
-    cuts = base.agg(
-        F.percentile_approx("recency_days", probs, accuracy).alias("_cr"),
-        F.percentile_approx("frequency", probs, accuracy).alias("_cf"),
-        F.percentile_approx("monetary", probs, accuracy).alias("_cm"))
-
-    def beaten(arr: str, value: Column, above: bool) -> Column:
-        hits = F.filter(F.col(arr), (lambda c: c > value) if above else (lambda c: c < value))
-        return (F.size(hits) + 1).cast("int")
-
-    return (base.crossJoin(F.broadcast(cuts))
-                .withColumn("r_score", beaten("_cr", F.col("recency_days"), above=True))
-                .withColumn("f_score", beaten("_cf", F.col("frequency"), above=False))
-                .withColumn("m_score", beaten("_cm", F.col("monetary"), above=False))
+
+    def cuts(col: str) -> Column:
+        return base.select(F.percentile_approx(col, probs, accuracy)).scalar()
+
+    def beaten(arr: Column, value: Column, above: bool) -> Column:
+        score = F.lit(1)
+        for k in range(1, tiles):
+            cut = F.element_at(arr, k)
+            score = score + F.when((cut > value) if above else (cut < value), 1).otherwise(0)
+        return score.cast("int")
+
+    return (base.withColumn("r_score", beaten(cuts("recency_days"), F.col("recency_days"), above=True))
+                .withColumn("f_score", beaten(cuts("frequency"), F.col("frequency"), above=False))
+                .withColumn("m_score", beaten(cuts("monetary"), F.col("monetary"), above=False))
                 .select(*SCORE_COLUMNS))
 
 
