@@ -130,16 +130,13 @@ def revenue_pivot(m1: DataFrame) -> DataFrame:
     """Full period x category grid of revenue (0 where absent) with the
     running total over categories in binary name order within a period.
 
-    Every period row is expanded with the list of categories present; the
-    category domain of the revenue mart is small, which the expansion relies
-    on. Category names are compared exactly (case and blanks matter).
+    Every period row is expanded with the set of categories present, taken
+    as one aggregated array (the category domain of the revenue mart is
+    small); names compare exactly, so case and blanks make categories.
     """
     cells = m1.select(period().alias("period"), "category", dec("gross_revenue").alias("rev"))
-    cats = sorted(r["category"] for r in cells.select("category").distinct().collect()
-                  if r["category"] is not None)
-    periods = cells.select("period").distinct()
-    grid = periods.select("period", F.explode(F.array(*[F.lit(c) for c in cats])).alias("category")) \
-        if cats else periods.select("period", F.lit(None).cast("string").alias("category")).where(F.lit(False))
+    cats = cells.where(F.col("category").isNotNull()).select(F.collect_set("category")).scalar()
+    grid = cells.select("period").distinct().select("period", F.explode(cats).alias("category"))
     full = grid.join(cells, ["period", "category"], "left").select(
         "period", "category", F.coalesce("rev", F.lit(0).cast(EXACT)).alias("rev"))
     running = Window.partitionBy("period").orderBy("category").rowsBetween(Window.unboundedPreceding, 0)
