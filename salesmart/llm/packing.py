@@ -22,10 +22,22 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.texts import text_chunks
 
-CHUNK_BYTES = 16 << 20
-CACHED_WORDS = 600_000
-_LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint8)
-_MARKS = ".,;:!?&$%*#|"
+CHUNK_BYTES = 8 << 20
+CACHED_WORDS = 1_000_000
+_BYTES = np.arange(256)
+_LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
+_MARK = np.isin(_BYTES, list(b".,;:!?&$%*#|"))
+_ALNUM = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
+#: Second bytes of the accented Latin letters U+00C0 to U+00FF, whose first byte is 0xC3.
+_ACCENTED = (_BYTES >= 0x80) & (_BYTES <= 0xBF) & (_BYTES != 0x97) & (_BYTES != 0xB7)
+
+
+def _detach_marks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put a blank between a letter or digit and the mark behind it, which never share a token."""
+    before = _ALNUM[data]
+    before[1:] |= _ACCENTED[data[1:]] & (data[:-1] == 0xC3)
+    at = np.flatnonzero(_MARK[data[1:]] & before[:-1]) + 1
+    return np.insert(data, at, 0x20), offsets + np.searchsorted(at, offsets)
 
 
 class WordEncoder:
@@ -40,6 +52,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -47,24 +62,31 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def _encode_batch(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+
     def _learn(self, words: list[str]) -> None:
-        split = {}
-        for word in words:
-            core = word.rstrip(_MARKS)
-            # closing marks are tokens of their own only after a letter or digit
-            split[word] = (core, word[len(core):]) if core and core[-1] < "ɐ" and core[-1].isalnum() else (word, "")
-        parts = list({part for pair in split.values() for part in pair if part})
-        ids = {p: e.ids for p, e in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))}
-        ids[""] = []
-        new = [ids[core] + ids[marks] for core, marks in split.values()]
-        self.index.update(zip(split, range(len(self.index), len(self.index) + len(split))))
-        self.ids = np.concatenate([self.ids, np.array([i for x in new for i in x], np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in new])])
+        letters = [w for w in words if w.isalpha()]
+        # many words at once cost less, and a word of letters alone ends with its only closing token
+        joined = self._encode_batch([" ".join(letters[i:i + 64]) for i in range(0, len(letters), 64)])
+        ids = np.fromiter((i for x in joined for i in x), np.int64)
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        if len(ends) == len(letters):
+            self._add(letters, ids, ends)
+            words = [w for w in words if not w.isalpha()]
+        each = self._encode_batch(words)
+        self._add(words, np.fromiter((i for x in each for i in x), np.int64), np.cumsum([len(x) for x in each], dtype=np.int64))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts data[offsets[d]:offsets[d + 1]], and where each text's begin."""
         if not ((data & 0xFE) == 0xCC).any():  # a combining accent may join a capital in another way
             data = _LOWER[data]
+        data, offsets = _detach_marks(data, offsets)
         texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
@@ -75,11 +97,13 @@ class WordEncoder:
             unseen = distinct
         if unseen:
             self._learn(unseen)
-        at = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        lengths = self.ends[at + 1] - self.ends[at]
-        bounds = np.zeros(len(at) + 1, np.int64)
+        at = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))
+        begins, lengths = self.ends[at].astype(np.int32), np.diff(self.ends)[at].astype(np.int32)
+        codes = coded.indices.to_numpy()
+        lengths = lengths[codes]
+        bounds = np.zeros(len(codes) + 1, np.int32)
         np.cumsum(lengths, out=bounds[1:])
-        ids = self.ids[np.arange(bounds[-1]) + np.repeat(self.ends[at] - bounds[:-1], lengths)]
+        ids = self.ids[np.arange(bounds[-1], dtype=np.int32) + np.repeat(begins[codes] - bounds[:-1], lengths)]
         return ids, bounds[words.offsets.to_numpy()]
 
 
