@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     candidates = _candidates(representatives)
     source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     groups = ["hub", "low", "high"]
-    dealt = (source.join(candidates, "key").repartition(*groups).sortWithinPartitions(*groups)
+    dealt = (source.join(candidates.hint("merge"), "key").repartition(*groups).sortWithinPartitions(*groups)
              .select("key", "text", "copies", "hubs", "tile", *groups))
     kind = source.schema["key"].dataType.simpleString()
 
