@@ -35,7 +35,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near duplicates."""
     first = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(first.hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                   (-F.char_length("text")).alias("shortness")))
     repeated = prints.groupBy("digest").count().where("count > 1").select("digest")
     contents = (source.select("key", (-F.char_length("text")).alias("shortness"), without_blanks("text").alias("content"))
-                .withColumn("digest", digest(F.col("content"))).join(repeated, "digest", "left_semi"))
+                .withColumn("digest", digest(F.col("content"))).join(repeated.hint("merge"), "digest", "left_semi"))
     salted = (contents.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(SALTS)))
               .groupBy("digest", "salt", "content")
               .agg(F.min(F.struct("shortness", "key")).alias("best"), F.count("*").alias("n")))

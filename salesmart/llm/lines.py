@@ -46,7 +46,7 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
              .groupBy(F.col("key").alias("dropped from")).agg(F.collect_list("template").alias("dropped templates")))
     kept = F.when(F.col("dropped templates").isNull(), F.col("all lines")).otherwise(
         F.filter("all lines", lambda line: ~F.coalesce(F.array_contains("dropped templates", template(line)), F.lit(False))))
-    result = (docs.join(drops, F.col(f"`{key}`") == F.col("dropped from"), "left").withColumn("all lines", lines)
+    result = (docs.join(drops.hint("merge"), F.col(f"`{key}`") == F.col("dropped from"), "left").withColumn("all lines", lines)
               .withColumn("kept lines", kept))
     columns = {c: F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")}
     columns[text] = F.array_join("kept lines", "\n")
