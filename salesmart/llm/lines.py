@@ -15,13 +15,13 @@ LEADING = 2
 def template(line: Column) -> Column:
     """A line's leaf in a tree of fixed depth, as a 64-bit value.
 
-    The levels are the number of tokens, then the leading tokens, then the
-    other tokens, all with variable fields generalised. A line with no more
+    Tokens are separated by single blanks. The levels are their number, the
+    leading ones, and the whole line, all with variable fields generalised. A line with no more
     than the leading tokens ends above the leaves and has no template.
     """
     plain = F.when(line.rlike("[0-9@/]"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
-    tokens = F.filter(F.split(plain, r"\s+"), lambda t: t != "")
-    return F.when(F.size(tokens) > LEADING, F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING), tokens))
+    tokens = F.size(F.split(plain, " "))
+    return F.when(tokens > LEADING, F.xxhash64(tokens, F.substring_index(plain, " ", LEADING), plain))
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 10) -> DataFrame:
@@ -37,15 +37,14 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     are left as they are. An empty table gives no rows.
     """
     lines = F.split(F.col(f"`{text}`"), "\n", -1)
-    found = stored(docs.where(F.col(f"`{key}`").isNotNull()).select(
-        F.col(f"`{key}`").alias("key"), F.explode(F.array_distinct(F.transform(lines, template))).alias("template"))
-        .where("template IS NOT NULL"))
-    recurring = (found.groupBy("template").agg(F.count("*").alias("n"), F.min("key").alias("first"))
+    found = stored(docs.where(F.col(f"`{key}`").isNotNull()).select(F.col(f"`{key}`").alias("key"), F.posexplode(lines).alias("place", "line"))
+                   .select("key", "place", template(F.trim("line")).alias("template")).where("template IS NOT NULL"))
+    recurring = (found.groupBy("template").agg(F.count_distinct("key").alias("n"), F.min("key").alias("first"))
                  .where(F.col("n") >= min_docs).select("template", "first"))
     drops = (found.join(recurring, "template").where("key != first")
-             .groupBy(F.col("key").alias("dropped from")).agg(F.collect_list("template").alias("dropped templates")))
-    kept = F.when(F.col("dropped templates").isNull(), F.col("all lines")).otherwise(
-        F.filter("all lines", lambda line: ~F.coalesce(F.array_contains("dropped templates", template(line)), F.lit(False))))
+             .groupBy(F.col("key").alias("dropped from")).agg(F.collect_list("place").alias("dropped places")))
+    kept = F.when(F.col("dropped places").isNull(), F.col("all lines")).otherwise(
+        F.filter("all lines", lambda line, place: ~F.array_contains("dropped places", place)))
     result = (docs.join(drops.hint("merge"), F.col(f"`{key}`") == F.col("dropped from"), "left").withColumn("all lines", lines)
               .withColumn("kept lines", kept))
     columns = {c: F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")}
