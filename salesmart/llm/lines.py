@@ -27,8 +27,9 @@ def template(line: Column) -> Column:
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 10) -> DataFrame:
     """Drop lines whose template occurs in ``min_docs`` documents or more.
 
-    The document with the smallest key keeps its line, so nothing vanishes
-    from the corpus. Returns the docs with the text less the dropped lines,
+    Copies of one text count as one document: they are no boilerplate, and
+    de-duplication deals with them. The document with the smallest key keeps
+    its line, so nothing vanishes from the corpus. Returns the docs with the text less the dropped lines,
     n_lines and n_dropped (columns of those names are replaced).
 
     Every row stays, also one whose lines all go, as an empty text. A null
@@ -37,9 +38,10 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     are left as they are. An empty table gives no rows.
     """
     lines = F.split(F.col(f"`{text}`"), "\n", -1)
-    found = stored(docs.where(F.col(f"`{key}`").isNotNull()).select(F.col(f"`{key}`").alias("key"), F.posexplode(lines).alias("place", "line"))
-                   .select("key", "place", template(F.trim("line")).alias("template")).where("template IS NOT NULL"))
-    recurring = (found.groupBy("template").agg(F.count_distinct("key").alias("n"), F.min("key").alias("first"))
+    found = stored(docs.where(F.col(f"`{key}`").isNotNull()).select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("print"),
+                                                                          F.posexplode(lines).alias("place", "line"))
+                   .select("key", "print", "place", template(F.trim("line")).alias("template")).where("template IS NOT NULL"))
+    recurring = (found.groupBy("template").agg(F.count_distinct("print").alias("n"), F.min("key").alias("first"))
                  .where(F.col("n") >= min_docs).select("template", "first"))
     drops = (found.join(recurring, "template").where("key != first")
              .groupBy(F.col("key").alias("dropped from")).agg(F.collect_list("place").alias("dropped places")))
