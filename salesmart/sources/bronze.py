@@ -16,6 +16,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream can read, be the table one file or a folder of files.
+
+    A stream takes a single file only by a pattern; this one matches no other name.
+    """
+    return table_path(data_dir, name).removesuffix("t") + "[t]"
+
+
 def read_bronze(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one raw table with its declared schema."""
     schema = schemas.BRONZE[name]

@@ -26,9 +26,11 @@ def parse_lines(landed: DataFrame) -> DataFrame:
     """Parse bodies; adds the six fields and a boolean ``_bad``."""
     parsed = landed.withColumn(
         "_j", F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}))
-    body = F.trim(F.col("body"))
-    bad = (F.col("_j").isNull() | F.col("_j._malformed").isNotNull()
-           | ~(body.startswith("{") & body.endswith("}")))
+    # the parser stops after the first value; as a list, whatever follows it shows
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    bad = (F.col("_j").isNull() | F.col("_j._malformed").isNotNull() | alone.isNull()
+           | F.try_variant_get(alone, "$[1]", "variant").isNotNull() | ~F.col("body").rlike(r"^\s*\{")
+           | F.col("body").rlike(r'"(?:unit_price|discount)"\s*:\s*"'))
     return parsed.select(*landed.columns, *[F.col(f"_j.{f}").alias(f) for f in LINE_FIELDS],
                          F.coalesce(bad, F.lit(True)).alias("_bad"))
 

@@ -65,7 +65,10 @@ def refresh_months(lake: Lakehouse, months: DataFrame, orders: DataFrame, produc
 def apply_lines(lake: Lakehouse, good: DataFrame, orders: DataFrame, products: DataFrame) -> None:
     """Refresh the months touched by one batch of landed lines (already appended)."""
     ids = good.select("order_item_id").where(F.col("order_item_id").isNotNull())
-    replaced = lake.read(BASE_LINES).join(ids, "order_item_id", "left_semi").select("order_id")
+    # a line id may have landed before for another order, whose month then changes too
+    known = lake.read(BASE_LINES).select("order_item_id", "order_id").unionByName(
+        lake.read(LINES_TABLE).select("order_item_id", "order_id"))
+    replaced = known.join(ids, "order_item_id", "left_semi").select("order_id")
     touched_orders = good.select("order_id").unionByName(replaced).where(F.col("order_id").isNotNull()).distinct()
     months = (orders.join(touched_orders, "order_id", "left_semi")
                     .select(*month_key()).distinct().persist(StorageLevel.MEMORY_AND_DISK))

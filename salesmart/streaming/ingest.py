@@ -35,13 +35,12 @@ def landed_stream(spark: SparkSession, folder: str, glob: str | None = None,
 
 def store_lines(lake: Lakehouse, rows: DataFrame, lines_table: str = LINES_TABLE,
                 quarantine_table: str = QUARANTINE_TABLE) -> DataFrame:
-    """Parse landed rows and append new good and bad lines; returns the
-    good lines of this batch (persisted; the caller unpersists)."""
+    """Parse landed rows and append new good and bad lines; returns all parsed
+    lines of this batch (persisted; the caller unpersists)."""
     parsed = landed.parse_lines(landed.distinct_lines(rows)).persist()
-    good = landed.good_lines(parsed)
-    lake.append_new(good, lines_table, landed.LINE_KEY)
+    lake.append_new(landed.good_lines(parsed), lines_table, landed.LINE_KEY)
     lake.append_new(landed.bad_lines(parsed), quarantine_table, landed.LINE_KEY)
-    return good
+    return parsed
 
 
 def ingest_files(spark: SparkSession, folder: str, lake: Lakehouse, checkpoint: str, glob: str | None = None,
@@ -53,10 +52,12 @@ def ingest_files(spark: SparkSession, folder: str, lake: Lakehouse, checkpoint:
     they are stored, for jobs that keep something else current as well.
     """
     def process(rows: DataFrame, epoch: int) -> None:
-        good = store_lines(lake, rows)
-        if on_batch is not None:
-            on_batch(good, epoch)
-        good.unpersist()
+        parsed = store_lines(lake, rows)
+        try:
+            if on_batch is not None:
+                on_batch(landed.good_lines(parsed), epoch)
+        finally:
+            parsed.unpersist()
 
     query = (landed_stream(spark, folder, glob, max_files_per_trigger)
              .writeStream.foreachBatch(process)

@@ -17,6 +17,11 @@ BODIES = [
     ('[1, 2]', False),
     ('', False),
     ('{"order_item_id": 6} trailing', False),
+    ('{"order_item_id": 7}\r', True),
+    ('\t{"order_item_id": 8}', True),
+    ('{"order_item_id": 9} {"order_item_id": 10}', False),
+    ('{"order_item_id": 11} junk}', False),
+    ('{"order_item_id": 12, "unit_price": "NaN"}', False),
 ]
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from salesmart import schemas
 from salesmart.operators import marts, silver
 from salesmart.plans import jobs
 from salesmart.plans.layers import Layers
@@ -87,3 +90,31 @@ def test_category_revenue_stream_equals_batch(spark, mid_dir, scratch):
     changed = category_revenue.restatement(old, streamed)
     assert changed.count() > 0
     assert changed.where(F.col("delta") < 0).count() == 0
+
+
+def test_tables_of_one_file_and_of_several_stream_alike(spark, small_dir, scratch):
+    folder = f"{scratch}/tables"
+    for name in ("landed_order_files", "bronze_order_updates", "bronze_orders"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    spark.range(5).write.parquet(f"{folder}/landed_order_files.parquet.bak")
+    for job in (jobs.ingest_order_files, jobs.streaming_order_upserts):
+        one, several = job(spark, small_dir), job(spark, folder)
+        columns = [c for c in one.columns if c != "_load_ts"]
+        assert one.count() > 0 and one.select(columns).exceptAll(several.select(columns)).count() == 0
+        assert one.count() == several.count()
+
+
+def test_a_line_that_lands_for_two_orders_leaves_both_months(spark, scratch):
+    """Made-up orders of two months; the second file gives the first one's line id to the other order."""
+    lake, day = Lakehouse(spark, scratch, "two_orders"), dt.datetime(2025, 1, 1)
+    orders = lake.replace(spark.createDataFrame([(1, 1, 1, dt.date(2024, 1, 5), "completed"), (2, 1, 1, dt.date(2024, 5, 5), "completed")],
+                                                "order_id long, customer_id long, store_id long, order_date date, status string"), "silver_orders")
+    products = lake.replace(spark.createDataFrame([(1, "Sports")], "product_id long, category string"), "silver_products")
+    lines = silver.silver_rows(spark.createDataFrame([(10, 1, 1, 1, 10.0, 0.0)], schemas.ORDER_ITEMS), silver.ORDER_ITEMS)
+    category_revenue.start_from(lake, lines, orders, products)
+    body = '{"order_item_id": 11, "order_id": %d, "product_id": 1, "quantity": 1, "unit_price": 5, "discount": 0}'
+    for number in (1, 2):
+        spark.createDataFrame([(f"f{number}", day, 1, body % number)], schemas.LANDED_LINES).write.mode("append").parquet(f"{scratch}/land")
+        mart = category_revenue.stream_category_revenue(spark, f"{scratch}/land", lake, f"{scratch}/ckpt", orders, products)
+        assert {r["month"]: r["gross_revenue"] for r in mart.collect()} == {1: 15.0 if number == 1 else 10.0}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
