@@ -107,9 +107,12 @@ class Lakehouse:
         return path
 
     def point(self, name: str, path: str, comment: str | None = None,
-              properties: Mapping[str, str] | None = None,
-              column_comments: Mapping[str, str] | None = None) -> None:
-        """Make ``name`` read the files at ``path``; metadata is (re)applied."""
+              properties: Mapping[str, str] | None = None) -> None:
+        """Make ``name`` read the files at ``path``; metadata is (re)applied.
+
+        Only a change of columns replaces the catalog entry; any other write
+        repoints it, so that the table is there throughout.
+        """
         q = self.qualified(name)
         new_schema = self.spark.read.parquet(path).schema
         if self.exists(name) and self.read(name).schema == new_schema:
@@ -123,31 +126,38 @@ class Lakehouse:
         if properties:
             props = ", ".join(f"{_sql_str(k)} = {_sql_str(v)}" for k, v in properties.items())
             self.spark.sql(f"ALTER TABLE {q} SET TBLPROPERTIES ({props})")
-        for col, text in (column_comments or {}).items():
-            self.spark.sql(f"ALTER TABLE {q} ALTER COLUMN `{col}` COMMENT {_sql_str(text)}")
 
     def replace(self, df: DataFrame, name: str, cluster_cols: Sequence[str] = (),
                 comment: str | None = None, properties: Mapping[str, str] | None = None,
                 column_comments: Mapping[str, str] | None = None) -> DataFrame:
         """Replace data and schema of ``name`` with ``df``; returns the table."""
+        for col, text in (column_comments or {}).items():
+            df = df.withMetadata(col, {**df.schema[col].metadata, "comment": text})
         path = self.write_version(df, name, cluster_cols)
-        self.point(name, path, comment, properties, column_comments)
+        self.point(name, path, comment, properties)
         return self.read(name)
 
-    def upsert(self, source: DataFrame, name: str, key: str, cluster_cols: Sequence[str] = ()) -> DataFrame:
+    def upsert(self, source: DataFrame, name: str, key: str, cluster_cols: Sequence[str] = ()) -> int:
         """Merge ``source`` into ``name`` by ``key``: matched keys are replaced
         whole, new keys inserted, nothing deleted. The table is created on
-        first use. ``source`` must hold at most one row per non-NULL key.
+        first use. Returns the number of source rows; raises ValueError, and
+        writes nothing, if a key is NULL or occurs more than once.
         """
+        seen = source.groupBy(key).count().agg(
+            F.coalesce(F.sum("count"), F.lit(0)).alias("rows"), F.count_if(F.col(key).isNull()).alias("nulls"),
+            F.count_if(F.col("count") > 1).alias("repeated")).first()
+        if seen["nulls"] or seen["repeated"]:
+            raise ValueError(f"upsert into {name}: {key} is NULL or repeated in the source")
         incoming = source
         if self.exists(name):
             target = self.read(name)
-            kept = target.join(source.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+            kept = target.join(source.select(key), key, "left_anti")
             merged = kept.unionByName(incoming.select(*target.columns))
             props = self.properties(name)
         else:
             merged, props = incoming, None
-        return self.replace(merged, name, cluster_cols, properties=props)
+        self.replace(merged, name, cluster_cols, properties=props)
+        return seen["rows"]
 
     def append_new(self, df: DataFrame, name: str, keys: Sequence[str]) -> None:
         """Append rows whose ``keys`` are not yet in ``name`` (created on first use).

@@ -19,18 +19,32 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_upsert_creates_updates_inserts_and_never_deletes(spark, lake):
-    schema = "id bigint, val string"
-    lake.upsert(spark.createDataFrame([(1, "a"), (2, "b")], schema), "t", "id")
-    assert _rows(lake.read("t")) == [(1, "a"), (2, "b")]
-    lake.upsert(spark.createDataFrame([(1, "updated")], schema), "t", "id")
-    assert _rows(lake.read("t")) == [(1, "updated"), (2, "b")]
-    lake.upsert(spark.createDataFrame([(3, "c")], schema), "t", "id")
-    assert _rows(lake.read("t")) == [(1, "updated"), (2, "b"), (3, "c")]
-    batch = spark.createDataFrame([(i, str(i)) for i in range(7)], schema)
-    lake.upsert(batch, "t", "id")
-    lake.upsert(batch, "t", "id")
-    assert _rows(lake.read("t")) == [(i, str(i)) for i in range(7)]
+def test_upsert_replaces_whole_rows_and_returns_the_source_count(spark, lake):
+    schema = "sku string, stock int, note string"
+    assert lake.upsert(spark.createDataFrame([("x9", 4, "old"), ("y2", 0, None)], schema), "stock", "sku") == 2
+    change = spark.createDataFrame([("x9", None, "recount"), ("z5", 8, "new")], schema)
+    for _ in range(2):  # the same batch again changes nothing
+        assert lake.upsert(change, "stock", "sku") == 2
+        assert {r["sku"]: (r["stock"], r["note"]) for r in lake.read("stock").collect()} == {
+            "x9": (None, "recount"), "y2": (0, None), "z5": (8, "new")}
+    assert lake.upsert(change.limit(0), "stock", "sku") == 0
+
+
+@pytest.mark.parametrize("keys", [["x9", None], ["x9", "q1", "x9"]])
+def test_upsert_refuses_null_and_repeated_keys(spark, lake, keys):
+    lake.upsert(spark.createDataFrame([("x9", 1)], "sku string, stock int"), "stock", "sku")
+    with pytest.raises(ValueError, match="sku"):
+        lake.upsert(spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "sku string, stock int"), "stock", "sku")
+    assert _rows(lake.read("stock")) == [("x9", 1)]
+
+
+def test_rebuilding_a_commented_table_repoints_it(spark, lake, monkeypatch):
+    df = spark.createDataFrame([(1, 2.0)], "id bigint, total double")
+    lake.replace(df, "gold_x", column_comments={"total": "net"})
+    statements, run = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: (statements.append(text), run(self, text, *a, **k))[1])
+    lake.replace(df, "gold_x", column_comments={"total": "net"})
+    assert not [s for s in statements if s.startswith("DROP")]
 
 
 def test_replace_keeps_metadata_and_personal_tags(spark, lake):
