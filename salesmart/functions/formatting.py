@@ -29,3 +29,8 @@ def count_text(x: Column) -> Column:
 def percent_text(x: Column, scale: int = 1) -> Column:
     """'12.3%'."""
     return F.concat(_fixed(x, scale), F.lit("%"))
+
+
+def days_text(x: Column) -> Column:
+    """'12 days'."""
+    return F.concat(F.round(x.cast(DecimalType(38, 6)), 0).cast("long").cast("string"), F.lit(" days"))

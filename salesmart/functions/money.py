@@ -12,13 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-PRICE = DecimalType(14, 4)      # unit prices, costs, list prices
+PRICE = DecimalType(20, 6)      # unit prices, costs, list prices
 RATE = DecimalType(6, 4)        # discounts such as 0.05
 COUNT = DecimalType(12, 0)      # quantities and counts used as divisors
 CENTS = DecimalType(18, 2)      # rounded money per row
 
 
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -56,8 +55,3 @@ def ratio(numerator: Column, denominator: Column, scale: int, factor: int = 1) -
 
 def to_double(c: Column) -> Column:
     return c.cast("double")
-
-
-def dround(c: Column, scale: int) -> Column:
-    """Round a DOUBLE half away from zero through its decimal value."""
-    return to_double(round_half_up(c.cast(DecimalType(38, 10)), scale))

@@ -84,11 +84,13 @@ def _long_check(df: DataFrame, name: str, violation: Column) -> DataFrame:
 
 
 def line_total_check(items: DataFrame) -> DataFrame:
-    """Silver lines whose stored total is more than a cent off the recomputed one."""
-    recomputed = money.price("unit_price") * F.col("quantity").cast(money.COUNT) * (
-        F.lit(1) - money.rate("discount"))
-    diff = F.abs(F.col("line_total").cast(money.CENTS) - recomputed)
-    return _long_check(items, "line_total", _violation(diff <= F.lit(0.01).cast("decimal(3,2)")))
+    """Silver lines whose stored total is more than a cent off the recomputed one.
+
+    Recomputed in plain doubles, apart from the decimals that made the total,
+    so that an error in those shows.
+    """
+    diff = F.abs(F.col("line_total") - F.col("unit_price") * F.col("quantity") * (1 - F.col("discount")))
+    return _long_check(items, "line_total", _violation(F.round(diff, 6) <= 0.01))
 
 
 def price_band_check(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -21,16 +21,16 @@ CUSTOMER_SCHEMA = ("customer_id bigint, full_name string, email string, city str
                    "signup_date date, segment string, age bigint")
 
 
-def _customer(cid=1, email="a@b.com", age=30):
+def _customer(cid=1, email="lee@example.org", age=30):
     return (cid, "Ann Lee", email, "Reno", "NV", dt.date(2021, 1, 1), "New", age)
 
 
 def test_customer_rule_boundaries(spark):
-    accepted = [_customer(), _customer(email="user@domain.co.uk"), _customer(age=18), _customer(age=50),
+    accepted = [_customer(), _customer(email="@"), _customer(age=18), _customer(age=64),
                 _customer(age=100)]
     assert _reasons(spark, silver.CUSTOMERS, accepted, CUSTOMER_SCHEMA) == [None] * 5
-    rejected = [_customer(cid=None), _customer(email="notanemail"), _customer(email=None), _customer(age=17),
-                _customer(age=101), _customer(age=0), _customer(age=-5), _customer(age=200), _customer(age=None)]
+    rejected = [_customer(cid=None), _customer(email="lee.example.org"), _customer(email=None), _customer(age=17),
+                _customer(age=101), _customer(age=0), _customer(age=-40), _customer(age=1900), _customer(age=None)]
     assert _reasons(spark, silver.CUSTOMERS, rejected, CUSTOMER_SCHEMA) == [
         "null_key", "bad_email", "bad_email", "bad_age", "bad_age", "bad_age", "bad_age", "bad_age", "bad_age"]
 
@@ -69,9 +69,8 @@ def test_order_item_rule_boundaries(spark):
         "bad_quantity"]
 
 
-@pytest.mark.parametrize("price,qty,disc,want", [(100, 2, 0, 200), (100, 2, 0.1, 180), (100, 2, 0.2, 160),
-                                                 (50, 1, 0, 50), (33.33, 3, 0, 99.99), (2.675, 1, 0, 2.68),
-                                                 (10.01, 1, 0.05, 9.51), (0.01, 1, 0.5, 0.01)])
+@pytest.mark.parametrize("price,qty,disc,want", [(0.33333, 999, 0, 333.0), (20e9, 3, 0.25, 45e9), (7.77, 13, 0.15, 85.86),
+                                                 (2.675, 1, 0, 2.68), (12.5, 7, 1, 0), (0.03, 1, 0.5, 0.02)])
 def test_line_total_is_exact_and_rounds_half_up(spark, price, qty, disc, want):
     df = spark.createDataFrame([(float(price), qty, float(disc))], "p double, q bigint, d double")
     got = df.select(money.to_double(money.line_total("p", "q", "d"))).collect()[0][0]
@@ -84,28 +83,15 @@ def test_ratio_rounds_half_away_from_zero(spark):
     assert got == [115.0, 150.0, 3.0, -3.0, None]
 
 
-SEGMENT_CASES = {
-    "Champions": [(4, 4, 1), (5, 5, 5), (4, 5, 1), (5, 4, 3)],
-    "Loyal": [(3, 3, 1), (4, 3, 1), (3, 4, 1)],
-    "Recent": [(4, 1, 1), (5, 2, 1), (4, 2, 3)],
-    "Frequent": [(1, 4, 1), (2, 5, 3), (2, 4, 2)],
-    "Big Spenders": [(1, 1, 4), (1, 1, 5), (2, 2, 4)],
-    "At Risk": [(1, 1, 1), (2, 2, 3), (1, 2, 2)],
-    "Needs Attention": [(3, 2, 3), (2, 3, 2), (3, 1, 3)],
-}
-SEGMENT_SIZES = {"Champions": 20, "Loyal": 25, "Recent": 20, "Frequent": 20, "Big Spenders": 16, "At Risk": 12,
-                 "Needs Attention": 12}
+def _expected_segment(r: int, f: int, m: int) -> str:
+    """The segment rules in order; the first that holds decides."""
+    rules = [("Champions", r >= 4 and f >= 4), ("Loyal", r >= 3 and f >= 3), ("Recent", r >= 4), ("Frequent", f >= 4),
+             ("Big Spenders", m >= 4), ("At Risk", r <= 2 and f <= 2)]
+    return next((name for name, holds in rules if holds), "Needs Attention")
 
 
-def test_segment_rules_first_match_wins(spark):
+def test_segment_of_every_score_triple(spark):
     triples = list(itertools.product(range(1, 6), repeat=3))
     df = spark.createDataFrame(triples, "r int, f int, m int")
-    seg = {tuple(r[:3]): r[3] for r in df.select("r", "f", "m", rfm.segment(F.col("r"), F.col("f"), F.col("m")))
-           .collect()}
-    for name, cases in SEGMENT_CASES.items():
-        for case in cases:
-            assert seg[case] == name, (case, seg[case])
-    sizes = {}
-    for name in seg.values():
-        sizes[name] = sizes.get(name, 0) + 1
-    assert sizes == SEGMENT_SIZES
+    found = df.select("r", "f", "m", rfm.segment(F.col("r"), F.col("f"), F.col("m"))).collect()
+    assert {tuple(row[:3]): row[3] for row in found} == {t: _expected_segment(*t) for t in triples}
