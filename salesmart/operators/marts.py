@@ -185,8 +185,3 @@ def customer_order_summary(enriched: DataFrame) -> DataFrame:
     return per_order.groupBy("customer_id").agg(
         F.max("d").alias("last_order_date"), F.count(F.lit(1)).alias("frequency"),
         money.to_double(F.round(F.sum("revenue"), 2)).alias("monetary"))
-
-
-def revenue_total(enriched: DataFrame) -> DataFrame:
-    """One row: the exact sum of line totals (NULL for no lines)."""
-    return enriched.agg(F.sum(_cents("line_total")).cast(DecimalType(28, 2)).alias("lines_total"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from salesmart.functions import money
-from salesmart.functions.formatting import count_text, money_text, percent_text
+from salesmart.functions.formatting import count_text, days_text, money_text, percent_text
 from salesmart.functions.ranking import exact_quantiles
 from salesmart.operators.governance import mask_personal
 from salesmart.operators.marts import dimension
@@ -277,6 +277,14 @@ def format_report(m2: DataFrame) -> DataFrame:
                      percent_text(share, 1).alias("share_text"))
 
 
+def segment_report(summary: DataFrame) -> DataFrame:
+    """The segment summary as display text: counts, money and days."""
+    return summary.select("rfm_segment", count_text(F.col("customers")).alias("customers_text"),
+                          money_text(dec("avg_spend"), 2).alias("avg_spend_text"), "avg_orders",
+                          days_text(F.col("avg_recency")).alias("recency_text"),
+                          money_text(dec("total_spend"), 0).alias("total_spend_text"))
+
+
 # --- league tables ----------------------------------------------------------------------
 
 PRODUCT_MEASURES = ("gross_revenue", "gross_profit", "units_sold", "margin_pct_actual", "avg_discount_pct")

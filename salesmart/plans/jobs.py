@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.operators import generate, governance, marts, monitor, quality, reports, rfm, silver
+from salesmart.operators import buying, generate, governance, marts, monitor, quality, reports, rfm, silver
 from salesmart.plans import incremental, pipeline
 from salesmart.plans.layers import Layers
-from salesmart.sources.bronze import Bronze, table_path
+from salesmart.sources.bronze import Bronze, stream_path, table_path
 from salesmart.sources.lakehouse import Lakehouse
 from salesmart.streaming import category_revenue as revenue_stream
 from salesmart.streaming import ingest, order_upserts
@@ -161,7 +161,8 @@ def apply_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = Bronze(spark, data_dir).order_updates()
-    latest, _ = silver.latest_changes(updates, "order_id")
+    latest, tied = silver.latest_changes(updates, "order_id")
+    _lake(spark, "latest_order_changes").replace(tied, "order_update_ambiguous_keys")
     return latest.select(*schemas.ORDER_UPDATES.fieldNames())
 
 
@@ -169,7 +170,7 @@ def latest_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, "ingest_order_files")
-    lines = ingest.ingest_files(spark, data_dir, lake, _checkpoint(lake, "landed"), glob="landed_order_files.parquet")
+    lines = ingest.ingest_files(spark, stream_path(data_dir, "landed_order_files"), lake, _checkpoint(lake, "landed"))
     return lines.select(*ingest.landed.GOOD_COLUMNS)
 
 
@@ -487,13 +488,30 @@ def loss_making_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.loss_making_products(_layers(spark, data_dir).product_performance)
 
 
+def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.segment_report(segment_summary(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buying.cohort_retention(_layers(spark, data_dir).enriched)
+
+
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return buying.product_returns(lay.orders, lay.order_items, lay.products)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buying.products_bought_together(_layers(spark, data_dir).enriched)
+
+
 # --- streaming and incremental ---------------------------------------------------------------------
 
 def streaming_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, "streaming_order_upserts")
     order_upserts.start_from(lake, _layers(spark, data_dir).orders)
-    order_upserts.stream_order_updates(spark, data_dir, lake, _checkpoint(lake, "order_updates"),
-                                       glob="bronze_order_updates.parquet")
+    order_upserts.stream_order_updates(spark, stream_path(data_dir, "bronze_order_updates"), lake,
+                                       _checkpoint(lake, "order_updates"))
     return order_upserts.compact(lake)
 
 
@@ -503,8 +521,8 @@ def streaming_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = lake.replace(lay.orders, "silver_orders")
     products = lake.replace(lay.products, "silver_products")
     revenue_stream.start_from(lake, lay.order_items, orders, products)
-    return revenue_stream.stream_category_revenue(spark, data_dir, lake, _checkpoint(lake, "landed"), orders,
-                                                    products, glob="landed_order_files.parquet")
+    return revenue_stream.stream_category_revenue(spark, stream_path(data_dir, "landed_order_files"), lake,
+                                                  _checkpoint(lake, "landed"), orders, products)
 
 
 def late_line_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ class Layers:
                  bronze: Bronze | None = None):
         self.spark = spark
         self.bronze = bronze or Bronze(spark, data_dir)
-        self.load_ts = load_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        self.load_ts = load_ts or _dt.datetime.now(_dt.timezone.utc)
 
     @classmethod
     def from_silver(cls, spark: SparkSession, data_dir: str | None = None, **frames: DataFrame) -> Layers:

@@ -31,6 +31,7 @@ SILVER_CLUSTERING = {
     "silver_order_items": ("order_id", "product_id"),
 }
 REJECTS_TABLE = "silver_rejects"
+FACT_TABLE = "completed_order_lines"
 GATE_REPORT_TABLE = "quality_gate_report"
 
 GOLD_COMMENTS = {
@@ -85,18 +86,17 @@ def load_silver(lake: Lakehouse, bronze: DataFrame, entity: silver.Entity,
         batch = silver.with_audit(batch, "bronze", load_ts)
         if entity is silver.CUSTOMERS:
             batch = governance.tag_personal(batch)
-        table = lake.upsert(batch, entity.silver_table, entity.key, SILVER_CLUSTERING[entity.silver_table])
+        batch_rows = lake.upsert(batch, entity.silver_table, entity.key, SILVER_CLUSTERING[entity.silver_table])
         ambiguous = lake.replace(silver.ambiguous_keys(versions, entity.key), ambiguous_table(entity))
-        batch_rows = silver.resolved_rows(versions, entity).count()
     finally:
         versions.unpersist()
-    return SilverResult(table, batch_rows, ambiguous)
+    return SilverResult(lake.read(entity.silver_table), batch_rows, ambiguous)
 
 
 def silver_refresh(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None = None) -> DataFrame:
     """All five silver loads in one run, the reject quarantine, and the
     batch pass rate of each entity (written as ``silver_pass_rates``)."""
-    load_ts = load_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    load_ts = load_ts or _dt.datetime.now(_dt.timezone.utc)
     entities = list(silver.ENTITIES.values())
     results = run_concurrently({e.silver_table: (lambda e=e: load_silver(lake, bronze.table(e.bronze_table), e, load_ts))
                                 for e in entities})
@@ -125,8 +125,14 @@ def write_mart(lake: Lakehouse, name: str, df: DataFrame) -> DataFrame:
 
 
 def gold_marts(lake: Lakehouse, layers: Layers | None = None) -> DataFrame:
-    """Rebuild the four marts in full; one row per mart with its row count."""
+    """Rebuild the four marts in full; one row per mart with its row count.
+
+    Orders are joined to their lines once, and all marts are built from that
+    stored table.
+    """
     layers = layers or silver_layers(lake)
+    layers = Layers.from_silver(lake.spark, orders=layers.orders, products=layers.products, stores=layers.stores,
+                                customers=layers.customers, enriched=lake.replace(layers.enriched, FACT_TABLE))
     marts = {"gold_revenue_by_category_month": layers.revenue_by_category_month,
              "gold_store_kpis": layers.store_kpis,
              "gold_product_performance": layers.product_performance,

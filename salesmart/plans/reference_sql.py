@@ -430,6 +430,28 @@ _SEGMENT_SUMMARY = f"""SELECT rfm_segment, CAST(count(*) AS BIGINT) AS customers
   CAST({_half_up('sum(recency_days)', 'count(*)')} AS DOUBLE) AS avg_recency,
   CAST({_half_up('sum(mon_c)', '100')} AS DOUBLE) AS total_spend FROM m5 GROUP BY rfm_segment"""
 SEGMENT_SUMMARY = _with(_SEGMENT_SUMMARY)
+COHORT_RETENTION = _with("""SELECT cohort_month, months_since, size AS cohort_size, CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers,
+  count(DISTINCT customer_id) * 100.0 / size AS retention_pct, CAST(sum(lt_c) AS DOUBLE) / 100 AS revenue
+FROM (SELECT e.customer_id, e.lt_c, f.cohort_month, CAST(datediff('month', f.cohort_month, e.order_date) AS INTEGER) AS months_since,
+        (SELECT count(*) FROM (SELECT date_trunc('month', min(order_date)) AS m FROM enriched WHERE customer_id IS NOT NULL GROUP BY customer_id) c
+         WHERE c.m = f.cohort_month) AS size
+      FROM enriched e JOIN (SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month FROM enriched
+                            WHERE customer_id IS NOT NULL GROUP BY customer_id) f ON e.customer_id = f.customer_id)
+GROUP BY cohort_month, months_since, size""")
+PRODUCT_RETURNS = _with("""SELECT *, returned_units * 100.0 / nullif(completed_units + returned_units, 0) AS return_rate_pct
+FROM (SELECT p.product_id, p.name AS product_name, p.category,
+        CAST(coalesce(sum(i.quantity) FILTER (WHERE o.status = 'completed'), 0) AS BIGINT) AS completed_units,
+        CAST(coalesce(sum(i.quantity) FILTER (WHERE o.status = 'returned'), 0) AS BIGINT) AS returned_units,
+        CAST(coalesce(sum(i.quantity) FILTER (WHERE o.status = 'cancelled'), 0) AS BIGINT) AS cancelled_units,
+        CAST(coalesce(sum(i.lt_c) FILTER (WHERE o.status = 'returned'), 0) AS DOUBLE) / 100 AS returned_value
+      FROM s_items i JOIN s_orders o ON i.order_id = o.order_id JOIN s_products p ON i.product_id = p.product_id
+      GROUP BY p.product_id, p.name, p.category)""")
+PRODUCTS_BOUGHT_TOGETHER = _with("""SELECT product_a, product_b, together AS orders_together, a.n AS orders_a, b.n AS orders_b,
+  CAST(together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM enriched) / (a.n * b.n) AS lift
+FROM (SELECT x.product_id AS product_a, y.product_id AS product_b, count(DISTINCT x.order_id) AS together
+      FROM enriched x JOIN enriched y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+JOIN (SELECT product_id, count(DISTINCT order_id) AS n FROM enriched GROUP BY 1) a ON a.product_id = product_a
+JOIN (SELECT product_id, count(DISTINCT order_id) AS n FROM enriched GROUP BY 1) b ON b.product_id = product_b""")
 SEGMENT_PROFILE = _with(f"""SELECT rfm_segment, avg_spend / nullif(max(avg_spend) OVER (), 0) AS spend_idx,
   avg_orders / nullif(max(avg_orders) OVER (), 0) AS orders_idx,
   1 - avg_recency / nullif(max(avg_recency) OVER (), 0) AS recency_idx FROM ({_SEGMENT_SUMMARY})""")
@@ -608,6 +630,9 @@ BY_QUERY = {
     "margin_distribution": MARGIN_DISTRIBUTION,
     "category_profit": CATEGORY_PROFIT,
     "segment_summary": SEGMENT_SUMMARY,
+    "cohort_retention": COHORT_RETENTION,
+    "product_returns": PRODUCT_RETURNS,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "segment_profile": SEGMENT_PROFILE,
     "filter_domains": FILTER_DOMAINS,
     "format_report": FORMAT_REPORT,

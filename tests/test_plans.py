@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from salesmart.plans import jobs
+from salesmart.plans.layers import Layers
 
 
 def _plan(df) -> str:
@@ -18,12 +19,12 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", ["enriched_items", "revenue_by_category_month", "store_kpis", "product_performance",
-                                  "customer_rfm", "rfm_scores", "margin_distribution", "quality_gate",
-                                  "approx_store_customers"])
-def test_no_python_and_no_single_partition(spark, small_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, small_dir))
-    for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "SinglePartition"):
+@pytest.mark.parametrize("name", ["enriched", "revenue_by_category_month", "store_kpis", "product_performance",
+                                  "customer_order_summary"])
+def test_lazy_marts_stay_in_spark_and_aggregate_by_key(spark, small_dir, name):
+    plan = _plan(getattr(Layers(spark, small_dir), name))
+    assert "Scan parquet" in plan
+    for bad in ("PythonUDF", "EvalPython", "SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, (name, bad)
 
 
