@@ -14,16 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.texts import text_chunks
+from salesmart.llm.texts import VISIBLE, find_words, text_chunks
 
-CHUNK_BYTES = 8 << 20
-CACHED_WORDS = 1_000_000
+CHUNK_BYTES = 4 << 20
+CACHED_WORDS = 2_000_000
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
 _MARK = np.isin(_BYTES, list(b".,;:!?&$%*#|"))
@@ -58,53 +57,58 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.index: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        # words by their 64-bit hashes: sorted, and where each one's ids are
+        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_batch(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+    def _add(self, hashes: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> None:
+        place = np.arange(len(hashes)) + len(self.ends) - 1
+        known, place = np.concatenate([self.known, hashes]), np.concatenate([self.place, place])
+        order = np.argsort(known, kind="stable")
+        self.known, self.place = known[order], place[order]
         self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
+        plain = np.array([w.isalpha() for w in words], bool)
         letters = [w for w in words if w.isalpha()]
         # many words at once cost less, and a word of letters alone ends with its only closing token
         joined = self._encode_batch([" ".join(letters[i:i + 64]) for i in range(0, len(letters), 64)])
         ids = np.fromiter((i for x in joined for i in x), np.int64)
         ends = np.flatnonzero(self.closing[ids]) + 1
         if len(ends) == len(letters):
-            self._add(letters, ids, ends)
-            words = [w for w in words if not w.isalpha()]
+            self._add(hashes[plain], ids, ends)
+            words, hashes = [w for w in words if not w.isalpha()], hashes[~plain]
         each = self._encode_batch(words)
-        self._add(words, np.fromiter((i for x in each for i in x), np.int64), np.cumsum([len(x) for x in each], dtype=np.int64))
+        self._add(hashes, np.fromiter((i for x in each for i in x), np.int64), np.cumsum([len(x) for x in each], dtype=np.int64))
+
+    def _seen(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.known, hashes)
+        return np.append(self.known, np.uint64(0))[at] == hashes if len(self.known) else np.zeros(len(hashes), bool)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts data[offsets[d]:offsets[d + 1]], and where each text's begin."""
         if not ((data & 0xFE) == 0xCC).any():  # a combining accent may join a capital in another way
             data = _LOWER[data]
         data, offsets = _detach_marks(data, offsets)
-        texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        unseen = [w for w in distinct if w not in self.index]
-        if unseen and len(self.index) + len(unseen) > CACHED_WORDS:
+        words = find_words(data, offsets, VISIBLE)
+        distinct, first, codes = np.unique(words.hashes, return_index=True, return_inverse=True)
+        unseen = ~self._seen(distinct)
+        if unseen.any() and len(self.known) + unseen.sum() > CACHED_WORDS:
             self._clear()
-            unseen = distinct
-        if unseen:
-            self._learn(unseen)
-        at = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))
-        begins, lengths = self.ends[at].astype(np.int32), np.diff(self.ends)[at].astype(np.int32)
-        codes = coded.indices.to_numpy()
-        lengths = lengths[codes]
+            unseen[:] = True
+        if unseen.any():
+            raw, at = data.tobytes(), first[unseen]
+            self._learn([raw[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())], distinct[unseen])
+        at = self.place[np.searchsorted(self.known, distinct)] if len(distinct) else np.zeros(0, np.int64)
+        begins, lengths = self.ends[at].astype(np.int32), (self.ends[at + 1] - self.ends[at]).astype(np.int32)[codes]
         bounds = np.zeros(len(codes) + 1, np.int32)
         np.cumsum(lengths, out=bounds[1:])
         ids = self.ids[np.arange(bounds[-1], dtype=np.int32) + np.repeat(begins[codes] - bounds[:-1], lengths)]
-        return ids, bounds[words.offsets.to_numpy()]
+        return ids, bounds[words.first]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
