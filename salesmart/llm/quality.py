@@ -136,7 +136,7 @@ def _evidence(docs: DataFrame, text: str, model: Model | None, carry: list[str]
             return [pa.array(model.log_odds(features(data, offsets, model.markers, model.marker_weights)))]
         return judge
 
-    return map_texts(docs, text, make, "evidence double", carry)
+    return map_texts(docs, text, make, "evidence double", carry, limit=1 << 20)
 
 
 def _chance(log_odds: Column) -> Column:
