@@ -107,20 +107,38 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
     """Quantiles with linear interpolation at position p * (n - 1) per group.
 
     NULL values are ignored. Returns one row per group with ``names``
-    columns (default ``q<p>``) and ``n``, the number of values.
+    columns (default ``q<p>``) and ``n``, the number of values. Equal values
+    are counted first and the counts summed up in value order, so a value
+    that most rows share is one row here.
     """
+    spark = df.sparkSession
+    checkpoint_root(spark)
     names = list(names or [f"q{p}" for p in probs])
-    base = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    rk = ranked(base, [F.col("_v").asc()], groups=groups, rank_col="_r", size_col="_n")
+    keys = [f"_g{i}" for i in range(len(groups))]
+    counted = (df.where(F.col(value).isNotNull())
+                 .groupBy(*[F.col(g).alias(k) for g, k in zip(groups, keys)], F.col(value).cast("double").alias("_v"))
+                 .agg(F.count(F.lit(1)).alias("_c")))
+    staged = (counted.repartitionByRange(default_partitions(spark), *[F.col(k).asc_nulls_first() for k in keys], "_v")
+                     .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    by_group = Window.partitionBy(*keys)
+    earlier = by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = staged.groupBy(*keys, "_part").agg(F.sum("_c").alias("_rows")).select(
+        *[F.col(k).alias(f"{k}_of") for k in keys], F.col("_part").alias("_part_of"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.sum("_rows").over(by_group).alias("_n"))
+    same = F.col("_part") == F.col("_part_of")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"{k}_of"))
+    last = F.col("_before") + F.sum("_c").over(Window.partitionBy(*keys, "_part").orderBy("_v"))
+    ranks = staged.join(parts, same).withColumn("_last", last)
     aggs = [F.max("_n").alias("n")]
     for p, name in zip(probs, names):
         pos = (F.col("_n") - 1) * F.lit(p)
-        lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
-        aggs += [F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"_{name}_lo"),
-                 F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"_{name}_hi"),
-                 F.max(pos - F.floor(pos)).alias(f"_{name}_f")]
-    picked = rk.groupBy(*groups).agg(*aggs)
-    out = [*groups, "n"]
+        for end, rank in (("lo", F.floor(pos) + 1), ("hi", F.ceil(pos) + 1)):
+            holds = (rank <= F.col("_last")) & (rank > F.col("_last") - F.col("_c"))
+            aggs.append(F.max(F.when(holds, F.col("_v"))).alias(f"_{name}_{end}"))
+        aggs.append(F.max(pos - F.floor(pos)).alias(f"_{name}_f"))
+    picked = ranks.groupBy(*keys).agg(*aggs)
+    out = [*[F.col(k).alias(g) for g, k in zip(groups, keys)], "n"]
     for name in names:
         lo, hi, fr = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
         out.append((lo + (hi - lo) * fr).alias(name))

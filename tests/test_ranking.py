@@ -37,7 +37,7 @@ def test_group_ranks_with_a_dominant_group(spark):
 def test_exact_quantiles_match_numpy_linear(spark):
     rng = np.random.default_rng(7)
     values = {"a": rng.normal(size=101).round(3), "b": rng.integers(0, 5, size=8).astype(float),
-              "c": np.array([4.2])}
+              "c": np.array([4.2]), "d": np.array([3.0] * 400 + [1.0, 9.0] * 150)}
     rows = [(g, float(v)) for g, vs in values.items() for v in vs] + [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: (r["n"], r["q1"], r["q2"], r["q3"])
