@@ -22,7 +22,7 @@ import datetime as _dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart import schemas
@@ -244,6 +244,34 @@ def apply_changes(current: DataFrame, changes: DataFrame, entity: Entity,
     return merge_by_key(current, accepted, entity.key), ambiguous
 
 
+def history(first: DataFrame, changes: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
+    """Every version of each key with the time it was valid, and the
+    ambiguous changes as (key, updated_at).
+
+    ``first`` holds the version each key starts with, valid from NULL. Of a
+    key's changes at one instant only those of the greatest batch count; if
+    these differ, the instant is skipped. Invalid changes, and changes equal
+    to the version before them, give no version. The versions of one key are
+    put in order within one task, sorted on disk if need be.
+    """
+    key, cols = entity.key, list(entity.columns)
+    others = [c for c in cols if c != key]
+    per_batch = (changes.where(F.col(key).isNotNull()).groupBy(key, "updated_at", "batch_id")
+                        .agg(F.min(F.struct(*others)).alias("_lo"), F.max(F.struct(*others)).alias("_hi")))
+    top = (per_batch.groupBy(key, "updated_at").agg(F.max(F.struct("batch_id", "_lo", "_hi")).alias("_top"))
+                    .select(key, "updated_at", "_top.*"))
+    valid = top.where(_same()).select(key, "_lo.*", F.col("updated_at").alias("valid_from")).where(entity.valid_filter())
+    rows = first.select(*cols, F.lit(None).cast("timestamp").alias("valid_from")).unionByName(valid)
+    by_time = Window.partitionBy(key).orderBy(F.col("valid_from").asc_nulls_first())
+    row = F.struct(*others)
+    versions = rows.withColumn("_before", F.lag(row).over(by_time)).where(
+        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(row))
+    dated = versions.select(*cols, F.row_number().over(by_time).alias("version"), "valid_from",
+                            F.lead("valid_from").over(by_time).alias("valid_to"))
+    return (dated.select(key, "version", *others, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")),
+            top.where(~_same()).select(key, "updated_at"))
+
+
 def dedup_latest(df: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
     """The row with the greatest ``order`` per key (NULL keys dropped).
 

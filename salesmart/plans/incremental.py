@@ -25,23 +25,25 @@ from salesmart.sources.lakehouse import Lakehouse
 AUDIT = ("_load_ts", "_source")
 
 
+def merge_change_batches(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None = None) -> None:
+    """Apply order and customer change batches to stored silver."""
+    orders, _ = silver.apply_changes(lake.read("silver_orders"), bronze.order_updates(), silver.ORDERS,
+                                     required=("order_date",), load_ts=load_ts, source="order_updates")
+    customers, _ = silver.apply_changes(lake.read("silver_customers"), bronze.customer_updates(),
+                                        silver.CUSTOMERS, load_ts=load_ts, source="customer_updates")
+    lake.replace(orders, "silver_orders", pipeline.SILVER_CLUSTERING["silver_orders"])
+    lake.replace(customers, "silver_customers", pipeline.SILVER_CLUSTERING["silver_customers"])
+
+
 def apply_change_batches(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None = None) -> DataFrame:
-    """Apply order and customer change batches to stored silver; returns the
-    changed order rows (old and new versions) as ``(order_id, old, new)``."""
-    old_orders = lake.read("silver_orders")
-    new_orders, _ = silver.apply_changes(old_orders, bronze.order_updates(), silver.ORDERS,
-                                         required=("order_date",), load_ts=load_ts, source="order_updates")
-    new_customers, _ = silver.apply_changes(lake.read("silver_customers"), bronze.customer_updates(),
-                                            silver.CUSTOMERS, load_ts=load_ts, source="customer_updates")
-    cols = list(silver.ORDERS.columns)
-    diff = pipeline.table_changes(old_orders.select(*cols), new_orders.select(*cols), "order_id")
-    changed = diff.select("order_id").join(old_orders.select(*cols), "order_id", "left").select(
-        "order_id", F.struct(*[c for c in cols if c != "order_id"]).alias("old"))
-    lake.replace(new_orders, "silver_orders", pipeline.SILVER_CLUSTERING["silver_orders"])
-    lake.replace(new_customers, "silver_customers", pipeline.SILVER_CLUSTERING["silver_customers"])
-    new_rows = lake.read("silver_orders").select("order_id", F.struct(*[c for c in cols if c != "order_id"]).alias("new"))
-    touched = changed.join(new_rows, "order_id", "left")
-    return lake.replace(touched, "silver_order_changes")
+    """Apply both change batches; returns the changed order rows (old and new
+    versions) as ``(order_id, old, new)``."""
+    before = lake.spark.read.parquet(lake.location("silver_orders"))
+    merge_change_batches(lake, bronze, load_ts)
+    row = F.struct(*[c for c in silver.ORDERS.columns if c != "order_id"])
+    both = before.select("order_id", row.alias("old")).join(
+        lake.read("silver_orders").select("order_id", row.alias("new")), "order_id", "full_outer")
+    return lake.replace(both.where(~F.col("old").eqNullSafe(F.col("new"))), "silver_order_changes")
 
 
 def _swap_rows(lake: Lakehouse, name: str, fresh: DataFrame, scope: DataFrame, keys: list[str]) -> None:

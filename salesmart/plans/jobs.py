@@ -22,6 +22,7 @@ from salesmart.plans.layers import Layers
 from salesmart.sources.bronze import Bronze, stream_path, table_path
 from salesmart.sources.lakehouse import Lakehouse
 from salesmart.streaming import category_revenue as revenue_stream
+from salesmart.streaming import customer_files as customer_stream
 from salesmart.streaming import ingest, order_upserts
 
 DEFAULT_AS_OF = _dt.date(2023, 12, 31)
@@ -159,6 +160,13 @@ def apply_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.replace(merged, "silver_customers", pipeline.SILVER_CLUSTERING["silver_customers"])
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake, bronze = _lake(spark, "customer_history"), Bronze(spark, data_dir)
+    versions, ambiguous = silver.history(_layers(spark, data_dir).customers, bronze.customer_updates(), silver.CUSTOMERS)
+    lake.replace(ambiguous, "customer_history_ambiguous_changes")
+    return lake.replace(versions, "customer_history")
+
+
 def latest_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = Bronze(spark, data_dir).order_updates()
     latest, tied = silver.latest_changes(updates, "order_id")
@@ -179,6 +187,13 @@ def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_files(lake, Bronze(spark, data_dir).landed_lines())
 
 
+def ingest_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = _lake(spark, "ingest_customer_files")
+    arriving = customer_stream.table_stream(spark, stream_path(data_dir, "landed_customer_files"))
+    taken = customer_stream.ingest_customers(arriving, lake, _checkpoint(lake, "landed_customers"))
+    return taken.select("file_name", *schemas.CUSTOMERS.fieldNames())
+
+
 # --- shared fact, calendar, marts ------------------------------------------------------------
 
 def enriched_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +267,16 @@ def publish_gold(spark: SparkSession, data_dir: str, mask: bool = True) -> DataF
     return pipeline.publish_gold(lake, _lake(spark, "serving"), gate_passed=True, mask=mask)
 
 
+def sync_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the marts, apply the change batches, rebuild, and send what changed."""
+    lake, bronze = _built_lake(spark, data_dir, "sync_gold_tables")
+    served = _lake(spark, "served")
+    pipeline.sync_gold(lake, served)
+    incremental.merge_change_batches(lake, bronze)
+    pipeline.gold_marts(lake)
+    return pipeline.sync_gold(lake, served)
+
+
 def maintain_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, "maintain_gold_tables")
     lay = _layers(spark, data_dir)

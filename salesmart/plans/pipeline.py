@@ -231,32 +231,59 @@ def cluster_table(lake: Lakehouse, name: str, range_col: str, sort_cols: Sequenc
     return lake.read(name)
 
 
-def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def table_changes(old: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
     """Insert, update and delete rows turning ``old`` into ``new``.
 
     A key in both differs if any column differs (NULL equals NULL). Inserts
     and updates carry the new row, deletes the old one; unchanged keys are
-    absent.
+    absent. Keys are unique and not NULL.
     """
-    cols = [c for c in new.columns if c != key]
-    o = old.select(key, F.struct(*cols).alias("_o"))
-    n = new.select(key, F.struct(*cols).alias("_n"))
-    joined = o.join(n, key, "full_outer")
+    cols = [c for c in new.columns if c not in keys]
+    o = old.select(*keys, F.struct(*cols).alias("_o"))
+    n = new.select(*keys, F.struct(*cols).alias("_n"))
+    joined = o.join(n, list(keys), "full_outer")
     kind = (F.when(F.col("_o").isNull(), F.lit("insert"))
              .when(F.col("_n").isNull(), F.lit("delete"))
              .when(~F.col("_o").eqNullSafe(F.col("_n")), F.lit("update")))
     changed = joined.withColumn("change_type", kind).where(F.col("change_type").isNotNull())
     row = F.when(F.col("change_type") == "delete", F.col("_o")).otherwise(F.col("_n"))
-    return changed.select(key, "change_type", row.alias("_r")).select(key, "change_type", "_r.*")
+    return changed.select(*keys, "change_type", row.alias("_r")).select(*keys, "change_type", "_r.*")
 
 
-def apply_table_changes(old: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def apply_table_changes(old: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
     """Apply :func:`table_changes` rows to ``old``."""
-    kept = old.join(changes.select(key), key, "left_anti")
+    kept = old.join(changes.select(*keys), list(keys), "left_anti").select(*old.columns)
     upserts = changes.where(F.col("change_type") != "delete").select(*old.columns)
     return kept.unionByName(upserts)
 
 
+def sync_gold(lake: Lakehouse, served: Lakehouse) -> DataFrame:
+    """Bring the served copy of each mart up to date by its changed rows.
+
+    Personal columns are masked before the comparison, so a change that the
+    mask hides is none. The change set is written first (``<mart>_changes``)
+    and the copy is rebuilt from it, so both hold the same rows. A mart not
+    served yet is copied whole. One row per mart with its counts.
+    """
+    def sync(name: str) -> tuple[str, int, int, int, int]:
+        keys, fresh = schemas.GOLD_KEYS[name], governance.mask_personal(lake.read(name))
+        if not served.exists(name):
+            served.replace(fresh.where(F.lit(False)), name)
+        copy = served.read(name)
+        changes = served.replace(table_changes(copy, fresh, *keys), f"{name}_changes")
+        n = {r["change_type"]: r["count"] for r in changes.groupBy("change_type").count().collect()}
+        inserted, updated, deleted = (n.get(kind, 0) for kind in ("insert", "update", "delete"))
+        unchanged = copy.count() - updated - deleted
+        if n:
+            served.replace(apply_table_changes(copy, changes, *keys), name)
+        return name, inserted, updated, deleted, unchanged
+
+    done = run_concurrently({name: (lambda name=name: sync(name)) for name in schemas.GOLD_KEYS})
+    return lake.spark.createDataFrame(
+        [done[name] for name in schemas.GOLD_KEYS],
+        "table_name string, inserted bigint, updated bigint, deleted bigint, unchanged bigint")
+
+
 def end_to_end_run(spark: SparkSession, bronze: Bronze, lake: Lakehouse, target: Lakehouse | None = None,
                    fail_on_gate: bool = False, load_ts: _dt.datetime | None = None) -> DataFrame:
     """Silver, gold, gate, then publishing only after a passed gate.

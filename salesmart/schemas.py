@@ -26,6 +26,7 @@ ORDER_UPDATES = _schema(*CHANGE_COLUMNS, *[(f.name, f.dataType) for f in ORDERS.
 CUSTOMER_UPDATES = _schema(*CHANGE_COLUMNS, *[(f.name, f.dataType) for f in CUSTOMERS.fields])
 LANDED_LINES = _schema(("file_name", StringType()), ("arrived_at", TimestampType()),
                        ("line_no", IntegerType()), ("body", StringType()))
+LANDED_FILES = _schema(("file_name", StringType()), ("arrived_at", TimestampType()), ("content", StringType()))
 DATES = _schema(("date_id", LongType()), ("date", DateType()), ("year", LongType()), ("quarter", LongType()),
                 ("month", LongType()), ("month_name", StringType()), ("week_of_year", LongType()),
                 ("day_of_week", LongType()), ("day_name", StringType()), ("is_weekend", BooleanType()))
@@ -39,6 +40,7 @@ BRONZE = {
     "bronze_order_updates": ORDER_UPDATES,
     "bronze_customer_updates": CUSTOMER_UPDATES,
     "landed_order_files": LANDED_LINES,
+    "landed_customer_files": LANDED_FILES,
 }
 
 # The four gold marts and the columns that lay out their files (the order a
@@ -49,5 +51,11 @@ GOLD_CLUSTERING = {
     "gold_product_performance": ("category", "product_id"),
     "gold_customer_rfm": ("rfm_segment", "customer_id"),
 }
+GOLD_KEYS = {
+    "gold_revenue_by_category_month": ("year", "month", "category"),
+    "gold_store_kpis": ("store_id",),
+    "gold_product_performance": ("product_id",),
+    "gold_customer_rfm": ("customer_id",),
+}
 # Monitoring tables live beside the marts but are never published.
 METRIC_TABLE_SUFFIXES = ("_profile_metrics", "_drift_metrics")

@@ -11,7 +11,7 @@ one line and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINE_FIELDS = ("order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount")
@@ -22,14 +22,23 @@ GOOD_COLUMNS = ("file_name", "line_no", *LINE_FIELDS)
 QUARANTINE_COLUMNS = ("file_name", "line_no", "arrived_at", "body")
 
 
+def json_object(text: Column) -> Column:
+    """The one JSON object that ``text`` consists of, else NULL.
+
+    The parser stops after the first value, so the text is read as the first
+    item of a list: anything after the object displaces the list's last item.
+    """
+    last = "end of text"
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{last}"]')))
+    alone = text.rlike(r"^\s*\{") & (F.try_variant_get(items, "$[1]", "string") == last)
+    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
+
+
 def parse_lines(landed: DataFrame) -> DataFrame:
     """Parse bodies; adds the six fields and a boolean ``_bad``."""
     parsed = landed.withColumn(
         "_j", F.from_json("body", BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}))
-    # the parser stops after the first value; as a list, whatever follows it shows
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    bad = (F.col("_j").isNull() | F.col("_j._malformed").isNotNull() | alone.isNull()
-           | F.try_variant_get(alone, "$[1]", "variant").isNotNull() | ~F.col("body").rlike(r"^\s*\{")
+    bad = (F.col("_j").isNull() | F.col("_j._malformed").isNotNull() | json_object(F.col("body")).isNull()
            | F.col("body").rlike(r'"(?:unit_price|discount)"\s*:\s*"'))
     return parsed.select(*landed.columns, *[F.col(f"_j.{f}").alias(f) for f in LINE_FIELDS],
                          F.coalesce(bad, F.lit(True)).alias("_bad"))

@@ -22,6 +22,7 @@ BODIES = [
     ('{"order_item_id": 9} {"order_item_id": 10}', False),
     ('{"order_item_id": 11} junk}', False),
     ('{"order_item_id": 12, "unit_price": "NaN"}', False),
+    ('{"order_item_id": 13}] junk', False),
 ]
 
 
