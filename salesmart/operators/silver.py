@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
 
 from salesmart import schemas
 from salesmart.functions import money
@@ -106,12 +107,16 @@ def key_versions(rows: DataFrame, key: str) -> DataFrame:
     """Per non-NULL key, its least and greatest row (``_lo``, ``_hi``).
 
     One aggregate that combines map-side; a key is resolved when both are
-    equal (all its rows identical) and ambiguous otherwise.
+    equal (all its rows identical) and ambiguous otherwise. Rows of numbers
+    and dates only are compared column by column, which Spark aggregates by
+    hashing instead of sorting; a column with some NULLs counts as differing.
     """
     others = [c for c in rows.columns if c != key]
-    return (rows.where(F.col(key).isNotNull())
-                .groupBy(key)
-                .agg(F.min(F.struct(*others)).alias("_lo"), F.max(F.struct(*others)).alias("_hi")))
+    grouped = rows.where(F.col(key).isNotNull()).groupBy(key)
+    if all(isinstance(rows.schema[c].dataType, (NumericType, DateType)) for c in others):
+        filled = [F.when(F.count(c) == F.count(F.lit(1)), F.max(c)).alias(c) for c in others]
+        return grouped.agg(F.struct(*[F.min(c).alias(c) for c in others]).alias("_lo"), F.struct(*filled).alias("_hi"))
+    return grouped.agg(F.min(F.struct(*others)).alias("_lo"), F.max(F.struct(*others)).alias("_hi"))
 
 
 def _same() -> Column:
@@ -178,19 +183,21 @@ def rejects(bronze: DataFrame, entity: Entity, ambiguous: DataFrame | None = Non
     scored = bronze.select(*entity.columns).withColumn("_reason", entity.reject_reason())
     if ambiguous is None:
         _, ambiguous = resolve_keys(scored.where(F.col("_reason").isNull()).drop("_reason"), entity.key)
-    failing = scored.where(F.col("_reason").isNotNull()).select(
-        F.col(entity.key).alias("record_key"), F.col("_reason").alias("reason"))
-    amb = (scored.where(F.col("_reason").isNull()).join(ambiguous.select(entity.key), entity.key, "left_semi")
-                 .select(F.col(entity.key).alias("record_key"), F.lit("ambiguous_key").alias("reason")))
-    return failing.unionByName(amb).select(F.lit(entity.silver_table).alias("entity"), "record_key", "reason")
-
-
-def pass_rate(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """One row: bronze rows, rows passing the rules, and their percentage."""
-    return bronze.agg(F.count(F.lit(1)).alias("bronze_rows"),
-                      F.count_if(entity.is_valid()).alias("passed")).select(
-        F.lit(entity.silver_table).alias("entity"), "bronze_rows", "passed",
-        money.to_double(money.ratio(F.col("passed"), F.col("bronze_rows"), 1, factor=100)).alias("pass_rate"))
+    marked = scored.join(ambiguous.select(entity.key, F.lit("ambiguous_key").alias("_ambiguous")), entity.key, "left")
+    return marked.select(F.lit(entity.silver_table).alias("entity"), F.col(entity.key).alias("record_key"),
+                         F.coalesce("_reason", "_ambiguous").alias("reason")).where(F.col("reason").isNotNull())
+
+
+def pass_rates(bronze_rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per entity: bronze rows, rows passing the rules, and their percentage.
+
+    ``bronze_rows`` holds (entity, bronze_rows) and ``rejected`` the rows of
+    :func:`rejects`. Rows of ambiguous keys pass the rules.
+    """
+    failed = rejected.where(F.col("reason") != "ambiguous_key").groupBy("entity").agg(F.count(F.lit(1)).alias("_failed"))
+    passed = F.col("bronze_rows") - F.coalesce(F.col("_failed"), F.lit(0))
+    return bronze_rows.join(failed, "entity", "left").select("entity", "bronze_rows", passed.alias("passed")).withColumn(
+        "pass_rate", money.to_double(money.ratio(F.col("passed"), F.col("bronze_rows"), 1, factor=100)))
 
 
 # --- change batches -----------------------------------------------------------

@@ -100,11 +100,11 @@ def silver_refresh(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None
     entities = list(silver.ENTITIES.values())
     results = run_concurrently({e.silver_table: (lambda e=e: load_silver(lake, bronze.table(e.bronze_table), e, load_ts))
                                 for e in entities})
-    rates = [silver.pass_rate(bronze.table(e.bronze_table), e) for e in entities]
     rejects = [silver.rejects(bronze.table(e.bronze_table), e, results[e.silver_table].ambiguous) for e in entities]
-    run_concurrently({"rejects": lambda: lake.replace(quality.union_all(rejects), REJECTS_TABLE),
-                      "rates": lambda: lake.replace(quality.union_all(rates), "silver_pass_rates")})
-    return lake.read("silver_pass_rates")
+    rejected = lake.replace(quality.union_all(rejects), REJECTS_TABLE)
+    rows = [bronze.table(e.bronze_table).agg(F.count(F.lit(1)).alias("bronze_rows"))
+            .select(F.lit(e.silver_table).alias("entity"), "bronze_rows") for e in entities]
+    return lake.replace(silver.pass_rates(quality.union_all(rows), rejected), "silver_pass_rates")
 
 
 def silver_layers(lake: Lakehouse) -> Layers:

@@ -50,3 +50,11 @@ def test_served_marts_follow_the_changes(spark, small_dir, scratch):
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     again = pipeline.sync_gold(lake, served).collect()
     assert all(not (r["inserted"] or r["updated"] or r["deleted"]) and r["unchanged"] for r in again)
+
+
+def test_a_key_with_a_missing_number_in_one_row_is_ambiguous(spark):
+    rows = spark.createDataFrame([(1, 5, None), (1, 5, None), (2, 5, 1.0), (2, 5, None), (3, 5, 1.0), (3, 6, 1.0),
+                                  (4, 5, 2.0), (4, 5, 2.0), (None, 1, 1.0)], "k long, a long, b double")
+    resolved, ambiguous = silver.resolve_keys(rows, "k")
+    assert sorted(tuple(r) for r in resolved.collect()) == [(1, 5, None), (4, 5, 2.0)]
+    assert sorted(r[0] for r in ambiguous.collect()) == [2, 3]
