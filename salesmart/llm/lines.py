@@ -16,12 +16,12 @@ def template(line: Column) -> Column:
     """A line's leaf in a tree of fixed depth, as a 64-bit value.
 
     Tokens are separated by single blanks. The levels are their number, the
-    leading ones, and the whole line, all with variable fields generalised. A line with no more
-    than the leading tokens ends above the leaves and has no template.
+    leading ones (all, if it has no more), and the whole line, all with variable
+    fields generalised. A blank line has no template.
     """
     plain = F.when(line.rlike("[0-9@/]"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
     tokens = F.size(F.split(plain, " "))
-    return F.when(tokens > LEADING, F.xxhash64(tokens, F.substring_index(plain, " ", LEADING), plain))
+    return F.when(plain != "", F.xxhash64(tokens, F.substring_index(plain, " ", LEADING), plain))
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 10) -> DataFrame:

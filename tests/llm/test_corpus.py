@@ -182,12 +182,18 @@ def test_recurring_lines(spark, nothing):
     docs = spark.createDataFrame([*rows, (8, None, "", 0), (9, "", "", 0), (None, rows[0][1], "", 0)], SCHEMA)
     found = {r["doc_id"]: r for r in drop_recurring_lines(docs, min_docs=3).collect()}
     assert found[0]["text"] == rows[0][1] and found[None]["text"] == rows[0][1]
-    assert [found[i]["text"] for i in range(1, 8)] == [f"Own line number {'abcdefgh'[i]} here\nAll rights\n" for i in range(1, 8)]
-    assert (found[3]["n_lines"], found[3]["n_dropped"]) == (4, 1)
+    assert [found[i]["text"] for i in range(1, 8)] == [f"Own line number {'abcdefgh'[i]} here\n" for i in range(1, 8)]
+    assert (found[3]["n_lines"], found[3]["n_dropped"]) == (4, 2)
     assert found[8]["text"] is None and found[9]["text"] == "" and len(found) == 11
     assert drop_recurring_lines(nothing).count() == 0
 
 
+def test_recurring_lines_of_one_or_two_words(spark):
+    docs = spark.createDataFrame([(i, f"{'abc'[i]}\nMenu\n \n\nRead more", "", 0) for i in range(3)], SCHEMA)
+    found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs, min_docs=3).collect()}
+    assert found == {0: "a\nMenu\n \n\nRead more", 1: "b\n \n", 2: "c\n \n"}
+
+
 def test_personal_data_matches_plain_patterns(spark, nothing):
     """Addresses and numbers made up for the test."""
     texts = ["a@b.co_x@y.org 1.2.3.4.5.6.7.8 256.1.1.1 0001.002.3.4", "x" * 50_000 + "@a.b.c", "4" * 60_000, None, "",
