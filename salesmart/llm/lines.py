@@ -10,6 +10,13 @@ from salesmart.llm.scratch import stored
 #: A token with a digit, an @ or a slash is a variable field: a date, a page number, an address.
 VARIABLE = r"[^\s]*[0-9@/][^\s]*"
 LEADING = 2
+#: White space of any script, and a search for what is not yet a single blank.
+BLANKS, UNEVEN = r"[\s\x85\p{Z}]+", r"  |[\s\x85\p{Z}&&[^ ]]"
+
+
+def evened(line: Column) -> Column:
+    """The line with one blank for every run of white space, and none at its ends."""
+    return F.trim(F.when(line.rlike(UNEVEN), F.regexp_replace(line, BLANKS, " ")).otherwise(line))
 
 
 def template(line: Column) -> Column:
@@ -40,7 +47,8 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     lines = F.split(F.col(f"`{text}`"), "\n", -1)
     found = stored(docs.where(F.col(f"`{key}`").isNotNull()).select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("print"),
                                                                           F.posexplode(lines).alias("place", "line"))
-                   .select("key", "print", "place", template(F.trim("line")).alias("template")).where("template IS NOT NULL"))
+                   .withColumn("line", evened(F.col("line")))
+                   .select("key", "print", "place", template(F.col("line")).alias("template")).where("template IS NOT NULL"))
     recurring = (found.groupBy("template").agg(F.count_distinct("print").alias("n"), F.min("key").alias("first"))
                  .where(F.col("n") >= min_docs).select("template", "first"))
     drops = (found.join(recurring, "template").where("key != first")

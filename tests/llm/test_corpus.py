@@ -194,6 +194,13 @@ def test_recurring_lines_of_one_or_two_words(spark):
     assert found == {0: "a\nMenu\n \n\nRead more", 1: "b\n \n", 2: "c\n \n"}
 
 
+def test_recurring_lines_in_other_white_space(spark):
+    lines = ["All rights reserved", "All  rights reserved ", "All\trights\treserved", "All rights reserved\r", "\u3000All\u00a0rights reserved"]
+    docs = spark.createDataFrame([(i, f"{'abcde'[i]}\n{line}\n\t\r", "", 0) for i, line in enumerate(lines)], SCHEMA)
+    found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs, min_docs=5).collect()}
+    assert found == {0: "a\nAll rights reserved\n\t\r"} | {i: f"{'abcde'[i]}\n\t\r" for i in range(1, 5)}
+
+
 def test_personal_data_matches_plain_patterns(spark, nothing):
     """Addresses and numbers made up for the test."""
     texts = ["a@b.co_x@y.org 1.2.3.4.5.6.7.8 256.1.1.1 0001.002.3.4", "x" * 50_000 + "@a.b.c", "4" * 60_000, None, "",
