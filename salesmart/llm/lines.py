@@ -10,6 +10,8 @@ from salesmart.llm.scratch import stored
 #: A token with a digit, an @ or a slash is a variable field: a date, a page number, an address.
 VARIABLE = r"[^\s]*[0-9@/][^\s]*"
 LEADING = 2
+#: The share of a line's tokens that its template fixes at least.
+ALIKE = 0.6
 #: White space of any script, and a search for what is not yet a single blank.
 BLANKS, UNEVEN = r"[\s\x85\p{Z}]+", r"  |[\s\x85\p{Z}&&[^ ]]"
 
@@ -19,16 +21,33 @@ def evened(line: Column) -> Column:
     return F.trim(F.when(line.rlike(UNEVEN), F.regexp_replace(line, BLANKS, " ")).otherwise(line))
 
 
-def template(line: Column) -> Column:
-    """A line's leaf in a tree of fixed depth, as a 64-bit value.
+def masked(line: Column) -> Column:
+    """The line with its variable fields generalised."""
+    return F.when(line.rlike("[0-9@/]"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
 
-    Tokens are separated by single blanks. The levels are their number, the
-    leading ones (all, if it has no more), and the whole line, all with variable
-    fields generalised. A blank line has no template.
+
+def leaf(line: Column) -> Column:
+    """Where a line ends in a tree of fixed depth: its number of tokens and the leading ones."""
+    return F.xxhash64(F.size(F.split(line, " ")), F.substring_index(line, " ", LEADING))
+
+
+def templates(lines: DataFrame, found: DataFrame, min_docs: int) -> DataFrame:
+    """The template of each wording in the leaves that ``min_docs`` documents share.
+
+    Within a leaf, documents are counted for each token at each position. What
+    a template fixes stands in all its lines, what varies only in some, so the
+    commonest tokens of a line, ALIKE of them and ties, are its template.
     """
-    plain = F.when(line.rlike("[0-9@/]"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
-    tokens = F.size(F.split(plain, " "))
-    return F.when(plain != "", F.xxhash64(tokens, F.substring_index(plain, " ", LEADING), plain))
+    shared = stored(found.groupBy("leaf").agg(F.count_distinct("print").alias("n")).where(F.col("n") >= min_docs).select("leaf"))
+    wordings = stored(lines.join(shared, "leaf").groupBy("leaf", "line").agg(F.count_distinct("print").alias("n")))
+    tokens = wordings.select("leaf", "n", F.xxhash64("line").alias("wording"), F.posexplode(F.split("line", " ")).alias("at", "token"))
+    counts = stored(tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("common")))
+    counted = (tokens.join(counts, ["leaf", "at", "token"]).groupBy("leaf", "wording")
+               .agg(F.sort_array(F.collect_list(F.struct("at", "token", "common"))).alias("tokens")))
+    least = F.element_at(F.sort_array("tokens.common", asc=False), F.ceil(F.size("tokens") * ALIKE).cast("int"))
+    fixed = F.filter("tokens", lambda t: t["common"] >= F.col("least"))
+    return (counted.withColumn("least", least).withColumn("fixed", fixed)
+            .select("wording", F.xxhash64("leaf", "fixed.at", "fixed.token").alias("template")))
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = 10) -> DataFrame:
@@ -36,7 +55,7 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     Copies of one text count as one document: they are no boilerplate, and
     de-duplication deals with them. The document with the smallest key keeps
-    its line, so nothing vanishes from the corpus. Returns the docs with the text less the dropped lines,
+    its line, so one wording of each template stays in the corpus. Returns the docs with the text less the dropped lines,
     n_lines and n_dropped (columns of those names are replaced).
 
     Every row stays, also one whose lines all go, as an empty text. A null
@@ -45,10 +64,12 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     are left as they are. An empty table gives no rows.
     """
     lines = F.split(F.col(f"`{text}`"), "\n", -1)
-    found = stored(docs.where(F.col(f"`{key}`").isNotNull()).select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("print"),
-                                                                          F.posexplode(lines).alias("place", "line"))
-                   .withColumn("line", evened(F.col("line")))
-                   .select("key", "print", "place", template(F.col("line")).alias("template")).where("template IS NOT NULL"))
+    spread = (docs.where(F.col(f"`{key}`").isNotNull())
+              .select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("print"), F.posexplode(lines).alias("place", "line"))
+              .where(F.col("line").rlike(r"[^\s\x85\p{Z}]")).withColumn("line", evened(F.col("line"))).withColumn("line", masked(F.col("line")))
+              .withColumn("leaf", leaf(F.col("line"))))
+    placed = stored(spread.select("key", "print", "place", "leaf", F.xxhash64("line").alias("wording")))
+    found = placed.join(stored(templates(spread.select("print", "leaf", "line"), placed, min_docs)), "wording")
     recurring = (found.groupBy("template").agg(F.count_distinct("print").alias("n"), F.min("key").alias("first"))
                  .where(F.col("n") >= min_docs).select("template", "first"))
     drops = (found.join(recurring, "template").where("key != first")

@@ -182,8 +182,8 @@ def test_recurring_lines(spark, nothing):
     docs = spark.createDataFrame([*rows, (8, None, "", 0), (9, "", "", 0), (None, rows[0][1], "", 0)], SCHEMA)
     found = {r["doc_id"]: r for r in drop_recurring_lines(docs, min_docs=3).collect()}
     assert found[0]["text"] == rows[0][1] and found[None]["text"] == rows[0][1]
-    assert [found[i]["text"] for i in range(1, 8)] == [f"Own line number {'abcdefgh'[i]} here\n" for i in range(1, 8)]
-    assert (found[3]["n_lines"], found[3]["n_dropped"]) == (4, 2)
+    assert [found[i]["text"] for i in range(1, 8)] == [""] * 7
+    assert (found[3]["n_lines"], found[3]["n_dropped"]) == (4, 3)
     assert found[8]["text"] is None and found[9]["text"] == "" and len(found) == 11
     assert drop_recurring_lines(nothing).count() == 0
 
@@ -201,6 +201,16 @@ def test_recurring_lines_in_other_white_space(spark):
     assert found == {0: "a\nAll rights reserved\n\t\r"} | {i: f"{'abcde'[i]}\n\t\r" for i in range(1, 5)}
 
 
+def test_recurring_lines_that_vary_in_plain_words(spark):
+    """Bylines and sentences made up for the test; the sentences share a leaf with the bylines."""
+    names = ["Anna", "Anna", "Anna", "Boris", "Clara", "Dmitri"]
+    own = ["Written by candlelight, this letter never arrived", "Written by hand and lost at sea",
+           "Nobody saw the ship leave", "Rain fell on empty streets", "A door closed", "Snow"]
+    docs = spark.createDataFrame([(i, f"{own[i]}\nWritten by {name} for the Daily News", "", 0) for i, name in enumerate(names)], SCHEMA)
+    found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs, min_docs=3).collect()}
+    assert found == {0: f"{own[0]}\nWritten by Anna for the Daily News"} | {i: own[i] for i in range(1, 6)}
+
+
 def test_personal_data_matches_plain_patterns(spark, nothing):
     """Addresses and numbers made up for the test."""
     texts = ["a@b.co_x@y.org 1.2.3.4.5.6.7.8 256.1.1.1 0001.002.3.4", "x" * 50_000 + "@a.b.c", "4" * 60_000, None, "",
