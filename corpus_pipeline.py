@@ -33,9 +33,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first.hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each class of near duplicates, that with the smallest doc_id.
+
+    Rows are told apart by a number of their own, as a doc_id may be null or repeated.
+    """
+    rows = stored(docs.withColumn("row number", F.monotonically_increasing_id()))
+    classes = near_duplicates(rows, "row number").join(rows.select("row number", "doc_id"), "row number")
+    first = (classes.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row number")).alias("first"))
+             .select("first.row number"))
+    return rows.join(first.hint("merge"), "row number", "left_semi").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

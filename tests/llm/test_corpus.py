@@ -13,6 +13,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_distinct
 from salesmart.llm import chat, personal
 from salesmart.llm.decontaminate import mark_benchmark_words
 from salesmart.llm.exact import exact_copies
@@ -260,6 +261,14 @@ def test_near_duplicates(docs, texts, nothing, tile, monkeypatch):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_one_of_each_class_stays_whatever_its_id(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(20)) for word in ("red", "green", "blue"))
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, three), (4, three), (7, None), (5, "other words")]
+    docs = spark.createDataFrame([(i, text, "", 0) for i, text in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in keep_distinct(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (None, two), (4, three), (7, None), (5, "other words")], key=str)
+
+
 def test_banding_reaches_its_recall():
     for threshold in (0.5, 0.8, 0.95):
         bands, rows = banding(threshold, 0.99)
