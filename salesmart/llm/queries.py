@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from salesmart.llm.chat import format_records, read_back
 from salesmart.llm.decontaminate import mark_benchmark_words
 from salesmart.llm.exact import exact_copies
+from salesmart.llm.lexical import rank_documents
 from salesmart.llm.licenses import scan_licenses
 from salesmart.llm.lines import drop_recurring_lines
+from salesmart.llm.manifest import build_manifest, folded, row_digest
+from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near import near_duplicates
 from salesmart.llm.packing import pack
 from salesmart.llm.personal import BASE, find_personal_data
@@ -97,3 +100,29 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select("doc_id", *map(number, BASE), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+MANIFEST = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The proof of every document, tried on a copy in which half the documents lost their line breaks."""
+    docs = table(spark, folder, "documents")
+    joined = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n")))
+    changed = F.when(joined != F.col("text"), row_digest([*MANIFEST[:-1], joined]))
+    proven = build_manifest(docs.withColumn("changed", changed), MANIFEST, carry=["doc_id", "changed"])
+    siblings = F.array_join(F.transform("path", lambda beside: F.concat(beside["left"], beside["right"])), "")
+    return (proven.withColumn("folded_root", folded(F.coalesce("changed", "leaf"), "path"))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes into the mix; those labelled good are drawn more often than those labelled bad."""
+    quality = acceptable(table(spark, folder, "labels")).select("doc_id", F.when(F.col("good"), 2.0).when(~F.col("good"), 0.5).alias("weight"))
+    return mix_sources(table(spark, folder, "documents"), quality=quality)
