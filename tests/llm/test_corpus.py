@@ -179,7 +179,7 @@ def test_equal_digests_of_different_texts_are_not_merged(docs):
 
 
 def test_recurring_lines(spark, nothing):
-    rows = [(i, f"Own line number {'abcdefgh'[i]} here\nPage {i} of our site\nAll rights\n", "", 0) for i in range(8)]
+    rows = [(i, f"This is our own line number {'abcdefgh'[i]} here\nPage {i} of our site\nAll rights\n", "", 0) for i in range(8)]
     docs = spark.createDataFrame([*rows, (8, None, "", 0), (9, "", "", 0), (None, rows[0][1], "", 0)], SCHEMA)
     found = {r["doc_id"]: r for r in drop_recurring_lines(docs, min_docs=3).collect()}
     assert found[0]["text"] == rows[0][1] and found[None]["text"] == rows[0][1]
