@@ -7,6 +7,10 @@ away from zero at the end. Every mart aggregates to the order grain first
 order count is a plain count, both steps combine map-side, and a hot product,
 store or customer is reduced before any shuffle. Dimensions are joined after
 aggregation where the mart's grain allows it.
+
+The revenue, store and product marts are finished from sums that can be added
+up, so a mart can also be brought up to date by the sums of what changed: lines
+with ``sign`` -1 leave it, others join it.
 """
 
 from __future__ import annotations
@@ -97,33 +101,50 @@ def date_dimension(orders: DataFrame) -> DataFrame:
     return date_dimension_between(F.col("lo"), F.col("hi"), bounds)
 
 
-def revenue_by_category_month(enriched: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, units and net revenue per (year, month, category)."""
-    lines = enriched.select("order_id", "product_id", "order_date", "quantity", "line_total")
+def _signed(enriched: DataFrame) -> DataFrame:
+    """Lines with a ``sign``: 1 unless given, -1 for lines to be taken out of a mart again."""
+    return enriched if "sign" in enriched.columns else enriched.withColumn("sign", F.lit(1))
+
+
+def _added(name: str) -> Column:
+    return F.sum(F.col("sign") * F.col(name)).alias(name)
+
+
+def category_month_sums(enriched: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and revenue per (year, month, category), as sums that can be added up."""
+    lines = _signed(enriched).select("order_id", "product_id", "order_date", "quantity", "line_total", "sign")
     cat = dimension(products.select("product_id", "category"))
     per_order = (lines.join(cat, "product_id")
                       .groupBy(F.year("order_date").cast("long").alias("year"),
-                               F.month("order_date").cast("long").alias("month"), "category", "order_id")
+                               F.month("order_date").cast("long").alias("month"), "category", "order_id", "sign")
                       .agg(F.sum("quantity").alias("units"), sum_cents("line_total").alias("revenue")))
-    cells = per_order.groupBy("year", "month", "category").agg(
-        F.count(F.lit(1)).alias("num_orders"), F.sum("units").alias("units_sold"),
-        F.sum("revenue").alias("revenue"))
-    return cells.select(
+    return per_order.groupBy("year", "month", "category").agg(F.sum("sign").alias("orders"), _added("units"), _added("revenue"))
+
+
+def category_month_mart(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "year", "month",
         F.date_format(F.make_date("year", "month", F.lit(1)), MONTH_NAME).alias("month_name"),
-        "category", "num_orders", F.col("units_sold").cast("long").alias("units_sold"),
+        "category", F.col("orders").alias("num_orders"), F.col("units").cast("long").alias("units_sold"),
         money.to_double(F.round("revenue", 2)).alias("gross_revenue"),
-        money.to_double(money.ratio(F.col("revenue"), F.col("num_orders"), 2)).alias("avg_order_value"))
+        money.to_double(money.ratio(F.col("revenue"), F.col("orders"), 2)).alias("avg_order_value"))
 
 
-def store_kpis(enriched: DataFrame, stores: DataFrame) -> DataFrame:
-    """Orders, distinct customers, revenue and basket size per store."""
-    per_order = (enriched.groupBy("store_id", "order_id", "customer_id")
-                         .agg(sum_cents("line_total").alias("revenue")))
-    per_store = per_order.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.countDistinct("customer_id").alias("unique_customers"),
-        F.sum("revenue").alias("revenue"))
+def revenue_by_category_month(enriched: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and net revenue per (year, month, category)."""
+    return category_month_mart(category_month_sums(enriched, products))
+
+
+def store_customer_sums(enriched: DataFrame) -> DataFrame:
+    """Orders and revenue per (store, customer); a store's customers are those with an order left."""
+    per_order = (_signed(enriched).groupBy("store_id", "order_id", "customer_id", "sign")
+                 .agg(sum_cents("line_total").alias("revenue")))
+    return per_order.groupBy("store_id", "customer_id").agg(F.sum("sign").alias("orders"), _added("revenue"))
+
+
+def store_mart(sums: DataFrame, stores: DataFrame) -> DataFrame:
+    per_store = sums.groupBy("store_id").agg(
+        F.sum("orders").alias("total_orders"), F.count("customer_id").alias("unique_customers"), F.sum("revenue").alias("revenue"))
     dim = stores.select("store_id", F.col("name").alias("store_name"), "city", "state", "region")
     return per_store.join(dimension(dim), "store_id").select(
         "store_id", "store_name", "city", "state", "region", "total_orders", "unique_customers",
@@ -131,23 +152,34 @@ def store_kpis(enriched: DataFrame, stores: DataFrame) -> DataFrame:
         money.to_double(money.ratio(F.col("revenue"), F.col("total_orders"), 2)).alias("avg_basket_size"))
 
 
-def product_performance(enriched: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales, revenue, profit and mean discount per product."""
-    per_order = (enriched.groupBy("product_id", "order_id")
-                         .agg(F.sum("quantity").alias("qty"), sum_cents("line_total").alias("revenue"),
-                              F.sum(money.rate("discount")).alias("disc"), F.count(F.lit(1)).alias("lines")))
-    per_product = per_order.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("num_orders"), F.sum("qty").alias("units_sold"),
-        F.sum("revenue").alias("revenue"), F.sum("disc").alias("disc"), F.sum("lines").alias("lines"))
+def store_kpis(enriched: DataFrame, stores: DataFrame) -> DataFrame:
+    """Orders, distinct customers, revenue and basket size per store."""
+    return store_mart(store_customer_sums(enriched), stores)
+
+
+def product_sums(enriched: DataFrame) -> DataFrame:
+    """Orders, units, revenue, discounts and lines per product, as sums that can be added up."""
+    per_order = (_signed(enriched).groupBy("product_id", "order_id", "sign")
+                 .agg(F.sum("quantity").alias("units"), sum_cents("line_total").alias("revenue"),
+                      F.sum(money.rate("discount")).alias("discounts"), F.count(F.lit(1)).alias("lines")))
+    return per_order.groupBy("product_id").agg(F.sum("sign").alias("orders"), *map(_added, ("units", "revenue", "discounts", "lines")))
+
+
+def product_mart(sums: DataFrame, products: DataFrame) -> DataFrame:
     dim = products.select("product_id", F.col("name").alias("product_name"), "category", "brand",
                           F.col("price").alias("list_price"), "cost", "margin_pct")
-    profit = F.col("revenue") - money.price("cost") * F.col("units_sold").cast(money.COUNT)
-    return per_product.join(dimension(dim), "product_id").select(
+    profit = F.col("revenue") - money.price("cost") * F.col("units").cast(money.COUNT)
+    return sums.join(dimension(dim), "product_id").select(
         "product_id", "product_name", "category", "brand", "list_price", "cost", "margin_pct",
-        "num_orders", F.col("units_sold").cast("long").alias("units_sold"),
+        F.col("orders").alias("num_orders"), F.col("units").cast("long").alias("units_sold"),
         money.to_double(F.round("revenue", 2)).alias("gross_revenue"),
         money.to_double(F.round(profit, 2)).alias("gross_profit"),
-        money.to_double(money.ratio(F.col("disc"), F.col("lines"), 1, factor=100)).alias("avg_discount_pct"))
+        money.to_double(money.ratio(F.col("discounts"), F.col("lines"), 1, factor=100)).alias("avg_discount_pct"))
+
+
+def product_performance(enriched: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, revenue, profit and mean discount per product."""
+    return product_mart(product_sums(enriched), products)
 
 
 def star_mart(facts: DataFrame, dim: DataFrame, on: str, group_by: Sequence[str], id_col: str,

@@ -1,11 +1,11 @@
-"""Gold refresh after change batches, recomputing only what changed.
-
-Changed orders are found by diffing silver orders before and after the
-change batches. Their old and new calendar months bound the revenue-mart
-cells to recompute, their old and new stores the store rows, and the
-products on their lines the product rows; those rows are rebuilt from the
-new silver and swapped in, everything else is kept. RFM scores are global
-quintiles, so any change may move every buyer: that mart is rebuilt in full.
+"""Gold refresh after change batches, by the difference that they make.
+
+Beside the marts lie the sums that they are finished from. A changed order's
+lines are taken out of these sums as the order was, and put back as it is now;
+nothing else is read from the silver tables. Sums are kept in parts by a hash of
+their key, and only the parts that the difference touches are written again. RFM
+scores are global quintiles, so any change may move every buyer: that mart is
+rebuilt in full.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from salesmart.operators import marts, silver
 from salesmart.plans import pipeline
 from salesmart.plans.layers import Layers
 from salesmart.session import run_concurrently
+from salesmart.sources import parts
 from salesmart.sources.bronze import Bronze
 from salesmart.sources.lakehouse import Lakehouse
 
-AUDIT = ("_load_ts", "_source")
+SUMS = {"category_month_sums": ("year", "month", "category"), "store_customer_sums": ("store_id", "customer_id"), "product_sums": ("product_id",)}
 
 
 def merge_change_batches(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None = None) -> None:
@@ -46,46 +47,66 @@ def apply_change_batches(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime
     return lake.replace(both.where(~F.col("old").eqNullSafe(F.col("new"))), "silver_order_changes")
 
 
-def _swap_rows(lake: Lakehouse, name: str, fresh: DataFrame, scope: DataFrame, keys: list[str]) -> None:
-    mart = lake.read(name)
-    kept = mart.join(scope, keys, "left_anti")
-    pipeline.write_mart(lake, name, kept.unionByName(fresh.select(*mart.columns)))
+def order_differences(changes: DataFrame, items: DataFrame) -> DataFrame:
+    """Lines of changed orders, with sign -1 as the order was and 1 as it is now, if completed."""
+    sides = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("order")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("order")))
+    versions = (changes.select("order_id", F.inline(sides)).where("order.status = 'completed'")
+                .select("order_id", "sign", "order.customer_id", "order.store_id", "order.order_date"))
+    return items.join(versions, "order_id")
+
+
+def _sums(lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    return {"category_month_sums": marts.category_month_sums(lines, products),
+            "store_customer_sums": marts.store_customer_sums(lines), "product_sums": marts.product_sums(lines)}
+
+
+def _write_marts(lake: Lakehouse, lay: Layers) -> None:
+    """Finish the four marts from the stored sums."""
+    category_month, store_customer, product = (parts.read(lake, name) for name in SUMS)
+    fresh = {"gold_revenue_by_category_month": marts.category_month_mart(category_month),
+             "gold_store_kpis": marts.store_mart(store_customer, lay.stores),
+             "gold_product_performance": marts.product_mart(product, lay.products),
+             "gold_customer_rfm": lay.customer_rfm}
+    run_concurrently({name: (lambda name=name, df=df: pipeline.write_mart(lake, name, df)) for name, df in fresh.items()})
+
+
+def start_gold(lake: Lakehouse) -> None:
+    """Build the sums and the marts from all of silver."""
+    lay = pipeline.silver_layers(lake)
+    enriched = lake.replace(lay.enriched, pipeline.FACT_TABLE)
+    run_concurrently({name: (lambda name=name, df=df: parts.write(lake, df, name, SUMS[name]))
+                      for name, df in _sums(enriched, lay.products).items()})
+    _write_marts(lake, lay)
 
 
 def refresh_gold(lake: Lakehouse, changes: DataFrame) -> None:
-    """Recompute the gold rows touched by ``changes`` from the stored silver."""
+    """Apply the difference that ``changes`` make to the sums, and finish the marts from them.
+
+    Not to be repeated for the same changes: they would count twice.
+    """
     lay = pipeline.silver_layers(lake)
-    months = (changes.select(F.col("old.order_date").alias("d")).unionByName(changes.select(F.col("new.order_date").alias("d")))
-                     .where(F.col("d").isNotNull())
-                     .select(F.year("d").cast("long").alias("year"), F.month("d").cast("long").alias("month")).distinct())
-    stores = (changes.select(F.col("old.store_id").alias("store_id"))
-                     .unionByName(changes.select(F.col("new.store_id").alias("store_id")))
-                     .where(F.col("store_id").isNotNull()).distinct())
-    products = (lay.order_items.join(changes.select("order_id"), "order_id", "left_semi")
-                   .select("product_id").where(F.col("product_id").isNotNull()).distinct())
-
-    in_months = lay.enriched.join(months, [F.year("order_date").cast("long") == months["year"],
-                                           F.month("order_date").cast("long") == months["month"]], "left_semi")
-    in_stores = lay.enriched.join(stores, "store_id", "left_semi")
-    in_products = lay.enriched.join(products, "product_id", "left_semi")
-    m1 = marts.revenue_by_category_month(in_months, lay.products)
-    m2 = marts.store_kpis(in_stores, lay.stores)
-    m3 = marts.product_performance(in_products, lay.products)
-    m5 = lay.customer_rfm
-    run_concurrently({
-        "m1": lambda: _swap_rows(lake, "gold_revenue_by_category_month", m1, months, ["year", "month"]),
-        "m2": lambda: _swap_rows(lake, "gold_store_kpis", m2, stores, ["store_id"]),
-        "m3": lambda: _swap_rows(lake, "gold_product_performance", m3, products, ["product_id"]),
-        "m5": lambda: pipeline.write_mart(lake, "gold_customer_rfm", m5)})
+    lines = lake.replace(order_differences(changes, lay.order_items), "changed_order_lines")
+
+    def add(name: str, difference: DataFrame) -> None:
+        keys = list(SUMS[name])
+        sums = [c for c in difference.columns if c not in keys]
+
+        def merged(old: DataFrame, new: DataFrame) -> DataFrame:
+            added = old.unionByName(new).groupBy(*keys).agg(*[F.sum(c).cast(old.schema[c].dataType).alias(c) for c in sums])
+            return added.where(F.col("orders") != 0)
+
+        parts.merge(lake, difference, name, keys, merged)
+
+    run_concurrently({name: (lambda name=name, df=df: add(name, df)) for name, df in _sums(lines, lay.products).items()})
+    _write_marts(lake, lay)
 
 
 def incremental_refresh(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None = None) -> DataFrame:
-    """Build silver and gold, apply both change batches, refresh gold
-    incrementally; returns the refreshed revenue mart."""
+    """Build silver and gold, apply both change batches, refresh gold by the
+    difference; returns the refreshed revenue mart."""
     pipeline.silver_refresh(lake, bronze, load_ts)
-    pipeline.gold_marts(lake)
-    changes = apply_change_batches(lake, bronze, load_ts)
-    refresh_gold(lake, changes)
+    start_gold(lake)
+    refresh_gold(lake, apply_change_batches(lake, bronze, load_ts))
     return lake.read("gold_revenue_by_category_month")
 
 

@@ -301,10 +301,10 @@ def gold_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                           "frequency")
 
 
-def cluster_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_silver_orders(spark: SparkSession, data_dir: str, files: int = 32) -> DataFrame:
     lake = _lake(spark, "cluster_silver_orders")
     pipeline.load_silver(lake, Bronze(spark, data_dir).orders(), silver.ORDERS)
-    laid = pipeline.cluster_table(lake, "silver_orders", "order_date", ["order_date", "customer_id"])
+    laid = pipeline.cluster_table(lake, "silver_orders", ["order_date", "customer_id"], "order_id", files)
     return laid.select(*silver.ORDERS.columns)
 
 

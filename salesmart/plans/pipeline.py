@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
@@ -218,14 +218,33 @@ def maintain_tables(lake: Lakehouse, prefix: str = "gold_") -> DataFrame:
     return lake.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
-def cluster_table(lake: Lakehouse, name: str, range_col: str, sort_cols: Sequence[str]) -> DataFrame:
-    """Rewrite a table range-partitioned on ``range_col`` and sorted by
-    ``sort_cols`` inside each file, so files hold disjoint ``range_col``
-    ranges and filters on it skip files."""
+def curve_position(df: DataFrame, cols: Sequence[str], bits: int = 6) -> Column:
+    """Where a row lies on a Z-order curve through the ranks of ``cols``.
+
+    Each column is cut at 2 ** bits - 1 approximate quantiles, so busy days and
+    large customers take as much room as they have rows. A row's place in each
+    column, bit by bit in turn, gives its position. Nulls come first.
+    """
+    cuts = 2 ** bits
+    bounds = df.agg(*[F.percentile_approx(c, [k / cuts for k in range(1, cuts)], 10 * cuts).alias(c) for c in cols]).first()
+    places = [F.coalesce(sum((F.col(c) > F.lit(v)).cast("int") for v in bounds[c] or []), F.lit(0)) for c in cols]
+    position = F.lit(0)
+    for bit in reversed(range(bits)):
+        for place in places:
+            position = position * 2 + F.shiftright(place, bit).bitwiseAND(F.lit(1))
+    return position
+
+
+def cluster_table(lake: Lakehouse, name: str, cols: Sequence[str], key: str, files: int = 32) -> DataFrame:
+    """Rewrite a table in ``files`` files of about equal size, so that a filter on any one of ``cols`` skips most of them.
+
+    Rows at one position of the curve are divided by ``key``, so a value that
+    very many rows share spans several files.
+    """
     df = lake.read(name)
-    keys = [F.col(c).asc_nulls_first() for c in sort_cols]
-    laid = df.repartitionByRange(F.col(range_col).asc_nulls_first()).sortWithinPartitions(*keys)
-    path = lake._new_version(name)
+    places = df.withColumn("_place", curve_position(df, cols))
+    laid = places.repartitionByRange(files, "_place", key).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in cols]).drop("_place")
+    path = lake.new_version(name)
     laid.write.parquet(path)
     lake.point(name, path, properties=lake.properties(name))
     return lake.read(name)

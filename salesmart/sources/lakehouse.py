@@ -85,7 +85,7 @@ class Lakehouse:
         return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
     # --- writes ------------------------------------------------------------
-    def _new_version(self, name: str) -> str:
+    def new_version(self, name: str) -> str:
         return f"{self.root}/{self.namespace}/{name}/v-{uuid.uuid4().hex}"
 
     def write_version(self, df: DataFrame, name: str, cluster_cols: Sequence[str] = ()) -> str:
@@ -95,7 +95,7 @@ class Lakehouse:
         writing it, so the input is persisted (memory, spilling to disk) for
         the two passes instead of being computed twice.
         """
-        path = self._new_version(name)
+        path = self.new_version(name)
         if not cluster_cols:
             df.write.mode("errorifexists").parquet(path)
             return path
@@ -110,12 +110,17 @@ class Lakehouse:
               properties: Mapping[str, str] | None = None) -> None:
         """Make ``name`` read the files at ``path``; metadata is (re)applied.
 
-        Only a change of columns replaces the catalog entry; any other write
-        repoints it, so that the table is there throughout.
+        New columns are added to the catalog entry, behind the others, and it is
+        then repointed, so that the table is there throughout. Only columns
+        that are gone or have another type replace the entry.
         """
         q = self.qualified(name)
         new_schema = self.spark.read.parquet(path).schema
-        if self.exists(name) and self.read(name).schema == new_schema:
+        known = {f.name: f for f in self.read(name).schema} if self.exists(name) else {}
+        if known and {f.name: f for f in new_schema if f.name in known} == known:
+            added = [f"`{f.name}` {f.dataType.simpleString()} COMMENT {_sql_str(f.metadata.get('comment', ''))}" for f in new_schema if f.name not in known]
+            if added:
+                self.spark.sql(f"ALTER TABLE {q} ADD COLUMNS ({', '.join(added)})")
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION {_sql_str(path)}")
             self.spark.catalog.refreshTable(q)
         else:

@@ -7,9 +7,8 @@ whole table:
   written once.
 * ``order_change_state`` keeps, per changed order, the rows holding the
   greatest (updated_at, batch_id) seen so far (several when tied). A change
-  arriving late therefore never beats a later one that came first. Each
-  micro-batch rewrites only this table, whose size is the number of changed
-  orders, not the number of orders.
+  arriving late therefore never beats a later one that came first. It is a
+  table in parts, of which a micro-batch rewrites those that it touches.
 * :func:`silver_orders` reads the base overlaid with the state: an order
   whose latest change is unambiguous and valid takes that change, every
   other order keeps its base row, exactly as applying all batches at once
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators import silver
+from salesmart.sources import parts
 from salesmart.sources.lakehouse import Lakehouse
 
 STATE_TABLE = "order_change_state"
@@ -42,7 +42,7 @@ def start_from(lake: Lakehouse, base_orders: DataFrame) -> None:
     empty change state."""
     lake.replace(base_orders, BASE_TABLE)
     empty = lake.spark.createDataFrame([], schemas.ORDER_UPDATES).select(*STATE_COLUMNS)
-    lake.replace(empty, STATE_TABLE)
+    parts.write(lake, empty, STATE_TABLE, [silver.ORDERS.key])
 
 
 def apply_batch(lake: Lakehouse, batch: DataFrame) -> None:
@@ -50,18 +50,14 @@ def apply_batch(lake: Lakehouse, batch: DataFrame) -> None:
     key = silver.ORDERS.key
     changes = (batch.where(F.col(key).isNotNull() & F.col("order_date").isNotNull())
                     .select(*STATE_COLUMNS))
-    state = lake.read(STATE_TABLE)
-    touched = changes.select(key).distinct()
-    prior = state.join(touched, key, "left_semi")
-    top = silver.top_changes(prior.unionByName(changes), key).distinct()
-    lake.replace(state.join(touched, key, "left_anti").unionByName(top), STATE_TABLE)
+    parts.merge(lake, changes, STATE_TABLE, [key], lambda state, new: silver.top_changes(state.unionByName(new), key).distinct())
 
 
 def silver_orders(lake: Lakehouse, load_ts: _dt.datetime | None = None) -> DataFrame:
     """Silver orders as of the state: base rows overlaid with each order's
     latest change when that change is unambiguous and valid."""
     entity = silver.ORDERS
-    latest, _ = silver.resolve_keys(lake.read(STATE_TABLE), entity.key)
+    latest, _ = silver.resolve_keys(parts.read(lake, STATE_TABLE), entity.key)
     accepted = silver.with_audit(latest.where(entity.valid_filter()).select(*entity.columns), "order_updates",
                                  load_ts)
     return silver.merge_by_key(lake.read(BASE_TABLE), accepted, entity.key)

@@ -92,16 +92,31 @@ def test_table_changes_turn_old_into_new(spark):
     assert _rows(pipeline.apply_table_changes(old2, changes2, "customer_id")) == _rows(new)
 
 
-def test_clustered_rewrite_gives_disjoint_date_ranges(spark, lake, mid_dir):
+@pytest.mark.parametrize("files", [16, 21])
+def test_clustered_files_are_skipped_by_either_column(spark, lake, mid_dir, files):
     from salesmart.sources.bronze import Bronze
     pipeline.load_silver(lake, Bronze(spark, mid_dir).orders(), silver.ORDERS)
     before = _rows(lake.read("silver_orders"))
-    laid = pipeline.cluster_table(lake, "silver_orders", "order_date", ["order_date", "customer_id"])
+    laid = pipeline.cluster_table(lake, "silver_orders", ["order_date", "customer_id"], "order_id", files)
     assert _rows(laid) == before
-    ranges = (laid.withColumn("f", F.input_file_name()).groupBy("f")
-                  .agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).orderBy("lo").collect())
-    for a, b in zip(ranges, ranges[1:]):
-        assert a["hi"] is None or b["lo"] is None or a["hi"] < b["lo"]
+    kept = laid.withColumn("f", F.input_file_name()).persist()
+    sizes = [r["count"] for r in kept.groupBy("f").count().collect()]
+    assert len(sizes) == files and max(sizes) <= 2 * len(before) / files
+    for c in ("order_date", "customer_id"):
+        ranges = kept.groupBy("f").agg(F.min(c).alias("lo"), F.max(c).alias("hi"))
+        values = kept.select(F.col(c).alias("v")).where("v IS NOT NULL").distinct()
+        holding = values.join(ranges, F.col("v").between(F.col("lo"), F.col("hi"))).count() / values.count()
+        assert holding <= files / 2
+    kept.unpersist()
+
+
+def test_a_new_column_does_not_drop_the_table(spark, lake, monkeypatch):
+    lake.replace(spark.createDataFrame([(1, 2.0)], "id bigint, total double"), "gold_x")
+    statements, run = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: (statements.append(text), run(self, text, *a, **k))[1])
+    grown = lake.replace(spark.createDataFrame([("a", 3, 4.0)], "grade string, id bigint, total double"), "gold_x")
+    assert [r.asDict() for r in grown.collect()] == [{"id": 3, "total": 4.0, "grade": "a"}]
+    assert not [s for s in statements if s.startswith("DROP")]
 
 
 def test_write_bronze_parses_dates_and_replaces_schema(spark, lake):
