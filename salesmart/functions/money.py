@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 PRICE = DecimalType(20, 6)      # unit prices, costs, list prices
-RATE = DecimalType(6, 4)        # discounts such as 0.05
+RATE = DecimalType(6, 4)        # discounts such as 0.05, for their mean
+FINE_RATE = DecimalType(11, 10) # discounts as given, for line totals
 COUNT = DecimalType(12, 0)      # quantities and counts used as divisors
 CENTS = DecimalType(18, 2)      # rounded money per row
 
@@ -36,8 +37,8 @@ def round_half_up(c: Column, scale: int) -> Column:
 
 
 def line_total(unit_price: Column | str, quantity: Column | str, discount: Column | str) -> Column:
-    """round(unit_price * quantity * (1 - discount), 2), exact in decimals."""
-    raw = price(unit_price) * _col(quantity).cast(COUNT) * (F.lit(1).cast(DecimalType(1, 0)) - rate(discount))
+    """round(unit_price * quantity * (1 - discount), 2), exact in decimals for discounts of up to ten places."""
+    raw = price(unit_price) * _col(quantity).cast(COUNT) * (F.lit(1).cast(DecimalType(1, 0)) - _col(discount).cast(FINE_RATE))
     return round_half_up(raw, 2).cast(CENTS)
 
 

@@ -35,42 +35,39 @@ def test_customer_rule_boundaries(spark):
         "null_key", "bad_email", "bad_email", "bad_age", "bad_age", "bad_age", "bad_age", "bad_age", "bad_age"]
 
 
+def _changed(spark, entity, schema, good, changes):
+    """The reject reason after each change to one field of a good row."""
+    fields = [f.split()[0] for f in schema.split(", ")]
+    rows = [tuple(value if f == name else v for f, v in zip(fields, good)) for name, value in changes]
+    return _reasons(spark, entity, rows, schema)
+
+
 def test_product_rule_boundaries(spark):
     schema = "product_id bigint, name string, category string, brand string, cost double, price double"
-    rows = [(1, "n", "Sports", "b", 10.0, 25.0), (1, "n", "Sports", "b", 10.0, 10.01),
-            (None, "n", "Sports", "b", 10.0, 25.0), (1, "n", "Sports", "b", 0.0, 25.0),
-            (1, "n", "Sports", "b", -5.0, 25.0), (1, "n", "Sports", "b", 10.0, 10.0),
-            (1, "n", "Sports", "b", 10.0, 8.0), (1, "n", "Sports", "b", 10.0, None),
-            (1, "n", "Sports", "b", float("nan"), 25.0)]
-    assert _reasons(spark, silver.PRODUCTS, rows, schema) == [
-        None, None, "null_key", "bad_cost", "bad_cost", "price_not_above_cost", "price_not_above_cost",
-        "price_not_above_cost", "bad_cost"]
+    reasons = _changed(spark, silver.PRODUCTS, schema, (88, "Tent", "Sports", None, 61.3, 61.31), [
+        ("name", None), ("cost", 1e-6), ("product_id", None), ("cost", None), ("cost", -0.0), ("cost", 61.31),
+        ("price", float("nan")), ("price", 0.5), ("price", float("inf"))])
+    assert reasons == [None, None, "null_key", "bad_cost", "bad_cost"] + ["price_not_above_cost"] * 3 + [None]
 
 
 def test_order_rule_boundaries(spark):
     schema = "order_id bigint, customer_id bigint, store_id bigint, order_date date, status string, channel string"
-    d = dt.date(2024, 1, 1)
-    statuses = ["completed", "returned", "cancelled", "pending", "processing", "shipped", "", "COMPLETED",
-                " completed", None]
-    rows = [(1, 1, 1, d, s, "online") for s in statuses] + [(None, 1, 1, d, "completed", "online"),
-                                                           (1, 1, 1, None, "completed", "online")]
-    assert _reasons(spark, silver.ORDERS, rows, schema) == [None] * 3 + ["bad_status"] * 7 + ["null_key",
-                                                                                              "null_date"]
+    reasons = _changed(spark, silver.ORDERS, schema, (-3, None, None, dt.date(1999, 12, 31), "returned", None), [
+        ("channel", "fax"), ("status", "cancelled"), ("status", "completed"), ("status", "Completed"), ("status", "completed\n"),
+        ("status", "canceled"), ("status", None), ("order_date", None), ("order_id", None)])
+    assert reasons == [None] * 3 + ["bad_status"] * 4 + ["null_date", "null_key"]
 
 
 def test_order_item_rule_boundaries(spark):
     schema = "order_item_id bigint, order_id bigint, product_id bigint, quantity bigint, unit_price double, discount double"
-    ok = [(1, 1, 1, 2, 50.0, d) for d in (0.1, 0.0, 0.05, 0.15, 0.2, 1.0)]
-    bad = [(None, 1, 1, 2, 50.0, 0.1), (1, 1, 1, 0, 50.0, 0.1), (1, 1, 1, -1, 50.0, 0.1),
-           (1, 1, 1, 2, 0.0, 0.1), (1, 1, 1, 2, 50.0, -0.01), (1, 1, 1, 2, 50.0, 1.01),
-           (1, 1, 1, 2, 50.0, None), (1, 1, 1, None, 50.0, 0.1)]
-    assert _reasons(spark, silver.ORDER_ITEMS, ok + bad, schema) == [None] * 6 + [
-        "null_key", "bad_quantity", "bad_quantity", "bad_price", "bad_discount", "bad_discount", "bad_discount",
-        "bad_quantity"]
+    reasons = _changed(spark, silver.ORDER_ITEMS, schema, (70, None, None, 1, 0.001, 0.333), [
+        ("quantity", 10 ** 9), ("discount", 1.0), ("discount", 0.0), ("quantity", 0), ("quantity", None), ("unit_price", -7.5),
+        ("unit_price", float("nan")), ("discount", 1.0000001), ("discount", -1e-9), ("discount", None), ("order_item_id", None)])
+    assert reasons == [None] * 3 + ["bad_quantity"] * 2 + ["bad_price"] * 2 + ["bad_discount"] * 3 + ["null_key"]
 
 
 @pytest.mark.parametrize("price,qty,disc,want", [(0.33333, 999, 0, 333.0), (20e9, 3, 0.25, 45e9), (7.77, 13, 0.15, 85.86),
-                                                 (2.675, 1, 0, 2.68), (12.5, 7, 1, 0), (0.03, 1, 0.5, 0.02)])
+                                                 (2.675, 1, 0, 2.68), (12.5, 7, 1, 0), (0.03, 1, 0.5, 0.02), (10_000, 1, 0.12345, 8765.5)])
 def test_line_total_is_exact_and_rounds_half_up(spark, price, qty, disc, want):
     df = spark.createDataFrame([(float(price), qty, float(disc))], "p double, q bigint, d double")
     got = df.select(money.to_double(money.line_total("p", "q", "d"))).collect()[0][0]
