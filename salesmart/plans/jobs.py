@@ -23,7 +23,7 @@ from salesmart.sources.bronze import Bronze, stream_path, table_path
 from salesmart.sources.lakehouse import Lakehouse
 from salesmart.streaming import category_revenue as revenue_stream
 from salesmart.streaming import customer_files as customer_stream
-from salesmart.streaming import ingest, order_upserts
+from salesmart.streaming import delivered, ingest, order_upserts
 
 DEFAULT_AS_OF = _dt.date(2023, 12, 31)
 
@@ -194,6 +194,22 @@ def ingest_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken.select("file_name", *schemas.CUSTOMERS.fieldNames())
 
 
+def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take both landed tables into bronze tables without a schema; one row per record with its fields as text."""
+    lake = _lake(spark, "ingest_files")
+    orders = spark.readStream.schema(schemas.LANDED_LINES).parquet(stream_path(data_dir, "landed_order_files"))
+    customers = spark.readStream.schema(schemas.LANDED_FILES).parquet(stream_path(data_dir, "landed_customer_files"))
+    taken = {"landed_orders": delivered.ingest_lines(orders, lake, "landed_orders", _checkpoint(lake, "orders")),
+             "landed_customers": delivered.ingest_contents(customers, lake, "landed_customers", _checkpoint(lake, "customers"))}
+
+    def listed(name: str, table: DataFrame) -> DataFrame:
+        fields = [F.concat(F.lit(f"{c}="), F.col(f"`{c}`")) for c in table.columns if c != delivered.FILE]
+        return table.select(F.lit(name).alias("table_name"), F.col(delivered.FILE).alias("file_name"),
+                            F.array_sort(F.array_compact(F.array(*fields))).alias("fields"))
+
+    return quality.union_all(listed(name, table) for name, table in taken.items())
+
+
 # --- shared fact, calendar, marts ------------------------------------------------------------
 
 def enriched_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,72 +11,27 @@ is quarantined as one record. No business rules apply here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from salesmart import schemas
+from salesmart.sources import delivered
 from salesmart.sources.landed import json_object
 
 RECORD_KEY = ("file_name", "record_no")
 GOOD_COLUMNS = (*RECORD_KEY, *schemas.CUSTOMERS.fieldNames())
 QUARANTINE_COLUMNS = (*RECORD_KEY, "arrived_at", "record")
 
-# Code points that Unicode reserves for a program's own use; they stand for
-# the commas and line ends outside quotes.
-FIELD_END, RECORD_END = "\ufdd0", "\ufdd1"
-
-
-def _lines(text: Column) -> Column:
-    return F.replace(text, F.lit("\r\n"), F.lit("\n"))
-
-
-def _csv_records(content: Column) -> Column:
-    """Records of a CSV text. Every second piece between quotes is quoted text,
-    where commas and line breaks are kept."""
-    pieces = F.transform(F.split(content, '"'), lambda piece, i: F.when(
-        i % 2 == 0, F.translate(_lines(piece), ",\n", FIELD_END + RECORD_END)).otherwise(piece))
-    return F.filter(F.split(F.array_join(pieces, '"'), RECORD_END), lambda record: record != "")
-
-
-def _quoted(field: Column) -> Column:
-    return field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-
-
-def _inner(field: Column) -> Column:
-    return F.substring(field, F.lit(2), F.length(field) - 2)
-
-
-def _unquoted(field: Column) -> Column:
-    return F.when(_quoted(field), F.replace(_inner(field), F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _well_quoted(field: Column) -> Column:
-    rest = F.when(_quoted(field), F.replace(_inner(field), F.lit('""'), F.lit(""))).otherwise(field)
-    return ~rest.contains('"')
-
 
 def _csv_texts(files: DataFrame) -> DataFrame:
-    records = files.select("file_name", "arrived_at", _csv_records(F.col("content")).alias("_records"))
-    rows = records.select(
-        "file_name", "arrived_at",
-        F.transform(F.split(F.get("_records", F.lit(0)), FIELD_END), _unquoted).alias("_header"),
-        F.posexplode(F.slice("_records", F.lit(2), F.size("_records"))).alias("record_no", "_record"))
-    rows = rows.withColumn("_fields", F.split("_record", FIELD_END))
-
-    def text(name: str) -> Column:
-        at = F.array_position("_header", name).cast("int") - 1
-        return F.nullif(_unquoted(F.get("_fields", at)), F.lit(""))
-
-    return rows.select(
-        *RECORD_KEY, "arrived_at", F.translate("_record", FIELD_END, ",").alias("record"),
-        ((F.size("_fields") == F.size("_header")) & F.forall("_fields", _well_quoted)).alias("_ok"),
-        *[text(f.name).alias(f.name) for f in schemas.CUSTOMERS.fields])
+    records = delivered.from_contents(files)
+    return records.select(*QUARANTINE_COLUMNS, (~F.col("bad")).alias("_ok"), *[F.col("fields")[f.name].alias(f.name) for f in schemas.CUSTOMERS.fields])
 
 
 def _json_texts(files: DataFrame) -> DataFrame:
     lines = files.select("file_name", "arrived_at", F.posexplode(
-        F.filter(F.split(_lines(F.col("content")), "\n"), lambda line: line != "")).alias("record_no", "record"))
+        F.filter(F.split("content", "\r?\n"), lambda line: line != "")).alias("record_no", "record"))
     rows = lines.withColumn("_object", json_object(F.col("record")))
     ok = F.col("_object").isNotNull()
     for f in schemas.CUSTOMERS.fields:

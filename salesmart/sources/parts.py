@@ -74,3 +74,22 @@ def upsert(lake: Lakehouse, source: DataFrame, name: str, keys: Sequence[str]) -
         return old.join(changed, same, "left_anti").unionByName(new.select(*old.columns))
 
     return merge(lake, source, name, keys, merged)
+
+
+def put_batch(lake: Lakehouse, df: DataFrame, name: str, batch: int) -> None:
+    """Make ``df`` the rows of one numbered batch of a table; a batch written before is replaced.
+
+    The table is created on first use. Columns that it lacks are added to it.
+    """
+    table, path = lake.qualified(name), lake.new_version(name)
+    df.write.mode("errorifexists").parquet(path)
+    if not lake.exists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        lake.spark.sql(f"CREATE TABLE {table} ({columns}, {PART} INT) USING parquet PARTITIONED BY ({PART}) LOCATION {_sql_str(lake.new_version(name))}")
+    known = {c.lower() for c in lake.read(name).columns}
+    added = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in known]
+    if added:
+        lake.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
+    lake.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({PART} = {batch}) LOCATION {_sql_str(path)}")
+    lake.spark.sql(f"ALTER TABLE {table} PARTITION ({PART} = {batch}) SET LOCATION {_sql_str(path)}")
+    lake.spark.catalog.refreshTable(table)
