@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, NumericType, StringType
@@ -67,6 +69,24 @@ def profile_table(df: DataFrame) -> DataFrame:
     return out
 
 
+def _figures(df: DataFrame, item: str, metrics: Sequence[str]) -> DataFrame:
+    """One row per item and metric, rounded to six places."""
+    named = [F.struct(F.lit(m).alias("metric"), F.round(F.col(m).cast("double"), 6).alias("value")) for m in metrics]
+    return df.select(F.col(item).alias("item"), F.inline(F.array(*named)))
+
+
+def profile_figures(df: DataFrame) -> DataFrame:
+    """The column profile as figures; columns that aren't numeric have only counts."""
+    profile, counts = profile_table(df), ("row_count", "null_count", "distinct_count")
+    numeric = F.col("column_name").isin([f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)])
+    return _figures(profile.where(numeric), "column_name", PROFILE_COLUMNS[1:]).unionByName(_figures(profile.where(~numeric), "column_name", counts))
+
+
+def drift_figures(baseline: DataFrame, current: DataFrame, col: str = "rfm_segment") -> DataFrame:
+    """The segment drift as figures; an alert is 1."""
+    return _figures(segment_drift(baseline, current, col), col, ("base_share", "cur_share", "share_change", "chi_square", "js_distance", "alert"))
+
+
 def segment_drift(baseline: DataFrame, current: DataFrame, col: str = "rfm_segment",
                   threshold: float = 0.1) -> DataFrame:
     """Shift in the share of each segment between two snapshots.

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.operators import buying, generate, governance, marts, monitor, quality, reports, rfm, silver
-from salesmart.plans import incremental, pipeline
+from salesmart.operators import buying, generate, governance, marts, monitor, quality, reach, reports, rfm, silver
+from salesmart.plans import history, incremental, pipeline
 from salesmart.plans.layers import Layers
+from salesmart.sources import parts
 from salesmart.sources.bronze import Bronze, stream_path, table_path
 from salesmart.sources.lakehouse import Lakehouse
 from salesmart.streaming import category_revenue as revenue_stream
@@ -546,6 +547,21 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return buying.products_bought_together(_layers(spark, data_dir).enriched)
 
 
+def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers per region and period, from stored summaries per store and month."""
+    lay = _layers(spark, data_dir)
+    summaries = parts.write(_lake(spark, "customer_reach"), reach.customer_summaries(lay.enriched), "store_month_customers", reach.SUMMARY_KEY)
+    return reach.customer_reach(summaries, lay.stores)
+
+
+def rfm_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.rfm_history(_lake(spark, "rfm_profile_history"), _layers(spark, data_dir))
+
+
+def expire_table_versions(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
+    return history.order_versions(_lake(spark, "expire_table_versions"), _layers(spark, data_dir), keep)
+
+
 # --- streaming and incremental ---------------------------------------------------------------------
 
 def streaming_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ def _write_files(df: DataFrame, path: str) -> None:
 
 
 def merge(lake: Lakehouse, changes: DataFrame, name: str, keys: Sequence[str],
-          merged: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
-    """Replace the parts that hold a key of ``changes``; returns their numbers.
+          merged: Callable[[DataFrame, DataFrame], DataFrame]) -> dict[int, str]:
+    """Replace the parts that hold a key of ``changes``; returns their numbers and new locations.
 
     ``merged`` takes the old rows of these parts and the changes, and gives
     the new rows.
@@ -56,17 +56,18 @@ def merge(lake: Lakehouse, changes: DataFrame, name: str, keys: Sequence[str],
     placed = changes.withColumn(PART, _part(keys, parts))
     touched = sorted(r[0] for r in placed.select(PART).distinct().collect())
     if not touched:
-        return touched
+        return {}
     old = lake.read(name).where(F.col(PART).isin(touched)).drop(PART)
     path = lake.new_version(name)
     _write_files(merged(old, changes).withColumn(PART, _part(keys, parts)), path)
-    for k in touched:
-        lake.spark.sql(f"ALTER TABLE {lake.qualified(name)} PARTITION ({PART} = {k}) SET LOCATION {_sql_str(f'{path}/{PART}={k}')}")
+    places = {k: f"{path}/{PART}={k}" for k in touched}
+    for k, place in places.items():
+        lake.spark.sql(f"ALTER TABLE {lake.qualified(name)} PARTITION ({PART} = {k}) SET LOCATION {_sql_str(place)}")
     lake.spark.catalog.refreshTable(lake.qualified(name))
-    return touched
+    return places
 
 
-def upsert(lake: Lakehouse, source: DataFrame, name: str, keys: Sequence[str]) -> list[int]:
+def upsert(lake: Lakehouse, source: DataFrame, name: str, keys: Sequence[str]) -> dict[int, str]:
     """Put the rows of ``source`` in the place of all rows that share their keys (null equals null)."""
     def merged(old: DataFrame, new: DataFrame) -> DataFrame:
         changed = new.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()

@@ -23,7 +23,7 @@ def test_an_upsert_writes_only_the_parts_it_touches(spark, scratch):
     assert len(before & _files(after)) >= len(before) - 3
     assert after.count() == 1002
     assert {r["sku"]: r["note"] for r in after.where("note IS DISTINCT FROM 'old'").collect()} == {3: "new", 5000: None, None: "no key"}
-    assert parts.upsert(lake, change.limit(0), "stock", ["sku"]) == []
+    assert parts.upsert(lake, change.limit(0), "stock", ["sku"]) == {}
 
 
 def test_a_part_may_become_empty(spark, scratch):
