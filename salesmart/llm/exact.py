@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.scratch import stored
@@ -36,23 +36,24 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     different texts share a digest, the job fails instead of merging them.
 
     Null texts equal empty and blank ones. Rows that repeat a key and its text
-    count one by one and say the same; a null key sorts first. Other columns
+    count one by one, and one of them stays; a null key sorts first. Other columns
     are not read; an empty table gives no rows.
     """
     source = docs.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    prints = stored(source.select("key", digest(without_blanks("text")).alias("digest"),
-                                  (-F.char_length("text")).alias("shortness")))
-    repeated = prints.groupBy("digest").count().where("count > 1").select("digest")
-    contents = (source.select("key", (-F.char_length("text")).alias("shortness"), without_blanks("text").alias("content"))
-                .withColumn("digest", digest(F.col("content"))).join(repeated.hint("merge"), "digest", "left_semi"))
-    salted = (contents.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(SALTS)))
-              .groupBy("digest", "salt", "content")
-              .agg(F.min(F.struct("shortness", "key")).alias("best"), F.count("*").alias("n")))
+    prints = stored(source.select("key", digest(without_blanks("text")).alias("digest"), (-F.char_length("text")).alias("shortness"),
+                                  F.monotonically_increasing_id().alias("row")))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    repeated = prints.groupBy("digest").count().where("count > 1").select("digest", salts)
+    contents = (source.select("key", (-F.char_length("text")).alias("shortness"), without_blanks("text").alias("content"),
+                              F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int").alias("salt"))
+                .withColumn("digest", digest(F.col("content"))).join(repeated.hint("merge"), ["digest", "salt"], "left_semi"))
+    salted = contents.groupBy("digest", "salt", "content").agg(F.min(F.struct("shortness", "key")).alias("best"), F.count("*").alias("n"))
     groups = salted.groupBy("digest", "content").agg(F.min("best").alias("best"), F.sum("n").alias("n"))
     winners = groups.groupBy("digest").agg(F.min("best").alias("best"), F.sum("n").alias("n"), F.count("*").alias("texts"))
     clash = F.raise_error(F.concat(F.lit("different texts share the digest "), F.col("digest").cast("string")))
     grouped = F.col("n").isNotNull()
     keep = F.when(F.col("texts") > 1, clash.cast(prints.schema["key"].dataType)).when(grouped, F.col("best.key")).otherwise(F.col("key"))
-    return (prints.join(winners, "digest", "left").withColumn("keep_id", keep)
+    first = F.row_number().over(Window.partitionBy("digest", "key").orderBy("shortness", "row")) == 1
+    return (prints.withColumn("first", first).join(winners, "digest", "left").withColumn("keep_id", keep)
             .select(F.col("key").alias(key), "keep_id", F.coalesce("n", F.lit(1)).alias("group_size"),
-                    F.col("key").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"))
+                    (F.col("first") & F.col("key").eqNullSafe(F.col("keep_id"))).alias("kept"), "digest"))

@@ -128,19 +128,24 @@ def scan_licenses(docs: DataFrame, text: str = "text", carry: list[str] | None =
                 raw = data[low:high].tobytes()
                 words = raw.translate(ALNUM_BYTES).split()
                 searched = b" %s " % b" ".join(words)
-                places, base, labels, freedom = [], set(), set(), []
+                places, base, labels, freedom, tagged = [], set(), set(), [], False
+                at = before = 0
                 for end, (phrase, length) in automaton.iter(searched.decode("latin-1")):
                     if phrase == TAG:
-                        for value in filter(None, (evaluate(m.decode("latin-1")) for m in _TAGGED.findall(raw))):
-                            freedom.append(value[0])
-                            labels |= value[1]
+                        tagged = True
                         continue
                     label = NOTICES.get(phrase) or HINTS[phrase]
                     labels.add(label)
                     freedom.append(FREEDOM[label])
                     if phrase in NOTICES:
                         base.add(label)
-                        places.append(searched.count(b" ", 0, end) - length)
+                        before += searched.count(b" ", at, end)
+                        at = end
+                        places.append(before - length)
+                for expression in set(_TAGGED.findall(raw)) if tagged else ():
+                    if value := evaluate(expression.decode("latin-1")):
+                        freedom.append(value[0])
+                        labels |= value[1]
                 rows.append((len(words), len(places), min(places, default=None), max(places, default=None),
                              ",".join(sorted(base)), ",".join(sorted(labels)), min(freedom, default=0.0)))
             kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
