@@ -9,8 +9,8 @@ from salesmart.llm.scratch import stored
 
 #: A token with a digit, an @ or a slash is a variable field: a date, a page number, an address.
 VARIABLE = r"[^\s]*[0-9@/][^\s]*"
-#: A token without letters.
-WORDLESS = r"(?:^| )[^\p{L} ]+(?: |$)"
+#: A variable field, or a token without letters.
+WORDLESS = r"[0-9@/]|(?:^|\s)[^\s\p{L}]+(?:\s|$)"
 LEADING = 2
 #: Lines of fewer tokens are only compared as a whole.
 DIVIDED = 7
@@ -32,13 +32,13 @@ def masked(line: Column) -> Column:
 
 def worded(line: Column) -> Column:
     """Whether most of the line's tokens are words, so that a template would have something to say."""
-    tokens = F.split(line, " ")
-    return ~line.rlike(WORDLESS) | (2 * F.size(F.filter(tokens, lambda t: t.rlike(r"\p{L}"))) > F.size(tokens))
+    tokens = F.filter(F.split(line, BLANKS), lambda t: t != "")
+    words = F.filter(tokens, lambda t: t.rlike(r"\p{L}") & ~t.rlike("[0-9@/]"))
+    return ~line.rlike(WORDLESS) | (2 * F.size(words) > F.size(tokens))
 
 
-def parsed(line: Column) -> list[Column]:
+def parsed(line: Column, tokens: Column) -> list[Column]:
     """Where a line ends in a tree of fixed depth (its number of tokens and the leading ones), and three pieces of the rest."""
-    tokens = F.split(line, " ")
     n, rest = F.size(tokens), F.size(tokens) - LEADING
 
     def piece(k: int) -> Column:
@@ -94,9 +94,9 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     lines, texts = F.split(F.col(f"`{text}`"), "\n", -1), F.xxhash64(F.col(f"`{text}`"))
     spread = (docs.select(F.col(f"`{key}`").alias("key"), texts.alias("print"), F.posexplode(lines).alias("place", "line"))
-              .where(F.col("line").rlike(r"[^\s\x85\p{Z}]")).withColumn("line", evened(F.col("line"))).withColumn("line", masked(F.col("line")))
-              .where(worded(F.col("line"))))
-    placed = stored(spread.select("key", "print", "place", *parsed(F.col("line"))))
+              .where(F.col("line").rlike(r"[^\s\x85\p{Z}]")).where(worded(F.col("line")))
+              .withColumn("line", evened(F.col("line"))).withColumn("line", masked(F.col("line"))).withColumn("tokens", F.split("line", " ")))
+    placed = stored(spread.select("key", "print", "place", *parsed(F.col("line"), F.col("tokens"))))
     found = placed.join(stored(templates(placed, min_docs)), WORDING)
     recurring = (found.groupBy("leaf", "template").agg(F.count_distinct("print").alias("n"), F.min(F.struct(F.isnull("key"), "key", "print")).alias("first"))
                  .where(F.col("n") >= min_docs).select("leaf", "template", F.col("first.print").alias("first")))
