@@ -38,7 +38,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     Rows are told apart by a number of their own, as a doc_id may be null or repeated.
     """
     rows = stored(docs.withColumn("row number", F.monotonically_increasing_id()))
-    classes = near_duplicates(rows, "row number").join(rows.select("row number", "doc_id"), "row number")
+    classes = near_duplicates(rows, "row number", row="row number").join(rows.select("row number", "doc_id"), "row number")
     first = (classes.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row number")).alias("first"))
              .select("first.row number"))
     return rows.join(first.hint("merge"), "row number", "left_semi").select(docs.columns)

@@ -46,17 +46,34 @@ def fingerprint(names: set[str] | list[str]) -> str:
 
 
 _MAPPINGS = {fingerprint(names): mapping for names, mapping in LAYOUTS}
+_FIELDS = {name for names, _ in LAYOUTS for name in names}
+
+
+def layout(record: dict) -> str:
+    """The fingerprint of a record by the fields that layouts use; others, such as ids, don't count."""
+    return fingerprint(paths(record) & _FIELDS)
+
+
+def plain(value: object) -> str:
+    """A field as text: nothing for null, JSON notation for numbers; half a surrogate pair becomes U+FFFD."""
+    if isinstance(value, (dict, list)):
+        raise ValueError("a nested value is no text")
+    text = value if isinstance(value, str) else "" if value is None else json.dumps(value)
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def turns(record: dict) -> list[tuple[str, str]] | None:
-    """The (role, text) turns of a record, None where its layout is unknown."""
-    mapping = _MAPPINGS.get(fingerprint(paths(record)))
+    """The (role, text) turns of a record, None where its layout is unknown or a message is no object with plain fields."""
+    mapping = _MAPPINGS.get(layout(record))
     if mapping is None:
         return None
-    if "turns" in mapping:
-        return [(role, "\n\n".join(str(record[f]) for f in fields if record[f])) for role, fields in mapping["turns"]]
-    messages = [record] if mapping["messages"] is None else record[mapping["messages"]]
-    found = [(m[mapping["role"]] or "", m[mapping["text"]] or "") for m in messages]
+    try:
+        if "turns" in mapping:
+            return [(role, "\n\n".join(filter(None, (plain(record[f]) for f in fields)))) for role, fields in mapping["turns"]]
+        messages = [record] if mapping["messages"] is None else record[mapping["messages"]]
+        found = [(plain(m.get(mapping["role"])), plain(m.get(mapping["text"]))) for m in messages]
+    except (AttributeError, ValueError):
+        return None
     return [(mapping.get("roles", {}).get(role, role), text) for role, text in found]
 
 
@@ -90,7 +107,8 @@ def format_records(records: DataFrame, key: str, record: str, order: str | None
     Returns key, ``order`` if named, layout (the fingerprint), formatted, and
     loss: the (start, length) in it of each assistant text. A record that is
     no JSON object or of no known layout keeps its row with a null formatted.
-    Null roles and texts are empty. Rows are independent of each other.
+    Fields that no layout uses are passed over. Null or missing roles and texts
+    are empty, numbers are taken as text. Rows are independent of each other.
     """
     columns = [F.col(f"`{c}`") for c in [key, *([order] if order else [])]]
     source = records.select(*columns, F.col(f"`{record}`").alias("one record"))
@@ -102,10 +120,11 @@ def format_records(records: DataFrame, key: str, record: str, order: str | None
             for line in batch.column(batch.num_columns - 1).to_pylist():
                 try:
                     value = json.loads(line or "")
-                except ValueError:
-                    value = None
-                found = turns(value) if isinstance(value, dict) else None
-                layouts.append(fingerprint(paths(value)) if isinstance(value, dict) else None)
+                    known = layout(value) if isinstance(value, dict) else None
+                except (ValueError, RecursionError):
+                    value = known = None
+                found = turns(value) if known else None
+                layouts.append(known)
                 if found is None:
                     texts.append(None)
                     losses.append(None)

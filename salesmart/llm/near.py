@@ -52,8 +52,8 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
     return hashes, np.searchsorted(at, words.first), whole
 
 
-def signatures(docs: DataFrame, key: str, text: str, n: int, bands: int, rows: int) -> DataFrame:
-    """Columns key, whole (a hash of all words) and bands: one hash per band, empty for texts without words."""
+def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
+    """Columns key, name, whole (a hash of all words) and bands: one hash per band, empty for texts without words."""
     def make():
         factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -72,8 +72,7 @@ def signatures(docs: DataFrame, key: str, text: str, n: int, bands: int, rows: i
             return [pa.array(whole.view(np.int64)), lists(keys.ravel().view(np.int64), counts)]
         return sign
 
-    return map_texts(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")), "text", make,
-                     "whole long, bands array<long>", ["key"], limit=1 << 21)
+    return map_texts(docs, "text", make, "whole long, bands array<long>", ["key", "name"], limit=1 << 21)
 
 
 def _candidates(representatives: DataFrame) -> DataFrame:
@@ -155,12 +154,13 @@ def _verify(group: dict, n: int, threshold: float) -> Iterator[tuple]:
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, threshold: float = 0.8,
-                    recall: float = 0.999) -> DataFrame:
+                    recall: float = 0.999, row: str | None = None) -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of ``threshold`` or more.
 
     Returns a row for each input row: the key, class_id (the smallest key
-    among all documents it is linked to, directly or over others) and n_links
-    (documents it is directly similar to, copies included).
+    among all documents it is linked to, directly or over others), n_links
+    (documents it is directly similar to, copies included) and class_number,
+    which differs between any two classes.
 
     Texts with the same words are one text with a number of copies, so copies
     never meet in pairs. Different texts are compared where a band of their
@@ -169,15 +169,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
 
     Words are runs of letters and digits in lower case. A text of fewer than n
     words is one n-gram; null texts and texts without words are linked to
-    nothing. Keys must be unique and not null; an empty table gives no rows.
+    nothing. Keys may be null or repeated: each row counts as a document, and
+    class_id is null where no document of a class has a key. Rows are numbered
+    and written once for this, unless the column ``row`` already numbers them.
+    An empty table gives no rows.
     """
     bands, rows = banding(threshold, recall)
-    signed = stored(signatures(docs, key, text, n, bands, rows).withColumn("check", F.xxhash64("bands")))
+    source = docs.select((F.col(f"`{row}`") if row else F.monotonically_increasing_id()).alias("key"),
+                         F.col(f"`{text}`").alias("text"), F.col(f"`{key}`").alias("name"))
+    source = source if row else stored(source)
+    signed = stored(signatures(source, n, bands, rows).withColumn("check", F.xxhash64("bands")))
     texts = signed.where(F.size("bands") > 0)
     representatives = stored(texts.groupBy("whole", "check").agg(
-        F.min("key").alias("key"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")))
+        F.min("key").alias("key"), F.min("name").alias("name"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")))
     candidates = _candidates(representatives)
-    source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     groups = ["hub", "low", "high"]
     dealt = (source.join(candidates.hint("merge"), "key").repartition(*groups).sortWithinPartitions(*groups)
              .select("key", "text", "copies", "hubs", "tile", *groups))
@@ -195,9 +200,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     found = stored(dealt.mapInArrow(run, f"key {kind}, links long, root {kind}"))
     classes = components(found.select("key", "root"))
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
-    labelled = (representatives.drop("bands").join(links, "key", "left")
-                .join(classes, F.col("key") == F.col("node"), "left")
-                .select("whole", "check", "copies", "links", F.coalesce("component", "key").alias("class_id")))
-    return (signed.where(F.size("bands") > 0).join(labelled, ["whole", "check"])
-            .select(F.col("key").alias(key), "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-            .union(signed.where(F.size("bands") == 0).select("key", "key", F.lit(0).cast("long"))))
+    labelled = stored(representatives.drop("bands").join(links, "key", "left")
+                      .join(classes, F.col("key") == F.col("node"), "left")
+                      .select("whole", "check", "copies", "links", "name", F.coalesce("component", "key").alias("class_number")))
+    named = labelled.groupBy("class_number").agg(F.min("name").alias("class_id"))
+    return (texts.select("name", "whole", "check").join(labelled.drop("name").join(named, "class_number"), ["whole", "check"])
+            .select(F.col("name").alias(key), "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "class_number")
+            .union(signed.where(F.size("bands") == 0).select("name", "name", F.lit(0).cast("long"), "key")))

@@ -106,7 +106,9 @@ def _passages(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
                                                  ["piece", "anchor", "span", "single", "first", "words"])
 
     places = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "span", "start", "n", "copies", "crowd")).alias("places"))
-    cut = docs.join(places, "key").select("text", "places").mapInArrow(
+    # rows that are equal in full share a key; one of them is enough
+    holders = docs.join(places.hint("merge"), "key").groupBy("key").agg(F.first("text").alias("text"), F.first("places").alias("places"))
+    cut = holders.select("text", "places").mapInArrow(
         run, "piece int, anchor long, span long, single boolean, first int, words string")
     return cut.withColumn("shard", F.when(F.col("piece").isNull(), F.col("anchor")).otherwise(F.xxhash64("words"))).drop("piece")
 
@@ -153,10 +155,12 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     text (kept words joined by one blank), n_words and n_removed.
 
     Every row stays; a null text is an empty one. Documents shorter than a
-    window keep all words. Keys must be unique and not null. An empty table
-    gives no rows. Very common passages are counted, never gathered.
+    window keep all words. Keys may be null or repeated: rows are told apart by
+    a 64-bit hash of key and text, and rows equal in both are copies of each
+    other. An empty table gives no rows. Very common passages are counted,
+    never gathered.
     """
-    source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    source = docs.select(F.xxhash64(f"`{key}`", f"`{text}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{key}`").alias("name"))
     every = stored(spans(source, "key", "text", window))
     inside = F.max("loops")
     common = every.groupBy("anchor").agg(((F.count("*") > 1) | inside).alias("open")).where("open").select("anchor")
@@ -165,10 +169,10 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
                     .select("anchor", "span", "place.*", "copies", "loops"))
     crowds = (groups.groupBy("anchor").agg(F.count("*").alias("crowd"), inside.alias("inside"))
               .where("crowd > 1 OR inside").select("anchor", "crowd"))
-    found = _search(_passages(source, groups.join(crowds, "anchor"), window), window)
+    found = _search(_passages(source.select("key", "text"), groups.join(crowds, "anchor"), window), window)
     repeated = groups.where("copies > 1").select("anchor", "span", F.lit(0).alias("low"), F.col("n").alias("high")).union(found)
     covered = (shared.join(repeated, ["anchor", "span"])
-               .groupBy("key").agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + window - 1).alias("high"))).alias("covered")))
+               .groupBy("key").agg(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + window - 1).alias("high"))).alias("covered")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,5 +190,5 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
                                               pa.array(removed, pa.int64())], [key, text, "n_words", "n_removed"])
 
-    kind = source.schema["key"].dataType.simpleString()
-    return source.join(covered, "key", "left").mapInArrow(keep, f"`{key}` {kind}, `{text}` string, n_words long, n_removed long")
+    kind = source.schema["name"].dataType.simpleString()
+    return source.join(covered, "key", "left").select("name", "text", "covered").mapInArrow(keep, f"`{key}` {kind}, `{text}` string, n_words long, n_removed long")
