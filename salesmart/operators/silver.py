@@ -103,8 +103,8 @@ def with_audit(df: DataFrame, source: str = "bronze", load_ts: _dt.datetime | No
     return df.withColumn("_load_ts", ts).withColumn("_source", F.lit(source))
 
 
-def key_versions(rows: DataFrame, key: str) -> DataFrame:
-    """Per non-NULL key, its least and greatest row (``_lo``, ``_hi``).
+def key_versions(rows: DataFrame, key: str, *further: Column) -> DataFrame:
+    """Per non-NULL key, its least and greatest row (``_lo``, ``_hi``), and ``further`` aggregates.
 
     One aggregate that combines map-side; a key is resolved when both are
     equal (all its rows identical) and ambiguous otherwise. Rows of numbers
@@ -115,8 +115,8 @@ def key_versions(rows: DataFrame, key: str) -> DataFrame:
     grouped = rows.where(F.col(key).isNotNull()).groupBy(key)
     if all(isinstance(rows.schema[c].dataType, (NumericType, DateType)) for c in others):
         filled = [F.when(F.count(c) == F.count(F.lit(1)), F.max(c)).alias(c) for c in others]
-        return grouped.agg(F.struct(*[F.min(c).alias(c) for c in others]).alias("_lo"), F.struct(*filled).alias("_hi"))
-    return grouped.agg(F.min(F.struct(*others)).alias("_lo"), F.max(F.struct(*others)).alias("_hi"))
+        return grouped.agg(F.struct(*[F.min(c).alias(c) for c in others]).alias("_lo"), F.struct(*filled).alias("_hi"), *further)
+    return grouped.agg(F.min(F.struct(*others)).alias("_lo"), F.max(F.struct(*others)).alias("_hi"), *further)
 
 
 def _same() -> Column:

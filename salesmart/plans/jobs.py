@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.operators import buying, generate, governance, marts, monitor, quality, reach, reports, rfm, silver
+from salesmart.operators import buying, generate, governance, marts, monitor, quality, reach, reports, revenue, rfm, silver
 from salesmart.plans import history, incremental, pipeline
 from salesmart.plans.layers import Layers
-from salesmart.sources import parts
+from salesmart.sources import parts, views
 from salesmart.sources.bronze import Bronze, stream_path, table_path
 from salesmart.sources.lakehouse import Lakehouse
 from salesmart.streaming import category_revenue as revenue_stream
@@ -331,6 +331,13 @@ def masked_customer_rfm(spark: SparkSession, data_dir: str, viewer_groups: Itera
         "customer_id", "full_name", "email", "bronze_segment", "rfm_score", "rfm_segment", "monetary")
 
 
+def masked_rfm_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RFM mart through a catalog view that masks personal columns by who is asking."""
+    lake = _lake(spark, "masked_rfm_view")
+    lake.replace(governance.tag_personal(_layers(spark, data_dir).customer_rfm), "gold_customer_rfm")
+    return views.create_masked_view(lake, "gold_customer_rfm", "customer_rfm_masked")
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str, namespace: str | None = None,
                    publish_to: str | None = None, fail_on_gate: bool = False) -> DataFrame:
     lake = Lakehouse(spark, Lakehouse.default_root(spark), namespace) if namespace else _lake(spark, "end_to_end")
@@ -547,6 +554,17 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return buying.products_bought_together(_layers(spark, data_dir).enriched)
 
 
+def revenue_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return revenue.revenue_leakage(lay.bronze.table("bronze_order_items"), lay.bronze.table("bronze_orders"), lay.orders,
+                                   lay.products, lay.stores, lay.customers)
+
+
+def revenue_drivers(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return revenue.revenue_drivers(lay.enriched, lay.products, year)
+
+
 def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers per region and period, from stored summaries per store and month."""
     lay = _layers(spark, data_dir)

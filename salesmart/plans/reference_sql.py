@@ -452,6 +452,34 @@ FROM (SELECT x.product_id AS product_a, y.product_id AS product_b, count(DISTINC
       FROM enriched x JOIN enriched y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
 JOIN (SELECT product_id, count(DISTINCT order_id) AS n FROM enriched GROUP BY 1) a ON a.product_id = product_a
 JOIN (SELECT product_id, count(DISTINCT order_id) AS n FROM enriched GROUP BY 1) b ON b.product_id = product_b""")
+REVENUE_LEAKAGE = _with(f"""SELECT table_name, reason, count(*) AS line_count,
+  CAST(sum(cents) AS DOUBLE) / 100 AS revenue
+FROM (SELECT mart.name AS table_name, CASE WHEN early IS NOT NULL THEN early
+        WHEN CASE mart.joins WHEN 'product' THEN product_id IN (SELECT product_id FROM s_products)
+             WHEN 'store' THEN store_id IN (SELECT store_id FROM s_stores)
+             ELSE customer_id IN (SELECT customer_id FROM s_customers) END THEN 'kept' ELSE 'no_match' END AS reason, cents
+      FROM (SELECT l.product_id, o.store_id, o.customer_id, CASE WHEN valid THEN {_LINE_CENTS} END AS cents,
+              CASE WHEN NOT valid THEN 'invalid_line'
+                   WHEN order_item_id NOT IN (SELECT order_item_id FROM s_items) THEN 'ambiguous_line'
+                   WHEN copy > 1 THEN 'repeated_line'
+                   WHEN l.order_id IS NULL OR l.order_id NOT IN (SELECT order_id FROM bronze_orders WHERE order_id IS NOT NULL) THEN 'unknown_order'
+                   WHEN o.order_id IS NULL THEN 'rejected_order'
+                   WHEN o.status <> 'completed' THEN 'not_completed' END AS early
+            FROM (SELECT *, order_item_id IS NOT NULL AND {ITEM_VALID} AS valid,
+                    row_number() OVER (PARTITION BY {ITEM_COLS}) AS copy FROM bronze_order_items) l
+            LEFT JOIN s_orders o ON o.order_id = l.order_id)
+      CROSS JOIN (VALUES ('gold_revenue_by_category_month', 'product'), ('gold_product_performance', 'product'),
+                         ('gold_store_kpis', 'store'), ('gold_customer_rfm', 'customer')) mart(name, joins))
+GROUP BY table_name, reason""")
+REVENUE_DRIVERS = _with("""SELECT category, CAST(coalesce(sum(r0), 0) AS DOUBLE) / 100 AS old_revenue, CAST(coalesce(sum(r1), 0) AS DOUBLE) / 100 AS new_revenue,
+  round(coalesce(sum((u1 - u0) * (r0 / u0)), 0) / 100, 2) AS volume_effect,
+  round(coalesce(sum((r1 / u1 - r0 / u0) * u1), 0) / 100, 2) AS price_effect,
+  CAST(coalesce(sum(r1) FILTER (WHERE u0 IS NULL), 0) AS DOUBLE) / 100 AS launched,
+  CAST(-coalesce(sum(r0) FILTER (WHERE u1 IS NULL), 0) AS DOUBLE) / 100 AS dropped
+FROM (SELECT product_id, sum(lt_c) FILTER (WHERE year(order_date) = 2023) AS r0, sum(lt_c) FILTER (WHERE year(order_date) = 2024) AS r1,
+        sum(quantity) FILTER (WHERE year(order_date) = 2023) AS u0, sum(quantity) FILTER (WHERE year(order_date) = 2024) AS u1
+      FROM enriched WHERE year(order_date) IN (2023, 2024) GROUP BY product_id)
+JOIN s_products USING (product_id) GROUP BY category""")
 SEGMENT_PROFILE = _with(f"""SELECT rfm_segment, avg_spend / nullif(max(avg_spend) OVER (), 0) AS spend_idx,
   avg_orders / nullif(max(avg_orders) OVER (), 0) AS orders_idx,
   1 - avg_recency / nullif(max(avg_recency) OVER (), 0) AS recency_idx FROM ({_SEGMENT_SUMMARY})""")
@@ -657,4 +685,6 @@ BY_QUERY = {
     "customer_lookup": CUSTOMER_LOOKUP,
     "top_category_last_month": TOP_CATEGORY_LAST_MONTH,
     "loss_making_products": LOSS_MAKING_PRODUCTS,
+    "revenue_leakage": REVENUE_LEAKAGE,
+    "revenue_drivers": REVENUE_DRIVERS,
 }

@@ -24,7 +24,7 @@ def test_job_matches_reference_sql_mid(spark, mid_dir, name):
 
 
 @pytest.mark.parametrize("name", ["customer_rfm", "store_kpis", "product_performance", "silver_rejects",
-                                  "margin_distribution", "revenue_pivot", "gold_changes"])
+                                  "margin_distribution", "revenue_pivot", "gold_changes", "revenue_leakage", "revenue_drivers"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root.rstrip('/')}/odd"
     assert_same(getattr(jobs, name)(spark, odd), BY_QUERY[name], duck(odd))
