@@ -24,6 +24,7 @@ from salesmart.sources.bronze import Bronze
 from salesmart.sources.lakehouse import Lakehouse
 
 SUMS = {"category_month_sums": ("year", "month", "category"), "store_customer_sums": ("store_id", "customer_id"), "product_sums": ("product_id",)}
+CHANGES = "silver_order_changes"
 
 
 def merge_change_batches(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None = None) -> None:
@@ -44,7 +45,7 @@ def apply_change_batches(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime
     row = F.struct(*[c for c in silver.ORDERS.columns if c != "order_id"])
     both = before.select("order_id", row.alias("old")).join(
         lake.read("silver_orders").select("order_id", row.alias("new")), "order_id", "full_outer")
-    return lake.replace(both.where(~F.col("old").eqNullSafe(F.col("new"))), "silver_order_changes")
+    return lake.replace(both.where(~F.col("old").eqNullSafe(F.col("new"))), CHANGES)
 
 
 def order_differences(changes: DataFrame, items: DataFrame) -> DataFrame:
@@ -79,13 +80,14 @@ def start_gold(lake: Lakehouse) -> None:
     _write_marts(lake, lay)
 
 
-def refresh_gold(lake: Lakehouse, changes: DataFrame) -> None:
-    """Apply the difference that ``changes`` make to the sums, and finish the marts from them.
+def refresh_gold(lake: Lakehouse) -> None:
+    """Apply the difference that the stored order changes make to the sums, and finish the marts from them.
 
-    Not to be repeated for the same changes: they would count twice.
+    A refresh that is run again, whole or after a failure halfway, counts no change twice.
     """
+    batch = lake.location(CHANGES).rstrip("/").rsplit("/", 1)[-1]
     lay = pipeline.silver_layers(lake)
-    lines = lake.replace(order_differences(changes, lay.order_items), "changed_order_lines")
+    lines = lake.replace(order_differences(lake.read(CHANGES), lay.order_items), "changed_order_lines")
 
     def add(name: str, difference: DataFrame) -> None:
         keys = list(SUMS[name])
@@ -95,7 +97,7 @@ def refresh_gold(lake: Lakehouse, changes: DataFrame) -> None:
             added = old.unionByName(new).groupBy(*keys).agg(*[F.sum(c).cast(old.schema[c].dataType).alias(c) for c in sums])
             return added.where(F.col("orders") != 0)
 
-        parts.merge(lake, difference, name, keys, merged)
+        parts.merge(lake, difference, name, keys, merged, batch)
 
     run_concurrently({name: (lambda name=name, df=df: add(name, df)) for name, df in _sums(lines, lay.products).items()})
     _write_marts(lake, lay)
@@ -106,7 +108,8 @@ def incremental_refresh(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime |
     difference; returns the refreshed revenue mart."""
     pipeline.silver_refresh(lake, bronze, load_ts)
     start_gold(lake)
-    refresh_gold(lake, apply_change_batches(lake, bronze, load_ts))
+    apply_change_batches(lake, bronze, load_ts)
+    refresh_gold(lake)
     return lake.read("gold_revenue_by_category_month")
 
 

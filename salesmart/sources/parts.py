@@ -41,25 +41,36 @@ def write(lake: Lakehouse, df: DataFrame, name: str, keys: Sequence[str], parts:
     return read(lake, name)
 
 
+def _location(lake: Lakehouse, name: str, part: int) -> str:
+    """Where the files of one part lie; the part's own location is listed before the table's."""
+    rows = lake.spark.sql(f"DESCRIBE TABLE EXTENDED {lake.qualified(name)} PARTITION ({PART} = {part})").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+
 def _write_files(df: DataFrame, path: str) -> None:
     df.repartition(PART).write.mode("errorifexists").partitionBy(PART).parquet(path)
 
 
 def merge(lake: Lakehouse, changes: DataFrame, name: str, keys: Sequence[str],
-          merged: Callable[[DataFrame, DataFrame], DataFrame]) -> dict[int, str]:
+          merged: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None) -> dict[int, str]:
     """Replace the parts that hold a key of ``changes``; returns their numbers and new locations.
 
     ``merged`` takes the old rows of these parts and the changes, and gives
-    the new rows.
+    the new rows. The location of a part says which ``batch`` wrote it, so a
+    batch that is repeated, whole or after a failure halfway, passes over the
+    parts that it has already changed. This holds until another batch is merged.
     """
     parts = int(lake.properties(name)["parts"])
     placed = changes.withColumn(PART, _part(keys, parts))
     touched = sorted(r[0] for r in placed.select(PART).distinct().collect())
+    path = lake.new_version(name)
+    if batch:
+        path = f"{path}-{batch}"
+        touched = [k for k in touched if not _location(lake, name, k).endswith(f"-{batch}/{PART}={k}")]
     if not touched:
         return {}
     old = lake.read(name).where(F.col(PART).isin(touched)).drop(PART)
-    path = lake.new_version(name)
-    _write_files(merged(old, changes).withColumn(PART, _part(keys, parts)), path)
+    _write_files(merged(old, placed.where(F.col(PART).isin(touched)).drop(PART)).withColumn(PART, _part(keys, parts)), path)
     places = {k: f"{path}/{PART}={k}" for k in touched}
     for k, place in places.items():
         lake.spark.sql(f"ALTER TABLE {lake.qualified(name)} PARTITION ({PART} = {k}) SET LOCATION {_sql_str(place)}")

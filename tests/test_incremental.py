@@ -1,4 +1,4 @@
-"""The incremental gold refresh equals a full rebuild of all four marts."""
+"""The incremental gold refresh, also a repeated one, equals a full rebuild of all four marts."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ def _rows(df):
 def test_incremental_refresh_equals_full_rebuild(spark, mid_dir, scratch):
     lake = Lakehouse(spark, scratch, "incr")
     incremental.incremental_refresh(lake, Bronze(spark, mid_dir))
+    incremental.refresh_gold(lake)  # repeated, it changes nothing
     full = incremental.full_rebuild(lake)
     assert _rows(lake.read("gold_revenue_by_category_month")) == _rows(full.revenue_by_category_month)
     assert _rows(lake.read("gold_store_kpis")) == _rows(full.store_kpis)

@@ -31,3 +31,16 @@ def test_a_part_may_become_empty(spark, scratch):
     parts.write(lake, spark.createDataFrame([("a", 1), ("b", 2)], "k string, n int"), "few", ["k"], parts=8)
     parts.merge(lake, spark.createDataFrame([("a", 0)], "k string, n int"), "few", ["k"], lambda old, new: old.join(new, "k", "left_anti"))
     assert [tuple(r) for r in parts.read(lake, "few").collect()] == [("b", 2)]
+
+
+def test_a_batch_that_failed_halfway_counts_once(spark, scratch):
+    lake = Lakehouse(spark, scratch, "parts_batch")
+    parts.write(lake, spark.range(40).select(F.col("id").alias("k"), F.lit(1).alias("n")), "sums", ["k"], parts=4)
+    more = spark.range(40).select(F.col("id").alias("k"), F.lit(10).alias("n"))
+
+    def add(changes, batch: str) -> int:
+        return len(parts.merge(lake, changes, "sums", ["k"], lambda old, new: old.union(new).groupBy("k").agg(F.sum("n").cast("int").alias("n")), batch))
+
+    one_part = more.where(F.pmod(F.xxhash64("k"), F.lit(4)) == 2)
+    assert [add(one_part, "first"), add(more, "first"), add(more, "first"), add(more, "second")] == [1, 3, 0, 4]
+    assert {r["n"] for r in parts.read(lake, "sums").collect()} == {21}
