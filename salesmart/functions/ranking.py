@@ -10,6 +10,9 @@ sampled, and a recomputation could draw different ones).
 Ranking *within groups* works the same way with the group columns leading
 the sort key, so one hot group spreads over many partitions instead of
 landing in one task.
+
+Tiles need no ranks: :func:`with_tiles` finds the last row of each tile by
+counting, and compares every row with these few.
 """
 
 from __future__ import annotations
@@ -19,13 +22,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import checkpoint_root, default_partitions
+from salesmart.session import checkpoint_root, default_partitions, run_concurrently
 
 # Offsets tables up to this many rows are broadcast to the ranking join.
 # The table has at most one row per (group, partition) pair, so its size is
 # bounded by the group count plus the partition count.
 OFFSETS_BROADCAST_ROWS = 2_000_000
 
+# Equal steps that a range of values is counted in while the last row of a tile is looked for.
+STEPS = 4096
+
 _LOCAL_BITS = (1 << 33) - 1   # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -102,6 +108,83 @@ def tile(rank: Column, rows: Column, tiles: int) -> Column:
     return F.when(rank <= big, first).otherwise(rest).cast("int")
 
 
+def _minus(column: Column, low: float, high: float) -> Column:
+    """``column`` less ``low``, as a double; exact unless the range is wider than a double's digits."""
+    if isinstance(low, int) and high - low >= 1 << 53:
+        return column.cast("double") - F.lit(float(low))
+    return (column - F.lit(low)).cast("double")
+
+
+def _less_than(number: float) -> float:
+    return number - 1 if isinstance(number, int) else number - max(1.0, abs(number))
+
+
+def _last_of_tiles(df: DataFrame, tiles: int) -> list[tuple]:
+    """The last ``(value, tie)`` of every tile but the last filled one, in ascending order.
+
+    Each pass counts the rows of the ranges still in question in ``STEPS``
+    steps, by value or, where one value is left, by tie, and keeps the step
+    that holds the row. The driver gets at most ``STEPS`` + 1 counts a tile.
+    """
+    value, tie = F.col("value"), F.col("tie")
+    bounds = [f(c).alias(f"{name}_{c}") for c in ("value", "tie") for name, f in (("low", F.min), ("high", F.max))]
+    rows, *whole = df.agg(F.count(F.lit(1)), *bounds).first()
+    sizes = [rows // tiles + (k < rows % tiles) for k in range(tiles)]
+    wanted = {sum(sizes[:k]) for k in range(1, tiles)} - {0, rows}
+    searched, found = [(rank, tuple(whole)) for rank in wanted], []
+    while searched:
+        ranges = sorted({r for _, r in searched})
+        step = F.lit(None)
+        for i, (low, high, first, last) in enumerate(ranges):
+            column, start, end = (value, low, high) if low < high else (tie, first, last)
+            inside = value.between(low, high) if low < high else (value == low) & tie.between(first, last)
+            at = F.floor(_minus(column, start, end) / F.lit(float(max(end - start, 1e-300))) * STEPS) if start < end else F.lit(0)
+            here = F.struct(F.lit(i).alias("range"), at.cast("int").alias("step"))
+            step = F.when(inside, here) if i == 0 else step.when(inside, here)
+        counts = (df.select(step.alias("step"), "value", "tie").where(F.col("step").isNotNull())
+                  .groupBy("step").agg(F.count(F.lit(1)).alias("rows"), *bounds).orderBy("step").collect())
+        still = []
+        for rank, span in searched:
+            for (i, _), n, *held in counts:
+                if ranges[i] != span:
+                    continue
+                if rank <= n:
+                    break
+                rank -= n
+            low, high, first, last = held
+            if low == high and first == last:
+                found.append((low, first))
+            else:
+                still.append((rank, tuple(held)))
+        searched = still
+    return sorted(found)
+
+
+def with_tiles(df: DataFrame, orders: dict[str, Column], tie: str, tiles: int) -> DataFrame:
+    """Add NTILE(``tiles``) columns, each by a number ascending and then by ``tie``, nulls first.
+
+    ``orders`` maps each new column to its number, and ``tie`` is a column of
+    whole numbers that tells rows apart. Nothing is sorted: the rows are
+    stored once and counted in a few passes, and a row's tile follows from the
+    last rows of the tiles. With fewer rows than tiles, the last ones stay empty.
+    """
+    checkpoint_root(df.sparkSession)
+    stored = df.select("*", *[c.alias(f"_{name}_value") for name, c in orders.items()]).checkpoint(eager=True)
+    columns = [tie, *[f"_{name}_value" for name in orders]]
+    least = stored.agg(*[F.min(f"`{c}`").alias(c) for c in columns]).first()
+    key = {c: F.coalesce(F.col(f"`{c}`"), F.lit(_less_than(least[c] or 0))) for c in columns}
+    cuts = run_concurrently({name: (lambda name=name: _last_of_tiles(
+        stored.select(key[f"_{name}_value"].alias("value"), key[tie].alias("tie")), tiles)) for name in orders})
+
+    def tile_of(name: str) -> Column:
+        value, passed = key[f"_{name}_value"], F.lit(1)
+        for last, last_tie in cuts[name]:
+            passed += ((value > last) | ((value == last) & (key[tie] > last_tie))).cast("int")
+        return passed.alias(name)
+
+    return stored.select(*[f"`{c}`" for c in df.columns if c not in orders], *map(tile_of, orders))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
                     names: Sequence[str] | None = None) -> DataFrame:
     """Quantiles with linear interpolation at position p * (n - 1) per group.

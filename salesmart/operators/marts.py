@@ -217,3 +217,17 @@ def customer_order_summary(enriched: DataFrame) -> DataFrame:
     return per_order.groupBy("customer_id").agg(
         F.max("d").alias("last_order_date"), F.count(F.lit(1)).alias("frequency"),
         money.to_double(F.round(F.sum("revenue"), 2)).alias("monetary"))
+
+
+def customer_day_sums(enriched: DataFrame) -> DataFrame:
+    """Orders and spend per (buyer, day), as sums that can be added up."""
+    per_order = (_signed(enriched).groupBy("customer_id", "order_date", "order_id", "sign")
+                 .agg(sum_cents("line_total").alias("revenue")))
+    return per_order.groupBy("customer_id", "order_date").agg(F.sum("sign").alias("orders"), _added("revenue"))
+
+
+def summary_of_days(sums: DataFrame) -> DataFrame:
+    """The :func:`customer_order_summary` that the sums of :func:`customer_day_sums` add up to."""
+    return sums.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.sum("orders").alias("frequency"),
+        money.to_double(F.round(F.sum("revenue"), 2)).alias("monetary"))

@@ -1,8 +1,8 @@
 """Recency, frequency and monetary (RFM) scoring of buyers.
 
 Scores are global quintiles: every buyer is ranked against every other, so
-the exact scores come from :func:`salesmart.functions.ranking.ranked`, which
-ranks without funnelling all buyers through one task. Ties are broken by
+the exact scores come from :func:`salesmart.functions.ranking.with_tiles`,
+which counts buyers instead of sorting them. Ties are broken by
 ``customer_id`` ascending (NULL first), which makes equal values get
 possibly different but deterministic scores. :func:`approx_rfm_scores`
 trades that for one pass with approximate cut points, giving equal values
@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.ranking import ranked, tile
+from salesmart.functions.ranking import with_tiles
 
 TILES = 5
 
@@ -47,11 +47,6 @@ def with_recency(summary: DataFrame, ref_date: DataFrame) -> DataFrame:
     return summary.withColumn("recency_days", F.datediff(ref, F.col("last_order_date")).cast("int"))
 
 
-def _score(df: DataFrame, value: Column, name: str, tiles: int) -> DataFrame:
-    rk = ranked(df, [value, F.col("customer_id").asc_nulls_first()], rank_col="_rk", size_col="_n")
-    return rk.withColumn(name, tile(F.col("_rk"), F.col("_n"), tiles)).drop("_rk", "_n")
-
-
 def rfm_scores(summary: DataFrame, ref_date: DataFrame, tiles: int = TILES) -> DataFrame:
     """Quintile scores for every buyer, 5 always best.
 
@@ -60,10 +55,8 @@ def rfm_scores(summary: DataFrame, ref_date: DataFrame, tiles: int = TILES) -> D
     ascending.
     """
     base = with_recency(summary, ref_date).select("customer_id", "recency_days", "frequency", "monetary")
-    scored = _score(base, F.col("recency_days").desc_nulls_last(), "r_score", tiles)
-    scored = _score(scored, F.col("frequency").asc_nulls_first(), "f_score", tiles)
-    scored = _score(scored, F.col("monetary").asc_nulls_first(), "m_score", tiles)
-    return scored.select(*SCORE_COLUMNS)
+    orders = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    return with_tiles(base, orders, "customer_id", tiles).select(*SCORE_COLUMNS)
 
 
 def customer_rfm(scores: DataFrame, customers: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Beside the marts lie the sums that they are finished from. A changed order's
 lines are taken out of these sums as the order was, and put back as it is now;
 nothing else is read from the silver tables. Sums are kept in parts by a hash of
 their key, and only the parts that the difference touches are written again. RFM
-scores are global quintiles, so any change may move every buyer: that mart is
-rebuilt in full.
+scores are global quintiles, so any change may move every buyer: all are scored
+again, from their stored days with orders.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators import marts, silver
+from salesmart.operators import marts, rfm, silver
 from salesmart.plans import pipeline
 from salesmart.plans.layers import Layers
 from salesmart.session import run_concurrently
@@ -23,7 +23,8 @@ from salesmart.sources import parts
 from salesmart.sources.bronze import Bronze
 from salesmart.sources.lakehouse import Lakehouse
 
-SUMS = {"category_month_sums": ("year", "month", "category"), "store_customer_sums": ("store_id", "customer_id"), "product_sums": ("product_id",)}
+SUMS = {"category_month_sums": ("year", "month", "category"), "store_customer_sums": ("store_id", "customer_id"),
+        "product_sums": ("product_id",), "customer_day_sums": ("customer_id", "order_date")}
 CHANGES = "silver_order_changes"
 
 
@@ -58,17 +59,19 @@ def order_differences(changes: DataFrame, items: DataFrame) -> DataFrame:
 
 def _sums(lines: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     return {"category_month_sums": marts.category_month_sums(lines, products),
-            "store_customer_sums": marts.store_customer_sums(lines), "product_sums": marts.product_sums(lines)}
+            "store_customer_sums": marts.store_customer_sums(lines), "product_sums": marts.product_sums(lines),
+            "customer_day_sums": marts.customer_day_sums(lines)}
 
 
 def _write_marts(lake: Lakehouse, lay: Layers) -> None:
     """Finish the four marts from the stored sums."""
-    category_month, store_customer, product = (parts.read(lake, name) for name in SUMS)
-    fresh = {"gold_revenue_by_category_month": marts.category_month_mart(category_month),
-             "gold_store_kpis": marts.store_mart(store_customer, lay.stores),
-             "gold_product_performance": marts.product_mart(product, lay.products),
-             "gold_customer_rfm": lay.customer_rfm}
-    run_concurrently({name: (lambda name=name, df=df: pipeline.write_mart(lake, name, df)) for name, df in fresh.items()})
+    category_month, store_customer, product, customer_day = (parts.read(lake, name) for name in SUMS)
+    fresh = {"gold_revenue_by_category_month": lambda: marts.category_month_mart(category_month),
+             "gold_store_kpis": lambda: marts.store_mart(store_customer, lay.stores),
+             "gold_product_performance": lambda: marts.product_mart(product, lay.products),
+             "gold_customer_rfm": lambda: rfm.customer_rfm(
+                 rfm.rfm_scores(marts.summary_of_days(customer_day), lay.reference_date), lay.customers)}
+    run_concurrently({name: (lambda name=name, make=make: pipeline.write_mart(lake, name, make())) for name, make in fresh.items()})
 
 
 def start_gold(lake: Lakehouse) -> None:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.ranking import exact_quantiles, ranked, tile
+from salesmart.functions.ranking import exact_quantiles, ranked, tile, with_tiles
 
 
 @pytest.mark.parametrize("n", [1, 2, 4, 5, 6, 7, 11, 23, 59, 120])
@@ -23,6 +23,26 @@ def test_tiles_equal_ntile(spark, n, parts):
     assert got == want
 
 
+@pytest.mark.parametrize("rows", [
+    [],
+    [(None, 1, 0.5)],
+    [(i, 0, 1.0) for i in range(3)],
+    [(i * 3 - 50, (i * i) % 4, None if i % 9 == 0 else (i * 7919 % 101) / 100) for i in range(103)] + [(None, 2, 0.5)],
+    [(i, 1 if i % 3 else i, 10.0 ** (i % 17)) for i in range(20_000)],
+    [((-1) ** i * ((1 << 62) + i), 7, 1e15 + i % 2) for i in range(50)],
+])
+def test_tiles_by_counting_equal_ntile(spark, rows):
+    df = spark.createDataFrame(rows, "id long, many long, amount double")
+    got = with_tiles(df, {"a": -F.col("many"), "b": F.col("amount")}, "id", 5)
+    assert got.columns == ["id", "many", "amount", "a", "b"]
+
+    def ntile(order):
+        return F.ntile(5).over(Window.orderBy(order, F.col("id").asc_nulls_first()))
+
+    want = df.select("*", ntile((-F.col("many")).asc_nulls_first()).alias("a"), ntile(F.col("amount").asc_nulls_first()).alias("b"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_group_ranks_with_a_dominant_group(spark):
     rows = [("hot", i) for i in range(300)] + [("cold", i) for i in range(7)] + [(None, i) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, x long")
