@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.texts import ALNUM_BYTES, Words, find_words, lists, map_texts
+from salesmart.llm.texts import ALNUM_BYTES, WORD_POWERS, Words, find_words, lists, map_texts, range_hashes, text_chunks
 
 SHINGLE = 3
+CANDIDATES = 1 << 20  # places compared at once in a task
+_FOLDED = np.frombuffer(ALNUM_BYTES, np.uint8)
 
 
 class _Lookup:
@@ -39,94 +41,156 @@ class _Lookup:
         return at[hit], place[hit]
 
 
-class Windows:
-    """The distinct windows of some items, with the hashes of their shingles.
-
-    Items of fewer words than a window are one window. Windows too short for
-    a shingle use single words instead.
-    """
-
-    def __init__(self, items: list[tuple[str, str]], length: int):
-        owners: dict[tuple[bytes, ...], set[str]] = {}
-        for item, text in items:
-            words = text.encode().translate(ALNUM_BYTES).split()
-            for i in range(max(1, len(words) - length + 1) if words else 0):
-                owners.setdefault(tuple(words[i:i + length]), set()).add(item)
-        self.words, self.items = list(owners), [sorted(x) for x in owners.values()]
-        self.shingles = {}  # (window, place in it) -> (shingle size, hash)
-        for w, words in enumerate(self.words):
-            data = np.frombuffer(b" ".join(words), np.uint8)
-            size = SHINGLE if len(words) >= SHINGLE else 1
-            found = find_words(data, np.array([0, len(data)]))
-            hashes = found.ngrams(size)[1] if size > 1 else found.hashes
-            for i, h in enumerate(hashes.tolist()):
-                self.shingles[w, i] = size, h
+def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each run, laid end to end."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
 def _hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return words.ngrams(size) if size > 1 else (np.arange(len(words.starts)), words.hashes)
 
 
-def _frequencies(docs: DataFrame, text: str, windows: Windows) -> dict[tuple[int, int], int]:
-    """How often each of the windows' shingles occurs in all the texts."""
-    known = sorted(set(windows.shingles.values()))
-    lookups = {size: _Lookup(np.array([h for s, h in known if s == size], np.uint64)) for size in {s for s, _ in known}}
+class Windows:
+    """The distinct windows of some items, as arrays over the items' words.
+
+    Items of fewer words than a window are one window. Windows too short for
+    a shingle use single words instead.
+    """
+
+    def __init__(self, items: pa.Table, length: int):
+        items = items.sort_by("item")
+        keys = items["item"].combine_chunks().dictionary_encode()
+        self.keys = keys.dictionary
+        data, offsets = np.zeros(0, np.uint8), np.zeros(1, np.int64)
+        for _, _, data, offsets in text_chunks(items["text"].combine_chunks(), limit=1 << 62):
+            pass  # a single run
+        self.words = words = find_words(data, offsets)
+        sizes = words.counts
+        many = np.where(sizes > 0, np.maximum(sizes - length, 0) + 1, 0)
+        at, size = _runs(words.first[:-1], many), np.repeat(np.minimum(sizes, length), many)
+        self.item = np.repeat(keys.indices.to_numpy(), many)
+        # equal windows have the same hash and the same first word
+        hashes = range_hashes(words.hashes, at, at + size, WORD_POWERS)
+        order = np.lexsort((self.item, words.hashes[at], hashes))
+        ids = np.stack([hashes, words.hashes[at]])[:, order]
+        first = np.flatnonzero(np.append(True, (ids[:, 1:] != ids[:, :-1]).any(axis=0))[:len(order)])
+        self.item, self.items_from = self.item[order], np.append(first, len(order))
+        self.at, self.size, self.hashes = at[order][first], size[order][first], ids[0][first]
+        self.shingle = np.where(self.size < SHINGLE, 1, SHINGLE)
+
+    def shingles(self, size: int) -> np.ndarray:
+        """Hash of the shingle that starts at each of the items' words."""
+        at = np.arange(max(0, len(self.words.starts) - size + 1))
+        return range_hashes(self.words.hashes, at, at + size, WORD_POWERS) if size > 1 else self.words.hashes
+
+    def choose_rarest(self, frequency: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
+        """Set each window's rarest shingle (``rarest``, a hash) and its place in the window."""
+        self.place, self.rarest = np.zeros(len(self.at), np.int64), np.zeros(len(self.at), np.uint64)
+        for size, (known, counts) in frequency.items():
+            chosen, hashes = np.flatnonzero(self.shingle == size), self.shingles(size)
+            often = np.append(counts, 0)[np.where(np.isin(hashes, known), np.searchsorted(known, hashes), len(known))]
+            least = np.full(len(chosen), np.iinfo(np.int64).max)
+            for i in range(int(self.size[chosen].max()) - size + 1):
+                fits = np.flatnonzero(self.size[chosen] >= i + size)
+                better = fits[often[self.at[chosen[fits]] + i] < least[fits]]
+                least[better] = often[self.at[chosen[better]] + i]
+                self.place[chosen[better]] = i
+            self.rarest[chosen] = hashes[self.at[chosen] + self.place[chosen]]
+
+
+def _frequencies(docs: DataFrame, text: str, windows: Windows) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """How often each of the windows' shingles occurs in all the texts: (hashes, counts) by shingle size."""
+    lookups = {}
+    for size in np.unique(windows.shingle).tolist():
+        chosen = windows.shingle == size
+        places = np.unique(_runs(windows.at[chosen], windows.size[chosen] - size + 1))
+        lookups[size] = _Lookup(windows.shingles(size)[places])
 
     def make():
         def count(data, offsets):
             words, sizes, hashes, counts = find_words(data, offsets), [], [], []
             for size, lookup in lookups.items():
                 n = np.bincount(lookup.find(_hashes(words, size)[1])[1], minlength=len(lookup.known))
-                sizes += [size] * int((n > 0).sum())
-                hashes += lookup.known[n > 0].view(np.int64).tolist()
-                counts += n[n > 0].tolist()
+                sizes.append(np.full((n > 0).sum(), size, np.int32))
+                hashes.append(lookup.known[n > 0].view(np.int64))
+                counts.append(n[n > 0])
             # one list for the whole run of texts, on its first row
             rows = np.zeros(len(offsets) - 1, np.int64)
-            rows[0] = len(sizes)
-            found = pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(hashes, pa.int64()), pa.array(counts, pa.int64())], ["size", "hash", "n"])
+            rows[0] = sum(map(len, sizes))
+            found = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (sizes, hashes, counts)], ["size", "hash", "n"])
             return [lists(found, rows)]
         return count
 
     found = map_texts(docs, text, make, "found array<struct<size: int, hash: long, n: long>>", carry=[])
-    totals = found.select(F.inline("found")).groupBy("size", "hash").agg(F.sum("n").alias("n")).collect()
-    return {(r["size"], r["hash"] % (1 << 64)): r["n"] for r in totals}
-
-
-def _marker(windows: Windows, frequency: dict[tuple[int, int], int]):
+    totals = found.select(F.inline("found")).groupBy("size", "hash").agg(F.sum("n").alias("n")).toArrow()
+    sizes, hashes, counts = (totals[c].to_numpy() for c in ("size", "hash", "n"))
+    result = {}
+    for size in lookups:
+        known, n = hashes[sizes == size].view(np.uint64), counts[sizes == size]
+        order = np.argsort(known)
+        result[size] = known[order], n[order]
+    return result
+
+
+def _same_words(a: Words, i: np.ndarray, b: Words, j: np.ndarray) -> np.ndarray:
+    """Whether words i of a and j of b are spelt alike, but for case."""
+    sizes = a.ends[i] - a.starts[i]
+    same = sizes == b.ends[j] - b.starts[j]
+    pair = np.repeat(np.flatnonzero(same), sizes[same])
+    left, right = _runs(a.starts[i][same], sizes[same]), _runs(b.starts[j][same], sizes[same])
+    same[pair[_FOLDED[a.data[left]] != _FOLDED[b.data[right]]]] = False
+    return same
+
+
+def _marker(windows: Windows):
     """The function that finds the windows in a run of texts, by their rarest shingles."""
-    rarest: dict[int, tuple] = {}
-    for (w, i), shingle in windows.shingles.items():
-        rarest[w] = min(rarest.get(w, (float("inf"),)), (frequency.get(shingle, 0), i, shingle))
-    prefixes: dict[int, dict[int, list[tuple[int, int]]]] = {}
-    for w, (_, i, (size, h)) in rarest.items():
-        prefixes.setdefault(size, {}).setdefault(h, []).append((w, i))
-
     def make():
         index = []
-        for size, by_hash in prefixes.items():
-            lookup = _Lookup(np.array(list(by_hash), np.uint64))
-            index.append((size, lookup, [by_hash[h] for h in lookup.known.tolist()]))
+        for size in np.unique(windows.shingle).tolist():
+            chosen = np.flatnonzero(windows.shingle == size)
+            chosen = chosen[np.argsort(windows.rarest[chosen], kind="stable")]
+            lookup = _Lookup(windows.rarest[chosen])
+            start, end = (np.searchsorted(windows.rarest[chosen], lookup.known, side) for side in ("left", "right"))
+            index.append((size, lookup, chosen, start, end - start))
+
+        def confirmed(words: Words, at: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Which windows w start at the words that their shingles at ``at`` call for."""
+            text = np.searchsorted(words.first, at, "right") - 1
+            low, size = at - windows.place[w], windows.size[w]
+            fits = (low >= words.first[text]) & (low + size <= words.first[text + 1])
+            low, size, w = low[fits], size[fits], w[fits]
+            same = range_hashes(words.hashes, low, low + size, WORD_POWERS) == windows.hashes[w]
+            low, size, w = low[same], size[same], w[same]
+            if len(w):
+                alike = _same_words(words, _runs(low, size), windows.words, _runs(windows.at[w], size))
+                same = np.logical_and.reduceat(alike, np.cumsum(size) - size)
+                low, w = low[same], w[same]
+            return low, w
 
         def mark(data: np.ndarray, offsets: np.ndarray):
             words = find_words(data, offsets)
-            first, starts, ends = words.first, words.starts, words.ends
-            hits: dict[int, tuple[set[int], set[str]]] = {}
-            for size, lookup, windows_of in index:
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            for size, lookup, chosen, start, many in index:
                 place, hashes = _hashes(words, size)
                 at, which = lookup.find(hashes)
-                at = place[at]
-                owner = np.searchsorted(first, at, "right") - 1
-                for position, d, k in zip(at.tolist(), owner.tolist(), which.tolist()):
-                    for w, i in windows_of[k]:
-                        low, window = position - i, windows.words[w]
-                        high = low + len(window)
-                        if low < first[d] or high > first[d + 1]:
-                            continue
-                        if data[starts[low]:ends[high - 1]].tobytes().translate(ALNUM_BYTES).split() == list(window):
-                            places, items = hits.setdefault(d, (set(), set()))
-                            places.update(range(low - int(first[d]), high - int(first[d])))
-                            items.update(windows.items[w])
-            return words.counts, hits
+                upto = np.cumsum(many[which])
+                cuts = np.unique(np.searchsorted(upto, np.arange(0, upto[-1] if len(upto) else 0, CANDIDATES))).tolist()
+                for a, b in zip(cuts, [*cuts[1:], len(at)]):
+                    n = many[which[a:b]]
+                    found.append(confirmed(words, np.repeat(place[at[a:b]], n), chosen[_runs(start[which[a:b]], n)]))
+            low, w = map(np.concatenate, zip(*found))
+            edges = np.bincount(low, minlength=len(words.starts) + 1) - np.bincount(low + windows.size[w], minlength=len(words.starts) + 1)
+            hit = np.flatnonzero(np.cumsum(edges) > 0)
+            text = np.searchsorted(words.first, hit, "right") - 1
+            texts = len(offsets) - 1
+            places = lists((hit - words.first[text]).astype(np.int32), np.bincount(text, minlength=texts))
+            # each text's windows once, then the items that hold them
+            pairs = np.unique((np.searchsorted(words.first, low, "right") - 1) * len(windows.at) + w)
+            text, w = np.divmod(pairs, max(1, len(windows.at)))
+            n = np.diff(windows.items_from)[w]
+            pairs = np.unique(np.repeat(text, n) * len(windows.keys) + windows.item[_runs(windows.items_from[w], n)])
+            text, item = np.divmod(pairs, max(1, len(windows.keys)))
+            return words.counts, places, lists(windows.keys.take(pa.array(item)), np.bincount(text, minlength=texts))
         return mark
     return make
 
@@ -154,18 +218,17 @@ def mark_benchmark_words(docs: DataFrame, items: DataFrame, key: str = "item_id"
     result = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        windows = Windows([(r["item"], r["text"]) for r in part.distinct().collect()], window)
-        make = _marker(windows, _frequencies(docs, text, windows) if windows.words else {})
+        windows = Windows(part.distinct().toArrow(), window)
+        windows.choose_rarest(_frequencies(docs, text, windows) if len(windows.at) else {})
+        make = _marker(windows)
         keep = [c for c in (carry if carry is not None else docs.columns)]
 
         def columns(make=make):
             mark = make()
 
             def compute(data, offsets):
-                counts, hits = mark(data, offsets)
-                found = [hits.get(d, ((), ())) for d in range(len(counts))]
-                return [pa.array(counts, pa.int64()), pa.array([sorted(x) for x, _ in found], pa.list_(pa.int32())),
-                        pa.array([sorted(x) for _, x in found], pa.list_(pa.string()))]
+                counts, places, found = mark(data, offsets)
+                return [pa.array(counts, pa.int64()), places, found]
             return compute
 
         if result is None:
