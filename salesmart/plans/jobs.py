@@ -554,6 +554,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return buying.products_bought_together(_layers(spark, data_dir).enriched)
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    lay = _layers(spark, data_dir)
+    return buying.demand_forecast(lay.enriched, lay.products)
+
+
 def revenue_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     lay = _layers(spark, data_dir)
     return revenue.revenue_leakage(lay.bronze.table("bronze_order_items"), lay.bronze.table("bronze_orders"), lay.orders,
