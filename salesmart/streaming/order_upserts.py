@@ -5,18 +5,18 @@ whole table:
 
 * ``silver_orders_base`` holds the orders as first loaded from bronze; it is
   written once.
-* ``order_change_state`` keeps, per changed order, the rows holding the
-  greatest (updated_at, batch_id) seen so far (several when tied). A change
-  arriving late therefore never beats a later one that came first. It is a
-  table in parts, of which a micro-batch rewrites those that it touches.
-* :func:`silver_orders` reads the base overlaid with the state: an order
+* ``order_change_state`` holds the changes seen so far. A micro-batch adds its
+  own and reads and rewrites none of the others, so it costs as much as it
+  brings, however many came before.
+* :func:`silver_orders` reads the base overlaid with the state. Of an order's
+  changes the greatest (updated_at, batch_id) counts, so a change arriving
+  late never beats a later one that came first. An order
   whose latest change is unambiguous and valid takes that change, every
   other order keeps its base row, exactly as applying all batches at once
   would. :func:`compact` writes that view out as a plain table.
 
-The state update is a keyed upsert, so replaying a micro-batch after a
-failure changes nothing, and the stream's checkpoint resumes after the last
-committed batch.
+Equal changes count once, so replaying a micro-batch after a failure changes
+no order, and the stream's checkpoint resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators import silver
-from salesmart.sources import parts
 from salesmart.sources.lakehouse import Lakehouse
 
 STATE_TABLE = "order_change_state"
@@ -42,22 +41,22 @@ def start_from(lake: Lakehouse, base_orders: DataFrame) -> None:
     empty change state."""
     lake.replace(base_orders, BASE_TABLE)
     empty = lake.spark.createDataFrame([], schemas.ORDER_UPDATES).select(*STATE_COLUMNS)
-    parts.write(lake, empty, STATE_TABLE, [silver.ORDERS.key])
+    lake.replace(empty, STATE_TABLE)
 
 
 def apply_batch(lake: Lakehouse, batch: DataFrame) -> None:
-    """Fold one batch of order changes into the change state."""
-    key = silver.ORDERS.key
-    changes = (batch.where(F.col(key).isNotNull() & F.col("order_date").isNotNull())
+    """Add one batch of order changes to the change state."""
+    changes = (batch.where(F.col(silver.ORDERS.key).isNotNull() & F.col("order_date").isNotNull())
                     .select(*STATE_COLUMNS))
-    parts.merge(lake, changes, STATE_TABLE, [key], lambda state, new: silver.top_changes(state.unionByName(new), key).distinct())
+    changes.write.mode("append").parquet(lake.location(STATE_TABLE))
+    lake.spark.catalog.refreshTable(lake.qualified(STATE_TABLE))
 
 
 def silver_orders(lake: Lakehouse, load_ts: _dt.datetime | None = None) -> DataFrame:
     """Silver orders as of the state: base rows overlaid with each order's
     latest change when that change is unambiguous and valid."""
     entity = silver.ORDERS
-    latest, _ = silver.resolve_keys(parts.read(lake, STATE_TABLE), entity.key)
+    latest, _ = silver.latest_changes(lake.read(STATE_TABLE), entity.key)
     accepted = silver.with_audit(latest.where(entity.valid_filter()).select(*entity.columns), "order_updates",
                                  load_ts)
     return silver.merge_by_key(lake.read(BASE_TABLE), accepted, entity.key)

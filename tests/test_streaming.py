@@ -66,6 +66,27 @@ def test_order_updates_stream_equals_batch_even_out_of_order(spark, mid_dir, scr
     assert _rows(streamed.select(*cols)) == _rows(batch.select(*cols))
 
 
+def test_an_order_change_batch_rewrites_no_earlier_one(spark, scratch):
+    lake = Lakehouse(spark, scratch, "order_state")
+    day, at = dt.date(2024, 1, 5), dt.datetime(2024, 2, 1)
+    base = spark.createDataFrame([(k, k, 1, day, "completed", "web") for k in (1, 2, 3)], schemas.ORDERS)
+    order_upserts.start_from(lake, silver.with_audit(base))
+
+    def change(batch, order, status):
+        row = {"batch_id": batch, "updated_at": at + dt.timedelta(days=batch), "order_id": order, "customer_id": order,
+               "store_id": 1, "order_date": day, "status": status, "channel": "web"}
+        return spark.createDataFrame([tuple(row[c] for c in schemas.ORDER_UPDATES.fieldNames())], schemas.ORDER_UPDATES)
+
+    order_upserts.apply_batch(lake, change(2, 1, "returned"))
+    files = set(lake.read(order_upserts.STATE_TABLE).inputFiles())
+    late = change(1, 1, "cancelled").union(change(1, 2, "cancelled"))
+    for _ in range(2):  # the second time as after a failure
+        order_upserts.apply_batch(lake, late)
+    assert files < set(lake.read(order_upserts.STATE_TABLE).inputFiles())
+    found = order_upserts.silver_orders(lake).select("order_id", "status")
+    assert _rows(found) == [(1, "returned"), (2, "cancelled"), (3, "completed")]
+
+
 def test_category_revenue_stream_equals_batch(spark, mid_dir, scratch):
     lake = Lakehouse(spark, scratch, "revenue_stream")
     lay = Layers(spark, mid_dir)
