@@ -76,21 +76,14 @@ def load_silver(lake: Lakehouse, bronze: DataFrame, entity: silver.Entity,
 
     Creates the table on first use; matched keys are replaced whole, others
     kept, nothing deleted. Keys with differing valid rows are written to a
-    quarantine table of their own. The per-key versions are computed once
-    and kept (memory, spilling to disk) for both writes.
+    quarantine table of their own.
     """
-    versions = silver.key_versions(silver.valid_rows(bronze, entity), entity.key).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        batch = silver.add_derived(silver.resolved_rows(versions, entity), entity)
-        batch = silver.with_audit(batch, "bronze", load_ts)
-        if entity is silver.CUSTOMERS:
-            batch = governance.tag_personal(batch)
-        batch_rows = lake.upsert(batch, entity.silver_table, entity.key, SILVER_CLUSTERING[entity.silver_table])
-        ambiguous = lake.replace(silver.ambiguous_keys(versions, entity.key), ambiguous_table(entity))
-    finally:
-        versions.unpersist()
-    return SilverResult(lake.read(entity.silver_table), batch_rows, ambiguous)
+    batch, ambiguous = silver.silver_batch(bronze, entity)
+    batch = silver.with_audit(batch, "bronze", load_ts)
+    if entity is silver.CUSTOMERS:
+        batch = governance.tag_personal(batch)
+    batch_rows = lake.upsert(batch, entity.silver_table, entity.key, SILVER_CLUSTERING[entity.silver_table], unique=True)
+    return SilverResult(lake.read(entity.silver_table), batch_rows, lake.replace(ambiguous, ambiguous_table(entity)))
 
 
 def silver_refresh(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None = None) -> DataFrame:

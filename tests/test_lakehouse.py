@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart import schemas
 from salesmart.operators import silver
 from salesmart.plans import pipeline
 from salesmart.sources.lakehouse import CHANGE_TRACKING, Lakehouse
@@ -140,3 +141,16 @@ def test_dedup_latest_and_clean_entity(spark):
     cleaned = silver.clean_entity(df, "id", ("ts",), ("ts",), (F.col("email").contains("@"),))
     assert sorted((r["id"], r["email"]) for r in cleaned.collect()) == [(1, "b@x"), (3, "e@x")]
     assert cleaned.columns[-2:] == ["_load_ts", "_source"]
+
+
+def test_only_repeated_keys_are_aggregated(spark, capsys):
+    lines = [(k, k % 7, 1, 1, 2.5, 0.0) for k in range(1000)]
+    repeats = [(5, 5, 1, 1, 2.5, 0.0), (6, 6, 1, 2, 2.5, 0.0), (None, 1, 1, 1, 2.5, 0.0)]
+    rows, ambiguous = silver.silver_batch(spark.createDataFrame(lines + repeats, schemas.ORDER_ITEMS), silver.ORDER_ITEMS)
+    assert [r[0] for r in ambiguous.collect()] == [6]
+    assert sorted(r[0] for r in rows.select("order_item_id").collect()) == [k for k in range(1000) if k != 6]
+    once = rows.where("order_item_id = 5").collect()
+    assert len(once) == 1 and once[0]["line_total"] == 2.5
+    capsys.readouterr()
+    rows.explain()
+    assert "LeftAnti" in capsys.readouterr().out
