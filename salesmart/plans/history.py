@@ -36,8 +36,8 @@ def _batches(*changes: DataFrame) -> list[int]:
 
 def rfm_history(lake: Lakehouse, lay: Layers) -> DataFrame:
     """Profile and drift of the RFM mart as first built and after each change batch."""
-    orders, items, customers = run_concurrently({
-        "orders": lambda: lake.replace(lay.orders, "silver_orders"), "items": lambda: lake.replace(lay.order_items, "silver_order_items"),
+    orders, totals, customers = run_concurrently({
+        "orders": lambda: lake.replace(lay.orders, "silver_orders"), "totals": lambda: lake.replace(lay.order_totals, "order_totals"),
         "customers": lambda: lake.replace(lay.customers, "silver_customers")}).values()
     order_updates, customer_updates = lay.bronze.order_updates(), lay.bronze.customer_updates()
     batches = [None, *_batches(order_updates, customer_updates)]
@@ -48,7 +48,7 @@ def rfm_history(lake: Lakehouse, lay: Layers) -> DataFrame:
             seen = F.col("batch_id") <= batches[run]
             now, _ = silver.apply_changes(orders, order_updates.where(seen), silver.ORDERS, required=("order_date",))
             known, _ = silver.apply_changes(customers, customer_updates.where(seen), silver.CUSTOMERS)
-        built = Layers.from_silver(lake.spark, orders=now, order_items=items, customers=known)
+        built = Layers.from_silver(lake.spark, orders=now, order_totals=totals, customers=known)
         return lake.replace(built.customer_rfm, f"customer_rfm_run_{run}")
 
     runs = range(len(batches))
