@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from salesmart.operators import marts
+from salesmart.plans import jobs
 
 
 def _lines(spark):
@@ -24,3 +27,8 @@ def test_totals_of_orders_give_the_summary_of_buyers(spark):
     from_lines = marts.customer_order_summary(marts.enriched_items(orders, items))
     assert from_totals.schema.simpleString() == from_lines.schema.simpleString()
     assert from_totals.count() == 3 and from_totals.exceptAll(from_lines).isEmpty() and from_lines.exceptAll(from_totals).isEmpty()
+
+
+@pytest.mark.parametrize("name, raw", [("late_line_restatement", "bronze_order_items")])
+def test_reports_do_not_build_their_marts_again(spark, small_dir, name, raw):
+    assert not [f for f in getattr(jobs, name)(spark, small_dir).inputFiles() if f"/{raw}" in f]
