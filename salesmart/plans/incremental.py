@@ -77,9 +77,9 @@ def _write_marts(lake: Lakehouse, lay: Layers) -> None:
 def start_gold(lake: Lakehouse) -> None:
     """Build the sums and the marts from all of silver."""
     lay = pipeline.silver_layers(lake)
-    enriched = lake.replace(lay.enriched, pipeline.FACT_TABLE)
-    run_concurrently({name: (lambda name=name, df=df: parts.write(lake, df, name, SUMS[name]))
-                      for name, df in _sums(enriched, lay.products).items()})
+    with pipeline.kept(lay.enriched) as lines:
+        run_concurrently({name: (lambda name=name, df=df: parts.write(lake, df, name, SUMS[name]))
+                          for name, df in _sums(lines, lay.products).items()})
     _write_marts(lake, lay)
 
 

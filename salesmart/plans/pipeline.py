@@ -9,7 +9,8 @@ and gold marts are rebuilt in full.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,7 +32,6 @@ SILVER_CLUSTERING = {
     "silver_order_items": ("order_id", "product_id"),
 }
 REJECTS_TABLE = "silver_rejects"
-FACT_TABLE = "completed_order_lines"
 GATE_REPORT_TABLE = "quality_gate_report"
 
 GOLD_COMMENTS = {
@@ -117,21 +117,37 @@ def write_mart(lake: Lakehouse, name: str, df: DataFrame) -> DataFrame:
                         column_comments={c: t for c, t in cols.items() if c in df.columns})
 
 
+@contextmanager
+def kept(lines: DataFrame) -> Iterator[DataFrame]:
+    """Completed lines, computed once and kept (memory, spilling to disk) while marts are built from them.
+
+    They stay divided by order, as the join has left them, so that sums per
+    order need no further shuffle.
+    """
+    lines = lines.select("order_id", "customer_id", "store_id", "order_date", "product_id", "quantity", "discount",
+                         "line_total").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines.count()
+        yield lines
+    finally:
+        lines.unpersist()
+
+
 def gold_marts(lake: Lakehouse, layers: Layers | None = None) -> DataFrame:
     """Rebuild the four marts in full; one row per mart with its row count.
 
-    Orders are joined to their lines once, and all marts are built from that
-    stored table.
+    Orders are joined to their lines once, for all marts.
     """
     layers = layers or silver_layers(lake)
-    layers = Layers.from_silver(lake.spark, orders=layers.orders, products=layers.products, stores=layers.stores,
-                                customers=layers.customers, enriched=lake.replace(layers.enriched, FACT_TABLE))
-    marts = {"gold_revenue_by_category_month": layers.revenue_by_category_month,
-             "gold_store_kpis": layers.store_kpis,
-             "gold_product_performance": layers.product_performance,
-             "gold_customer_rfm": layers.customer_rfm}
-    written = run_concurrently({name: (lambda name=name, df=df: write_mart(lake, name, df).count())
-                                for name, df in marts.items()})
+    with kept(layers.enriched) as lines:
+        layers = Layers.from_silver(lake.spark, orders=layers.orders, products=layers.products, stores=layers.stores,
+                                    customers=layers.customers, enriched=lines)
+        marts = {"gold_revenue_by_category_month": layers.revenue_by_category_month,
+                 "gold_store_kpis": layers.store_kpis,
+                 "gold_product_performance": layers.product_performance,
+                 "gold_customer_rfm": layers.customer_rfm}
+        written = run_concurrently({name: (lambda name=name, df=df: write_mart(lake, name, df).count())
+                                    for name, df in marts.items()})
     counts = [(name, written[name]) for name in marts]
     return lake.spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from salesmart.operators import marts
-from salesmart.plans import jobs
+from salesmart.plans import jobs, pipeline
 
 
 def _lines(spark):
@@ -21,6 +21,16 @@ def _lines(spark):
     return orders, items
 
 
+def test_kept_lines_need_no_shuffle_for_sums_per_order(spark, capsys):
+    orders, items = _lines(spark)
+    with pipeline.kept(marts.enriched_items(orders.hint("merge"), items)) as lines:
+        sums = lines.groupBy("order_id", "store_id").agg(marts.sum_cents("line_total").alias("revenue"))
+        capsys.readouterr()
+        sums.explain()
+        assert "Exchange" not in capsys.readouterr().out.split("InMemoryRelation")[0]
+        assert sums.count() == 15
+
+
 def test_totals_of_orders_give_the_summary_of_buyers(spark):
     orders, items = _lines(spark)
     from_totals = marts.summary_of_orders(orders, marts.order_totals(items))
