@@ -39,6 +39,7 @@ def test_totals_of_orders_give_the_summary_of_buyers(spark):
     assert from_totals.count() == 3 and from_totals.exceptAll(from_lines).isEmpty() and from_lines.exceptAll(from_totals).isEmpty()
 
 
-@pytest.mark.parametrize("name, raw", [("gold_changes", "bronze_"), ("segment_migration", "bronze_"), ("margin_distribution", "bronze_"), ("late_line_restatement", "bronze_order_items")])
+@pytest.mark.parametrize("name, raw", [("gold_changes", "bronze_"), ("segment_migration", "bronze_"), ("margin_distribution", "bronze_"),
+                                       ("kpi_tiles", "bronze_customers"), ("late_line_restatement", "bronze_order_items")])
 def test_reports_do_not_build_their_marts_again(spark, small_dir, name, raw):
     assert not [f for f in getattr(jobs, name)(spark, small_dir).inputFiles() if f"/{raw}" in f]
