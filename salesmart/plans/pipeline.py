@@ -31,6 +31,8 @@ SILVER_CLUSTERING = {
     "silver_orders": ("order_date", "customer_id"),
     "silver_order_items": ("order_id", "product_id"),
 }
+# Large tables are divided by the key that they are joined by, so that they are moved once, when they are written.
+SILVER_DIVISION = {"silver_customers": "customer_id", "silver_orders": "order_id", "silver_order_items": "order_id"}
 REJECTS_TABLE = "silver_rejects"
 GATE_REPORT_TABLE = "quality_gate_report"
 
@@ -82,10 +84,18 @@ def load_silver(lake: Lakehouse, bronze: DataFrame, entity: silver.Entity,
     batch = silver.with_audit(batch, "bronze", load_ts)
     if entity is silver.CUSTOMERS:
         batch = governance.tag_personal(batch)
-    batch_rows = lake.upsert(batch, entity.silver_table, entity.key, SILVER_CLUSTERING[entity.silver_table], unique=True)
+    batch_rows = lake.upsert(batch, entity.silver_table, entity.key, SILVER_CLUSTERING[entity.silver_table], unique=True,
+                             divide_by=SILVER_DIVISION.get(entity.silver_table))
     return SilverResult(lake.read(entity.silver_table), batch_rows, lake.replace(ambiguous, ambiguous_table(entity)))
 
 
+def replace_silver(lake: Lakehouse, df: DataFrame, name: str) -> DataFrame:
+    """Replace a silver table, laid out as the loads lay it out."""
+    if name in SILVER_DIVISION:
+        return lake.replace_divided(df, name, SILVER_DIVISION[name], SILVER_CLUSTERING[name])
+    return lake.replace(df, name, SILVER_CLUSTERING[name])
+
+
 def silver_refresh(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None = None) -> DataFrame:
     """All five silver loads in one run, the reject quarantine, and the
     batch pass rate of each entity (written as ``silver_pass_rates``)."""

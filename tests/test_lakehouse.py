@@ -154,3 +154,26 @@ def test_only_repeated_keys_are_aggregated(spark, capsys):
     capsys.readouterr()
     rows.explain()
     assert "LeftAnti" in capsys.readouterr().out
+
+
+def test_stored_orders_and_lines_are_joined_where_they_lie(spark, lake, small_dir, capsys):
+    from salesmart.sources.bronze import Bronze
+    bronze = Bronze(spark, small_dir)
+    for entity in (silver.ORDERS, silver.ORDER_ITEMS):
+        pipeline.load_silver(lake, bronze.table(entity.bronze_table), entity)
+    joined = lake.read("silver_order_items").hint("merge").join(lake.read("silver_orders"), "order_id")
+    capsys.readouterr()
+    joined.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert joined.count() > 0
+
+
+def test_a_divided_table_is_repointed_and_can_be_laid_out_otherwise(spark, lake, monkeypatch):
+    first = spark.createDataFrame([(k, k % 3) for k in range(20)] + [(None, 7)], "id long, n long")
+    assert _rows(lake.replace_divided(first.where("id IS NOT NULL"), "stock", "id")) == _rows(first.where("id IS NOT NULL"))
+    statements, run = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: (statements.append(text), run(self, text, *a, **k))[1])
+    assert lake.replace_divided(first, "stock", "id").exceptAll(first).isEmpty() and lake.read("stock").count() == 21
+    assert f"DROP TABLE IF EXISTS {lake.qualified('stock')}" not in statements
+    assert lake.list_tables() == ["stock"]
+    assert lake.replace(first.where("id < 5"), "stock", ["n"]).count() == 5 and lake.division("stock") is None
