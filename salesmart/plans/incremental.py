@@ -34,18 +34,20 @@ def merge_change_batches(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime
                                      required=("order_date",), load_ts=load_ts, source="order_updates")
     customers, _ = silver.apply_changes(lake.read("silver_customers"), bronze.customer_updates(),
                                         silver.CUSTOMERS, load_ts=load_ts, source="customer_updates")
-    lake.replace(orders, "silver_orders", pipeline.SILVER_CLUSTERING["silver_orders"])
-    lake.replace(customers, "silver_customers", pipeline.SILVER_CLUSTERING["silver_customers"])
+    pipeline.replace_silver(lake, orders, "silver_orders")
+    pipeline.replace_silver(lake, customers, "silver_customers")
 
 
 def apply_change_batches(lake: Lakehouse, bronze: Bronze, load_ts: _dt.datetime | None = None) -> DataFrame:
     """Apply both change batches; returns the changed order rows (old and new
-    versions) as ``(order_id, old, new)``."""
-    before = lake.spark.read.parquet(lake.location("silver_orders"))
+    versions) as ``(order_id, old, new)``. Only orders of a batch are compared."""
+    before = lake.read("silver_orders")
     merge_change_batches(lake, bronze, load_ts)
     row = F.struct(*[c for c in silver.ORDERS.columns if c != "order_id"])
-    both = before.select("order_id", row.alias("old")).join(
-        lake.read("silver_orders").select("order_id", row.alias("new")), "order_id", "full_outer")
+    named = bronze.order_updates().select("order_id").distinct()
+    old, new = (orders.join(named, "order_id", "left_semi").select("order_id", row.alias(side))
+                for orders, side in ((before, "old"), (lake.read("silver_orders"), "new")))
+    both = old.join(new, "order_id", "full_outer")
     return lake.replace(both.where(~F.col("old").eqNullSafe(F.col("new"))), CHANGES)
 
 
