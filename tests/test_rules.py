@@ -92,3 +92,12 @@ def test_segment_of_every_score_triple(spark):
     df = spark.createDataFrame(triples, "r int, f int, m int")
     found = df.select("r", "f", "m", rfm.segment(F.col("r"), F.col("f"), F.col("m"))).collect()
     assert {tuple(row[:3]): row[3] for row in found} == {t: _expected_segment(*t) for t in triples}
+
+
+def test_keys_are_divided_before_they_are_counted(spark, capsys):
+    keys = silver.repeated_keys(spark.createDataFrame([(k % 90, k) for k in range(100)], "order_id long, n long"), "order_id")
+    assert sorted(r[0] for r in keys.collect()) == list(range(10))
+    capsys.readouterr()
+    keys.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan.split("Exchange")[0] and "HashAggregate" not in plan.split("Exchange")[1]
