@@ -34,7 +34,7 @@ def month_key(date_col: str = "order_date") -> list:
 
 def start_from(lake: Lakehouse, lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Seed the base lines and the mart with a full batch build."""
-    base = lake.replace(lines, BASE_LINES)
+    base = lake.replace_divided(lines, BASE_LINES, "order_id")
     return lake.replace(marts.revenue_by_category_month(marts.enriched_items(orders, base), products), MART)
 
 
@@ -51,12 +51,31 @@ def silver_lines(lake: Lakehouse) -> DataFrame:
     return silver.merge_by_key(lake.read(BASE_LINES), landed_silver(lake), "order_item_id")
 
 
+def current_sums(lake: Lakehouse, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The sums behind the mart, over the base lines overlaid with the landed ones.
+
+    Only the lines of orders that landed lines join or leave are overlaid. All
+    others are summed up where they lie, divided by order, and both sums add
+    up, as no order has a part in both.
+    """
+    base, landed_lines = lake.read(BASE_LINES), landed_silver(lake)
+    replaced = base.select("order_item_id", "order_id").join(landed_lines.select("order_item_id"), "order_item_id", "left_semi")
+    changed = lake.replace(landed_lines.select("order_id").unionByName(replaced.select("order_id")).where(F.col("order_id").isNotNull())
+                           .distinct(), "orders_with_landed_lines")
+    overlaid = silver.merge_by_key(base.join(changed, "order_id", "left_semi").select(*base.columns), landed_lines, "order_item_id")
+    untouched = base.join(changed, "order_id", "left_anti").select(*base.columns)
+    both = [marts.category_month_sums(marts.enriched_items(orders, lines), products) for lines in (untouched, overlaid)]
+    sums = [c for c in both[0].columns if c not in ("year", "month", "category")]
+    return both[0].unionByName(both[1]).groupBy("year", "month", "category").agg(
+        *[F.sum(c).cast(both[0].schema[c].dataType).alias(c) for c in sums])
+
+
 def refresh_months(lake: Lakehouse, months: DataFrame, orders: DataFrame, products: DataFrame) -> None:
     """Recompute the mart cells of the given (year, month) pairs from silver."""
     scoped_orders = orders.join(F.broadcast(months), [F.year("order_date").cast("long") == months["year"],
                                                       F.month("order_date").cast("long") == months["month"]],
                                 "left_semi")
-    fresh = marts.revenue_by_category_month(marts.enriched_items(scoped_orders, silver_lines(lake)), products)
+    fresh = marts.category_month_mart(current_sums(lake, scoped_orders, products))
     mart = lake.read(MART)
     kept = mart.join(months, ["year", "month"], "left_anti")
     lake.replace(kept.unionByName(fresh.select(*mart.columns)), MART)

@@ -139,3 +139,20 @@ def test_a_line_that_lands_for_two_orders_leaves_both_months(spark, scratch):
         mart = category_revenue.stream_category_revenue(spark, f"{scratch}/land", lake, f"{scratch}/ckpt", orders, products)
         assert {r["month"]: r["gross_revenue"] for r in mart.collect()} == {1: 15.0 if number == 1 else 10.0}
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_landed_lines_add_to_the_sums_of_their_orders_only(spark, scratch):
+    lake, day = Lakehouse(spark, scratch, "revenue_sums"), dt.date(2024, 1, 5)
+    orders = spark.createDataFrame([(k, k, 1, day, "completed", "web") for k in (1, 2, 3)], schemas.ORDERS)
+    products = spark.createDataFrame([(1, "Lamp", "Home & Garden", "B", 1.0, 2.0)], schemas.PRODUCTS)
+
+    def lines(*rows):
+        return spark.createDataFrame([(item, order, 1, n, 2.0, 0.0) for item, order, n in rows], schemas.ORDER_ITEMS)
+
+    base = silver.with_audit(silver.add_derived(lines((10, 1, 1), (20, 2, 1), (30, 3, 1), (31, None, 1)), silver.ORDER_ITEMS))
+    category_revenue.start_from(lake, base, orders, products)
+    # line 20 leaves order 2 for order 1, and order 3 gets another line
+    lake.replace(lines((20, 1, 5), (40, 3, 2)), ingest.LINES_TABLE)
+    found = category_revenue.current_sums(lake, orders, products).select("orders", "units", F.col("revenue").cast("double"))
+    assert _rows(found) == [(2, 9, 18.0)]
+    assert _rows(lake.read("orders_with_landed_lines")) == [(1,), (2,), (3,)]
