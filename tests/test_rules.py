@@ -99,5 +99,5 @@ def test_keys_are_divided_before_they_are_counted(spark, capsys):
     assert sorted(r[0] for r in keys.collect()) == list(range(10))
     capsys.readouterr()
     keys.explain()
-    plan = capsys.readouterr().out
-    assert "HashAggregate" in plan.split("Exchange")[0] and "HashAggregate" not in plan.split("Exchange")[1]
+    above, *_, below = capsys.readouterr().out.split("Exchange")
+    assert "partial_count" in above and "HashAggregate" not in below
