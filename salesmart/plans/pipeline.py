@@ -80,12 +80,13 @@ def load_silver(lake: Lakehouse, bronze: DataFrame, entity: silver.Entity,
     kept, nothing deleted. Keys with differing valid rows are written to a
     quarantine table of their own.
     """
-    batch, ambiguous = silver.silver_batch(bronze, entity)
-    batch = silver.with_audit(batch, "bronze", load_ts)
-    if entity is silver.CUSTOMERS:
-        batch = governance.tag_personal(batch)
+    def derive(rows: DataFrame) -> DataFrame:
+        rows = silver.with_audit(silver.add_derived(rows, entity), "bronze", load_ts)
+        return governance.tag_personal(rows) if entity is silver.CUSTOMERS else rows
+
+    batch, ambiguous = silver.collapse_repeats(silver.valid_rows(bronze, entity), entity.key)
     batch_rows = lake.upsert(batch, entity.silver_table, entity.key, SILVER_CLUSTERING[entity.silver_table], unique=True,
-                             divide_by=SILVER_DIVISION.get(entity.silver_table))
+                             divide_by=SILVER_DIVISION.get(entity.silver_table), derive=derive)
     return SilverResult(lake.read(entity.silver_table), batch_rows, lake.replace(ambiguous, ambiguous_table(entity)))
 
 

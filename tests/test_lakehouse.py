@@ -177,3 +177,15 @@ def test_a_divided_table_is_repointed_and_can_be_laid_out_otherwise(spark, lake,
     assert f"DROP TABLE IF EXISTS {lake.qualified('stock')}" not in statements
     assert lake.list_tables() == ["stock"]
     assert lake.replace(first.where("id < 5"), "stock", ["n"]).count() == 5 and lake.division("stock") is None
+
+
+def test_columns_made_from_others_are_not_moved_when_lines_are_first_stored(spark, lake, monkeypatch):
+    lines = spark.createDataFrame([(k, k % 7, k % 3, 2, 2.5, 0.1) for k in range(30)], schemas.ORDER_ITEMS)
+    moved, repartition = [], type(lines).repartition
+    monkeypatch.setattr(type(lines), "repartition", lambda self, *a: (moved.append(self.columns), repartition(self, *a))[1])
+    first = pipeline.load_silver(lake, lines, silver.ORDER_ITEMS).table
+    assert moved[-1] == schemas.ORDER_ITEMS.fieldNames()
+    stored = _rows(first.drop("_load_ts"))
+    assert stored == [(k, k % 7, k % 3, 2, 2.5, 0.1, 4.5, "bronze") for k in range(30)]
+    again = pipeline.load_silver(lake, lines, silver.ORDER_ITEMS).table  # now merged into the stored table
+    assert again.schema == first.schema and _rows(again.drop("_load_ts")) == stored
