@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import money
-from salesmart.operators.marts import dimension
+from salesmart.operators.marts import BROADCAST_LOOKUP_ROWS, dimension
 from salesmart.operators.rfm import SEGMENTS
 from salesmart.operators.silver import VALID_STATUSES
 
@@ -95,7 +95,7 @@ def line_total_check(items: DataFrame) -> DataFrame:
 
 def price_band_check(items: DataFrame, products: DataFrame) -> DataFrame:
     """Silver lines priced above 1.001 x or below 0.949 x the list price."""
-    prices = dimension(products.select("product_id", F.col("price").alias("_list")))
+    prices = dimension(products.select("product_id", F.col("price").alias("_list")), BROADCAST_LOOKUP_ROWS)
     joined = items.select("product_id", "unit_price").join(prices, "product_id")
     unit, lst = money.price("unit_price"), money.price("_list")
     outside = (unit > lst * F.lit(1.001).cast("decimal(4,3)")) | (unit < lst * F.lit(0.949).cast("decimal(4,3)"))

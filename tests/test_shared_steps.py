@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from salesmart.operators import marts
+from salesmart.operators import marts, quality
 from salesmart.plans import jobs, pipeline
 
 
@@ -39,6 +40,19 @@ def test_totals_of_orders_give_the_summary_of_buyers(spark):
     assert from_totals.count() == 3 and from_totals.exceptAll(from_lines).isEmpty() and from_lines.exceptAll(from_totals).isEmpty()
 
 
+def test_over_a_million_products_are_looked_up_without_moving_the_lines(spark, capsys):
+    orders, items = _lines(spark)
+    products = spark.range(1_100_000).select(F.col("id").alias("product_id"), F.lit("Sports").alias("category"), F.lit(1.15).alias("price"))
+    sums = marts.category_month_sums(marts.enriched_items(orders, items), products)
+    band = quality.price_band_check(items, products)
+    for looked_up in (sums, band):
+        capsys.readouterr()
+        looked_up.explain(True)
+        assert "rightHint=(strategy=broadcast)" in capsys.readouterr().out
+    assert [tuple(r) for r in sums.select("category", "orders", "units").collect()] == [("Sports", 15, 37)]
+    assert band.first()["observed"] == 0
+
+
 @pytest.mark.parametrize("name, raw", [("gold_changes", "bronze_"), ("segment_migration", "bronze_"), ("margin_distribution", "bronze_"),
                                        ("kpi_tiles", "bronze_customers"), ("late_line_restatement", "bronze_order_items")])
 def test_reports_do_not_build_their_marts_again(spark, small_dir, name, raw):
